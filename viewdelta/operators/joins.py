@@ -29,10 +29,10 @@ def _pairs(key_pairs: Sequence[tuple[str, str]]) -> list[tuple[str, str]]:
     return pairs
 
 
-def _condition(left: DataFrame, right: DataFrame, key_pairs: Sequence[tuple[str, str]]) -> Column:
+def _condition(key_pairs: Sequence[tuple[str, str]], left_alias: str, right_alias: str) -> Column:
     cond = None
     for lc, rc in _pairs(key_pairs):
-        term = left[lc] == right[rc]
+        term = F.col(f"{left_alias}.`{lc}`") == F.col(f"{right_alias}.`{rc}`")
         cond = term if cond is None else cond & term
     return cond
 
@@ -59,7 +59,7 @@ def delta_join(changed: DataFrame, full: DataFrame, key_pairs: Sequence[tuple[st
 
     With the default left join a changed row without a partner is kept once with nulls.
     """
-    return changed.join(full, _condition(changed, full, key_pairs), how)
+    return changed.alias("_dl").join(full.alias("_dr"), _condition(key_pairs, "_dl", "_dr"), how)
 
 
 def union_aligned(*dfs: DataFrame) -> DataFrame:
@@ -85,3 +85,33 @@ def bidirectional_join(left_changed: DataFrame, left_full: DataFrame, right_chan
     forward = delta_join(left_changed, right_full, pairs)
     backward = delta_join(right_changed, left_full, [(r, l) for l, r in pairs])
     return union_aligned(forward, backward)
+
+
+def chained_join(steps, affected, projections, stored=None) -> dict:
+    """One propagation round over join steps in order, each result feeding later steps.
+
+    ``steps`` are :class:`~viewdelta.operators.workflow.WorkflowStep` objects; ``affected`` maps
+    each base table to its changed rows (see :func:`prefilter`), ``projections`` to its key
+    projection, and ``stored`` optionally maps a derived target to its stored copy. For every
+    step: the changed rows of the left input join the whole right input, the changed rows of the
+    right input join the whole left input, and the two are stacked. A derived input's changed
+    rows are the merged output of its own step; its whole form is the stored copy when given,
+    else the key-level join of current projections. Returns ``target -> merged rows``.
+    """
+    merged: dict = {}
+    whole_derived: dict = {}
+    for st in steps:
+        def changed(t):
+            return merged[t] if t in merged else affected[t]
+
+        def whole(t):
+            if stored and t in stored:
+                return stored[t]
+            return whole_derived[t] if t in whole_derived else projections[t]
+
+        pairs = list(zip(st.left_cols, st.right_cols))
+        forward = delta_join(changed(st.left_table), whole(st.right_table), pairs)
+        backward = delta_join(changed(st.right_table), whole(st.left_table), [(r, l) for l, r in pairs])
+        merged[st.target] = union_aligned(forward, backward)
+        whole_derived[st.target] = delta_join(whole(st.left_table), whole(st.right_table), pairs, how=st.how)
+    return merged

@@ -1,0 +1,71 @@
+"""Compact membership summaries built and probed with built-in Spark expressions.
+
+A Bloom filter over a key set is aggregated in Spark as ``word -> bits`` (bit positions from
+``k`` salted 64-bit xxHash values), collected into a single-row map whose size is fixed by the
+expected key count and the target false-positive rate, and probed with a higher-order
+``forall`` over the ``k`` positions. The filter never misses a member.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Beyond this filter size an exact semi join is cheaper than shipping the filter to every task.
+MAX_FILTER_BYTES = 64 * 1024 * 1024
+
+
+def bloom_parameters(n: int, fpp: float) -> tuple[int, int]:
+    """Bit count ``m`` and hash count ``k`` for ``n`` members at false-positive rate ``fpp``."""
+    n = max(n, 1)
+    m = max(64, int(math.ceil(-n * math.log(fpp) / (math.log(2) ** 2))))
+    m = ((m + 63) // 64) * 64
+    k = max(1, int(round(m / n * math.log(2))))
+    return m, k
+
+
+def _bit(offset: Column) -> Column:
+    """A 64-bit word with only bit ``offset`` set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), offset.cast("int"))
+
+
+def _position(key: Column, i: Column, m: int) -> Column:
+    return F.pmod(F.xxhash64(i, key), F.lit(m))
+
+
+def build_bloom(keys: DataFrame, key_col: str, m: int, k: int) -> DataFrame:
+    """A one-row DataFrame with column ``bloom``: map of 64-bit word index to its set bits."""
+    salted = keys.where(F.col(key_col).isNotNull()).select(
+        F.col(key_col).cast("string").alias("_key"), F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("_i"))
+    pos = salted.select(_position(F.col("_key"), F.col("_i"), m).alias("p"))
+    words = pos.groupBy((F.col("p") / 64).cast("int").alias("w")).agg(
+        F.bit_or(_bit(F.col("p") % 64)).alias("bits"))
+    return words.agg(F.map_from_entries(F.collect_list(F.struct("w", "bits"))).alias("bloom"))
+
+
+def might_contain(bloom: Column, key: Column, m: int, k: int) -> Column:
+    """True when all ``k`` bits of ``key`` are set (always true for members; null for null keys)."""
+    def bit_set(i):
+        p = F.pmod(F.xxhash64(i, key.cast("string")), F.lit(m))
+        word = F.coalesce(F.element_at(bloom, (p / 64).cast("int")), F.lit(0).cast("bigint"))
+        return word.bitwiseAND(_bit(p % 64)) != 0
+    return F.when(key.isNotNull(), F.forall(F.sequence(F.lit(0), F.lit(k - 1)), bit_set))
+
+
+def bloom_semi_join(df: DataFrame, col: str, keys: DataFrame, key_col: str, fpp: float = 0.005) -> DataFrame:
+    """Rows of ``df`` whose ``col`` may be in ``keys``: no misses, about ``fpp`` false hits.
+
+    The expected member count is measured first; the filter's size follows from it. If the
+    filter would exceed :data:`MAX_FILTER_BYTES`, the exact semi join is used instead.
+    """
+    n = keys.where(F.col(key_col).isNotNull()).select(key_col).distinct().count()
+    m, k = bloom_parameters(n, fpp)
+    if m // 8 > MAX_FILTER_BYTES:
+        return df.join(keys.select(F.col(key_col).alias("_k")), df[col] == F.col("_k"), "left_semi")
+    # The filter is one row of at most MAX_FILTER_BYTES; it is attached to every row through a
+    # broadcast equi-join on a constant, then probed without leaving the JVM.
+    bloom = build_bloom(keys, key_col, m, k).withColumn("_one", F.lit(1))
+    probed = df.withColumn("_one", F.lit(1)).join(F.broadcast(bloom), "_one")
+    return probed.where(might_contain(F.col("bloom"), F.col(col), m, k)).drop("bloom", "_one")

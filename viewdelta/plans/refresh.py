@@ -302,3 +302,42 @@ def restart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return per.join(counts, "workflow_name", "left").select(
         "workflow_name", F.col("last_success_run_id").cast("bigint"), "resume_since",
         F.coalesce(F.col("abandoned_runs"), F.lit(0)).cast("bigint").alias("abandoned_runs"))
+
+
+def multi_workflow_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impacted keys of every valid, current workflow, found in one propagation pass.
+
+    Each workflow's links are resolved to base tables and its incidence rows are tagged with
+    the workflow name; seeds are tagged with every workflow naming their table. One scoped walk
+    then expands all workflows together. Skipped documents (invalid or superseded) are written
+    to a report folder with the reason.
+    """
+    from viewdelta.operators.graph import link_incidence, prepare_incidence
+    from viewdelta.operators.workflow import collect_steps, join_steps as steps_of, resolve_links
+    from viewdelta.plans.procurement import BASE_KEYS
+    from viewdelta.plans.workflows import document_status, parsed_documents, table_columns
+
+    src = Procurement(spark, data_dir)
+    status = document_status(src).checkpoint()
+    skipped = status.where((F.col("status") != "valid") | ~F.col("latest")).withColumn(
+        "skip_reason", F.when(F.col("status") != "valid", F.col("reason")).otherwise("superseded"))
+    skipped.write.parquet(new_output_dir(spark, "skipped_workflows"))
+    current = status.where((F.col("status") == "valid") & F.col("latest")) \
+        .select("doc_id", "workflow_name").orderBy("workflow_name").collect()
+    steps = steps_of(parsed_documents(src))
+    cols = table_columns(src)
+    keys = {t: [c] for t, c in BASE_KEYS.items()}
+    tables = {t: src.table(t) for t in BASE_KEYS}
+    inc, named, first_id = None, [], 0
+    for row in current:
+        links = resolve_links(collect_steps(steps, row["doc_id"]), cols)
+        part = link_incidence(tables, keys, links, scope=row["workflow_name"], first_id=first_id)
+        first_id += len(links)
+        inc = part if inc is None else inc.unionByName(part)
+        named += [(row["workflow_name"], t) for t in sorted({n for l in links for n in (l.left, l.right)})]
+    if inc is None:
+        return spark.createDataFrame([], "workflow_name string, table_name string, key string")
+    scopes = spark.createDataFrame(named, "scope string, table_name string")
+    seeds = src.seeds().join(scopes, "table_name")
+    reached = expand(seeds, prepare_incidence(inc))
+    return reached.select(F.col("scope").alias("workflow_name"), "table_name", "key")
