@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-PACKAGES = ("viewdelta.plans",)
+PACKAGES = ("viewdelta.plans", "viewdelta.streaming")
 
 
 def oracle_queries() -> dict[str, str]:
