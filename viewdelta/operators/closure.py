@@ -3,18 +3,18 @@
 The closure of a seed set is the least set of nodes ``(table_name, key)`` that contains the
 seeds and, with any node, every adjacent one, in either direction and transitively. It is
 evaluated semi-naively (Bancilhon and Ramakrishnan, 1986): each round only the nodes found in
-the previous round are expanded, and the join values already crossed are not crossed again.
+the previous round are expanded.
 
 Per round, for the frontier ``F``:
 
-1. ``F`` joins the incidence on the node columns, giving the values it holds; each value is
-   turned toward the link's other side. Values already crossed are removed (anti join).
+1. ``F`` joins the incidence on the node columns, giving the distinct values it holds, each
+   turned toward the link's other side.
 2. The new values join the incidence on ``(link_id, side, value)``, giving the nodes on the
    other side; nodes already known are removed (anti join). They form the next frontier.
 
 Both steps go through join values, never row pairs, so a hot value shared by a third of a
 table costs one pass over its rows. Adaptive execution broadcasts a small frontier and
-splits skewed partitions of a large one. Each round's frontier and crossed values are
+splits skewed partitions of a large one. Each round's frontier is
 written as a new level below a run folder in the shared checkpoint directory; later rounds read
 those files, so the plan stays the same size every round and a lost executor costs at most the
 current round.
@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from viewdelta.functions.keys import encode_values
@@ -45,42 +45,42 @@ def expand(seeds: DataFrame, incidence: DataFrame, max_rounds: int = 100,
     expanded independently in the same pass. When ``incidence`` has a ``scope`` column, a
     scope walks only its own incidence rows. Null seed keys are ignored. Seeds absent from
     every table stay in the result at distance 0.
+
+    Each round is one Spark job writing level ``hop=<n>``; the number of new nodes comes from
+    an observed metric of that write, so no separate job tests for emptiness.
     """
     spark = seeds.sparkSession
-    state_dir = state_dir or new_run_dir(spark, "closure")
-    nodes_dir, hubs_dir = f"{state_dir}/nodes", f"{state_dir}/hubs"
+    levels = f"{state_dir or new_run_dir(spark, 'closure')}/levels"
     scoped_inc = "scope" in incidence.columns
     if "scope" not in seeds.columns:
         seeds = seeds.withColumn("scope", F.lit(""))
     node_cols = ["scope"] + NODE_COLUMNS
-    hub_cols = ["scope", "link_id", "side", "value"]
     node_join = (["scope"] if scoped_inc else []) + NODE_COLUMNS
     hub_join = (["scope"] if scoped_inc else []) + ["link_id", "side", "value"]
 
-    (seeds.where(F.col("key").isNotNull())
-     .select(F.col("scope").cast("string"), F.col("table_name").cast("string"), F.col("key").cast("string"))
-     .distinct().write.parquet(f"{nodes_dir}/hop=0"))
+    def write_level(nodes: DataFrame, hop: int) -> int:
+        seen = Observation(f"closure_level_{hop}")
+        nodes.select(*[F.col(c).cast("string") for c in node_cols]) \
+            .observe(seen, F.count(F.lit(1)).alias("nodes")).write.parquet(f"{levels}/hop={hop}")
+        return int(seen.get["nodes"] or 0)
 
+    found = write_level(seeds.where(F.col("key").isNotNull()).select(*node_cols).distinct(), 0)
     hop = 0
-    while True:
-        frontier = spark.read.parquet(f"{nodes_dir}/hop={hop}")
-        if frontier.isEmpty():
-            break
+    while found:
         if hop >= max_rounds:
             raise ClosureTooDeep(f"closure not reached after {max_rounds} rounds")
+        frontier = spark.read.parquet(f"{levels}/hop={hop}")
+        # Values the frontier holds, turned toward the other side of their link. A value
+        # crossed in an earlier round may be crossed again; the rows it leads to are already
+        # known and drop out in the anti join, which keeps each round a single job.
         crossed = (frontier.join(incidence, node_join)
                    .select("scope", "link_id", (F.lit(1) - F.col("side")).cast("int").alias("side"), "value")
                    .distinct())
-        if hop > 0:
-            crossed = crossed.join(spark.read.parquet(hubs_dir).select(*hub_cols), hub_cols, "left_anti")
-        crossed.write.parquet(f"{hubs_dir}/hop={hop}")
-        new_hubs = spark.read.parquet(f"{hubs_dir}/hop={hop}")
-        reached = new_hubs.join(incidence, hub_join).select(*node_cols)
-        reached = reached.select(*node_cols).distinct()
-        known = spark.read.parquet(nodes_dir).select(*node_cols)
-        reached.join(known, node_cols, "left_anti").write.parquet(f"{nodes_dir}/hop={hop + 1}")
+        reached = crossed.join(incidence, hub_join).select(*node_cols).distinct()
+        known = spark.read.parquet(levels).select(*node_cols)
         hop += 1
-    return spark.read.parquet(nodes_dir).select(*node_cols, F.col("hop").cast("int").alias("hops"))
+        found = write_level(reached.join(known, node_cols, "left_anti"), hop)
+    return spark.read.parquet(levels).select(*node_cols, F.col("hop").cast("int").alias("hops"))
 
 
 def closure_incidence(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]],
