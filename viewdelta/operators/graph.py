@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from viewdelta.functions.keys import encode_values, value_token
+from viewdelta.session import new_run_dir
 
 INCIDENCE_COLUMNS = ["table_name", "key", "link_id", "side", "value"]
 NODE_COLUMNS = ["table_name", "key"]
@@ -121,15 +122,16 @@ def stored_incidence(stored: DataFrame, key_cols: Mapping[str, str], link_id: in
     return out
 
 
-def prepare_incidence(inc: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Deduplicate and hash-partition the incidence by node, then checkpoint it.
+def prepare_incidence(inc: DataFrame, path: str | None = None) -> DataFrame:
+    """Write the incidence once per run and read it back, cutting its lineage.
 
-    The walk joins the incidence on the node columns every round. Partitioning it once by those
-    columns and checkpointing it (reliably, to the shared checkpoint folder) lets each round
-    shuffle only the frontier side; the duplicate removal reuses the same partitioning, so it
-    adds no exchange.
+    Every round of a walk joins the incidence twice. Reading it from a written, columnar table
+    (below the shared checkpoint folder, so it survives executor loss) keeps each round's plan
+    to two scans of three or four narrow columns instead of re-deriving it from the base tables.
+    Small frontiers are broadcast against the scans; large ones shuffle both sides, with skewed
+    values split by adaptive execution.
     """
     spark = inc.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cols = (["scope"] if "scope" in inc.columns else []) + NODE_COLUMNS
-    return inc.repartition(n, *cols).dropDuplicates().checkpoint(eager=True)
+    path = path or f"{new_run_dir(spark, 'incidence')}/incidence"
+    inc.write.parquet(path)
+    return spark.read.parquet(path)

@@ -341,3 +341,37 @@ def multi_workflow_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     seeds = src.seeds().join(scopes, "table_name")
     reached = expand(seeds, prepare_incidence(inc))
     return reached.select(F.col("scope").alias("workflow_name"), "table_name", "key")
+
+
+def approx_closure_share(spark: SparkSession, data_dir: str, fraction: float = 0.1) -> DataFrame:
+    """Estimate per table the share of rows a refresh will touch, from a sample of the seeds.
+
+    Seeds are sampled deterministically by a hash of their text (so reruns agree), the closure of
+    the sample is computed, and its size per table is scaled by ``1 / fraction`` and capped at the
+    table size. Scaling overestimates when sampled seeds share a component, which errs toward the
+    safe decision (a full recompute); a flooding change shows up even in a small sample because one
+    sampled seed in the giant component already reaches all of it.
+    """
+    src = Procurement(spark, data_dir)
+    buckets = 10_000
+    keep = F.pmod(F.xxhash64("table_name", "key"), F.lit(buckets)) < F.lit(int(fraction * buckets))
+    sample = src.seeds().where(keep)
+    closure = view_closure(src, seeds=sample)
+    rows = None
+    for t in MODULES:
+        part = src.table(t).select(F.lit(t).alias("table_name"), F.col(MODULE_KEYS[t]).alias("key"))
+        rows = part if rows is None else rows.unionByName(part)
+    total = rows.groupBy("table_name").agg(F.count(F.lit(1)).alias("total_rows"))
+    reached = rows.join(closure, ["table_name", "key"], "left_semi").groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("sampled_rows"))
+    seeded = sample.groupBy("table_name").agg(F.count(F.lit(1)).alias("sampled_seeds"))
+    names = spark.createDataFrame([(t,) for t in MODULES], "table_name string")
+    out = names.join(total, "table_name", "left").join(reached, "table_name", "left").join(seeded, "table_name", "left")
+    est = F.least(F.col("total_rows").cast("double"), F.col("sampled_rows") / F.lit(fraction))
+    return out.select(
+        "table_name", F.lit(float(fraction)).alias("sample_fraction"),
+        F.coalesce(F.col("sampled_seeds"), F.lit(0)).cast("bigint").alias("sampled_seeds"),
+        F.coalesce(F.col("sampled_rows"), F.lit(0)).cast("bigint").alias("sampled_impacted_rows"),
+        F.col("total_rows").cast("bigint"),
+        F.coalesce(est, F.lit(0.0)).alias("estimated_impacted_rows"),
+        (F.coalesce(est, F.lit(0.0)) / F.col("total_rows")).alias("estimated_share"))
