@@ -11,7 +11,8 @@ from collections import Counter
 import duckdb
 
 TABLES = ["project_documents", "supplier_profiles", "contract_details", "project_changes", "supplier_changes",
-          "contract_changes", "contract_view", "object_codes", "workflow_documents", "refresh_runs"]
+          "contract_changes", "contract_view", "object_codes", "workflow_documents", "refresh_runs",
+          "customer", "orders", "lineitem", "part", "supplier", "events"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
