@@ -76,10 +76,12 @@ def expand(seeds: DataFrame, incidence: DataFrame, max_rounds: int = 100,
         crossed = (frontier.join(incidence, node_join)
                    .select("scope", "link_id", (F.lit(1) - F.col("side")).cast("int").alias("side"), "value")
                    .distinct())
-        reached = crossed.join(incidence, hub_join).select(*node_cols).distinct()
+        # Known nodes are removed before the distinct, so the anti join runs in the same stage as
+        # the join and only new nodes reach the shuffle.
         known = spark.read.parquet(levels).select(*node_cols)
+        reached = crossed.join(incidence, hub_join).select(*node_cols).join(known, node_cols, "left_anti")
         hop += 1
-        found = write_level(reached.join(known, node_cols, "left_anti"), hop)
+        found = write_level(reached.distinct(), hop)
     return spark.read.parquet(levels).select(*node_cols, F.col("hop").cast("int").alias("hops"))
 
 
