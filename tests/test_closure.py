@@ -146,3 +146,18 @@ def test_matches_breadth_first_search(spark, projects, suppliers, contracts, see
     assert got == bfs(projects, suppliers, contracts, seed_rows)
     again = as_set(propagate(t, KEYS, list(reversed(LINKS)), seeds(spark, sorted(got))))
     assert again == got
+
+
+@pytest.mark.parametrize("buckets", [64, 4])
+def test_bucketed_incidence_gives_the_same_closure(spark, buckets):
+    from viewdelta.operators.closure import expand
+    from viewdelta.operators.graph import link_incidence, prepare_incidence
+
+    t = tables(spark, [("P1", "S1"), ("P2", "S1"), ("P3", "S2"), ("P4", None), ("P5", "S3")], ["S1", "S2", "S3"],
+               [("C1", "P1"), ("C2", "P2"), ("C3", "P3"), ("C5", "P5")])
+    inc = prepare_incidence(link_incidence(t, KEYS, LINKS))
+    s = seeds(spark, [("contract", "C1"), ("project", "GONE")])
+    plain = {(r["table_name"], r["key"], r["hops"]) for r in expand(s, inc).collect()}
+    bucketed = {(r["table_name"], r["key"], r["hops"]) for r in expand(s, inc, buckets=buckets).collect()}
+    assert bucketed == plain
+    assert ("supplier", "S1", 2) in plain and ("project", "GONE", 0) in plain

@@ -37,8 +37,33 @@ class ClosureTooDeep(RuntimeError):
     """Raised when propagation needs more rounds than allowed; no partial result is returned."""
 
 
+BUCKETS_CONF = "viewdelta.closure.buckets"
+
+
+def node_bucket(buckets: int):
+    """Bucket of a node, from its table name and key."""
+    return F.pmod(F.xxhash64("table_name", "key"), F.lit(buckets)).cast("int")
+
+
+def value_bucket(buckets: int):
+    """Bucket of a join value on one side of one link."""
+    return F.pmod(F.xxhash64("link_id", "side", "value"), F.lit(buckets)).cast("int")
+
+
+def _bucketed_copy(incidence: DataFrame, bucket, name: str, path: str) -> DataFrame:
+    incidence.withColumn(name, bucket).repartition(name).write.partitionBy(name).parquet(path)
+    return incidence.sparkSession.read.parquet(path)
+
+
+def _pruned(df: DataFrame, col: str, touched, buckets: int) -> DataFrame:
+    """Only the partitions a round touches, when they are few; a literal list prunes the scan."""
+    if touched is not None and len(touched) <= buckets // 2:
+        return df.where(F.col(col).isin(sorted(touched)))
+    return df
+
+
 def expand(seeds: DataFrame, incidence: DataFrame, max_rounds: int = 100,
-           state_dir: str | None = None) -> DataFrame:
+           state_dir: str | None = None, buckets: int | None = None) -> DataFrame:
     """Nodes reachable from ``seeds`` with their distance: ``scope, table_name, key, hops``.
 
     ``seeds`` holds ``table_name, key`` and optionally ``scope``; seeds of different scopes are
@@ -48,40 +73,72 @@ def expand(seeds: DataFrame, incidence: DataFrame, max_rounds: int = 100,
 
     Each round is one Spark job writing level ``hop=<n>``; the number of new nodes comes from
     an observed metric of that write, so no separate job tests for emptiness.
+
+    With ``buckets`` (default: the ``viewdelta.closure.buckets`` setting), the incidence is
+    written twice, partitioned by node bucket and by value bucket. Each write of a frontier or
+    of crossed values also observes the set of buckets it touches (at most ``buckets`` numbers),
+    and the next lookup reads only those partitions while they are at most half of all. A round
+    then takes two jobs, but a small frontier no longer scans the whole incidence: the choice
+    for large tables with small change sets.
     """
     spark = seeds.sparkSession
-    levels = f"{state_dir or new_run_dir(spark, 'closure')}/levels"
+    run = state_dir or new_run_dir(spark, "closure")
+    levels = f"{run}/levels"
+    if buckets is None:
+        configured = spark.conf.get(BUCKETS_CONF, None)
+        buckets = int(configured) if configured else 0
     scoped_inc = "scope" in incidence.columns
     if "scope" not in seeds.columns:
         seeds = seeds.withColumn("scope", F.lit(""))
     node_cols = ["scope"] + NODE_COLUMNS
     node_join = (["scope"] if scoped_inc else []) + NODE_COLUMNS
     hub_join = (["scope"] if scoped_inc else []) + ["link_id", "side", "value"]
-
-    def write_level(nodes: DataFrame, hop: int) -> int:
-        seen = Observation(f"closure_level_{hop}")
-        nodes.select(*[F.col(c).cast("string") for c in node_cols]) \
-            .observe(seen, F.count(F.lit(1)).alias("nodes")).write.parquet(f"{levels}/hop={hop}")
-        return int(seen.get["nodes"] or 0)
-
-    found = write_level(seeds.where(F.col("key").isNotNull()).select(*node_cols).distinct(), 0)
+    hub_cols = ["scope", "link_id", "side", "value"]
+
+    def write_observed(df: DataFrame, path: str, bucket=None) -> tuple[int, list | None]:
+        seen = Observation(f"closure_{path.rsplit('/', 2)[-2]}_{path.rsplit('/', 1)[-1]}")
+        metrics = [F.count(F.lit(1)).alias("rows")]
+        if bucket is not None:
+            metrics.append(F.collect_set(bucket).alias("buckets"))
+        df.observe(seen, *metrics).write.parquet(path)
+        got = seen.get
+        return int(got["rows"] or 0), (list(got["buckets"]) if bucket is not None else None)
+
+    def level(df: DataFrame) -> DataFrame:
+        return df.select(*[F.col(c).cast("string") for c in node_cols])
+
+    if buckets:
+        by_node = _bucketed_copy(incidence, node_bucket(buckets), "_nb", f"{run}/incidence_by_node")
+        by_value = _bucketed_copy(incidence, value_bucket(buckets), "_vb", f"{run}/incidence_by_value")
+    nb = node_bucket(buckets) if buckets else None
+
+    found, touched = write_observed(level(seeds.where(F.col("key").isNotNull()).select(*node_cols).distinct()),
+                                    f"{levels}/hop=0", nb)
     hop = 0
     while found:
         if hop >= max_rounds:
             raise ClosureTooDeep(f"closure not reached after {max_rounds} rounds")
         frontier = spark.read.parquet(f"{levels}/hop={hop}")
+        known = spark.read.parquet(levels).select(*node_cols)
+        inc_n = _pruned(by_node, "_nb", touched, buckets) if buckets else incidence
         # Values the frontier holds, turned toward the other side of their link. A value
         # crossed in an earlier round may be crossed again; the rows it leads to are already
-        # known and drop out in the anti join, which keeps each round a single job.
-        crossed = (frontier.join(incidence, node_join)
+        # known and drop out in the anti join.
+        crossed = (frontier.join(inc_n, node_join)
                    .select("scope", "link_id", (F.lit(1) - F.col("side")).cast("int").alias("side"), "value")
                    .distinct())
+        if buckets:
+            hubs_path = f"{run}/crossed/hop={hop}"
+            _, vbs = write_observed(crossed, hubs_path, value_bucket(buckets))
+            crossed = spark.read.parquet(hubs_path).select(*hub_cols)
+            inc_v = _pruned(by_value, "_vb", vbs, buckets)
+        else:
+            inc_v = incidence
         # Known nodes are removed before the distinct, so the anti join runs in the same stage as
         # the join and only new nodes reach the shuffle.
-        known = spark.read.parquet(levels).select(*node_cols)
-        reached = crossed.join(incidence, hub_join).select(*node_cols).join(known, node_cols, "left_anti")
+        reached = crossed.join(inc_v, hub_join).select(*node_cols).join(known, node_cols, "left_anti")
         hop += 1
-        found = write_level(reached.distinct(), hop)
+        found, touched = write_observed(level(reached.distinct()), f"{levels}/hop={hop}", nb)
     return spark.read.parquet(levels).select(*node_cols, F.col("hop").cast("int").alias("hops"))
 
 
