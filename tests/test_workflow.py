@@ -73,3 +73,12 @@ def test_resolve_links_through_derived_tables():
         resolve_links([WorkflowStep("x", "customer", (), "orders", (), "left")], cols)
     with pytest.raises(ValueError):
         resolve_links([WorkflowStep("x", "nowhere", ("a",), "orders", ("o_id",), "left")], cols)
+
+
+def test_read_workflow_files(spark, tmp_path):
+    (tmp_path / "a.json").write_text(json.dumps(DOCS["good"], indent=2))
+    (tmp_path / "b.json").write_text('{"AdditionalAttributes": [')
+    from viewdelta.sources.workflow import read_workflow
+    rows = {r["doc_id"].rsplit("/", 1)[-1]: r for r in read_workflow(spark, str(tmp_path)).collect()}
+    assert rows["a.json"]["parse_ok"] and len(rows["a.json"]["attributes"]) == 3
+    assert rows["b.json"]["parse_ok"] is False and rows["b.json"]["attributes"] is None

@@ -83,15 +83,15 @@ def moved_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     src = Procurement(spark, data_dir)
     view = src.table(STORED_VIEW)
 
-    def moved(table, key, ref, where):
+    def moved(table, key, ref):
         old = view.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(ref).alias("old_ref")).distinct()
         new = src.table(table).select(F.col(key).alias("key"), F.col(ref).alias("new_ref")).distinct()
         pairs = old.join(new, "key")
         return pairs.where(~F.col("old_ref").eqNullSafe(F.col("new_ref"))).select(
             F.lit(table).alias("table_name"), "key", "old_ref", "new_ref")
 
-    return _stack([moved(PROJECTS, P + "id", P + "supplier_id", None),
-                   moved(CONTRACTS, C + "id", C + "project_id", None)]).distinct()
+    return _stack([moved(PROJECTS, P + "id", P + "supplier_id"),
+                   moved(CONTRACTS, C + "id", C + "project_id")]).distinct()
 
 
 def seeds_missing_from_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,9 @@ from viewdelta.operators.closure import harvest_keys as _harvest, key_growth as
 from viewdelta.operators.joins import (bidirectional_join as _bidi, chained_join as _chained,
                                        delta_join as _delta, key_projection as _kp, merge_distinct as _merge,
                                        prefilter as _prefilter, union_aligned as _union)
-from viewdelta.plans.procurement import C, CONTRACTS, MODULE_KEYS, MODULES, P, PROJECTS, S, SUPPLIERS, Procurement
-from viewdelta.plans.refresh import STORED_KEYS, VIEW_STEPS
+from viewdelta.plans.procurement import (C, CONTRACTS, MODULE_KEYS, MODULES, P, PROJECTS, S, SUPPLIERS, VIEW_STEPS,
+                                         Procurement)
+from viewdelta.plans.refresh import STORED_KEYS
 
 # Key projections of the contract_view workflow: primary key, then the join columns it uses.
 PROJECTION_COLUMNS = {PROJECTS: [P + "id", P + "supplier_id"], SUPPLIERS: [S + "id"],

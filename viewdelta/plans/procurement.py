@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from viewdelta.operators.changes import changed_keys
 from viewdelta.operators.graph import Link
+from viewdelta.operators.workflow import WorkflowStep
 from viewdelta.sources.changes import read_change_log
 from viewdelta.sources.tables import read_table
 
@@ -38,6 +39,11 @@ LOG_OF = {PROJECTS: "project_changes", SUPPLIERS: "supplier_changes", CONTRACTS:
 PROJECT_SUPPLIER = Link(PROJECTS, (P + "supplier_id",), SUPPLIERS, (S + "id",), "left", "project_supplier")
 PROJECT_CONTRACT = Link(PROJECTS, (P + "id",), CONTRACTS, (C + "project_id",), "left", "contract_view")
 VIEW_LINKS = (PROJECT_SUPPLIER, PROJECT_CONTRACT)
+# The same joins as written in the workflow: the second step starts from the first one's result.
+VIEW_STEPS = (
+    WorkflowStep("project_supplier", PROJECTS, (P + "supplier_id",), SUPPLIERS, (S + "id",), "left"),
+    WorkflowStep("contract_view", "project_supplier", (P + "id",), CONTRACTS, (C + "project_id",), "left"),
+)
 
 # Columns of the stored contract_view result, in order (refreshed_at comes last).
 VIEW_COLUMNS = [

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from viewdelta.operators.closure import closure_incidence, expand, propagate as _propagate
 from viewdelta.operators.graph import Link
 from viewdelta.operators.refresh import apply_refresh as _apply, bag_difference, impacted_rows as _impacted
-from viewdelta.operators.workflow import WorkflowStep
+from viewdelta.operators.workflow import evaluate_steps
 from viewdelta.plans.procurement import (C, CONTRACTS, MODULE_KEYS, MODULES, P, PROJECTS, REFRESHED_AT, S,
-                                         STORED_VIEW, SUPPLIERS, VIEW_COLUMNS, VIEW_LINKS, VIEW_WORKFLOW,
-                                         Procurement, last_success_until)
+                                         STORED_VIEW, SUPPLIERS, VIEW_COLUMNS, VIEW_LINKS, VIEW_STEPS,
+                                         VIEW_WORKFLOW, Procurement, last_success_until)
 from viewdelta.plans.workflows import workflow_links, workflow_steps
 from viewdelta.session import new_output_dir, output_root
 from viewdelta.sources.sinks import publish as _publish, write_new
@@ -28,8 +28,6 @@ from viewdelta.sources.sinks import publish as _publish, write_new
 KEYS = {t: [c] for t, c in MODULE_KEYS.items()}
 # Key columns of the stored contract_view per module table.
 STORED_KEYS = {PROJECTS: P + "id", SUPPLIERS: S + "id", CONTRACTS: C + "id"}
-VIEW_STEPS = [WorkflowStep(l.target, l.left if i == 0 else "project_supplier", l.left_cols, l.right,
-                           l.right_cols, l.how) for i, l in enumerate(VIEW_LINKS)]
 
 
 def _now() -> str:
@@ -161,7 +159,6 @@ def refresh_mode(spark: SparkSession, data_dir: str, threshold: float = 0.5) ->
 
 def full_view(src: Procurement) -> DataFrame:
     """contract_view recomputed over every current row (a bag: repeated projects repeat)."""
-    from viewdelta.operators.workflow import evaluate_steps
     return evaluate_steps(src.modules(), VIEW_STEPS).select(*VIEW_COLUMNS)
 
 

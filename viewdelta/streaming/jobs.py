@@ -20,7 +20,7 @@ from viewdelta.operators.closure import expand
 from viewdelta.operators.graph import link_incidence, prepare_incidence, stored_incidence
 from viewdelta.operators.refresh import apply_refresh, impacted_rows
 from viewdelta.plans.procurement import (LOG_OF, MODULE_KEYS, MODULES, REFRESHED_AT, STORED_VIEW, VIEW_COLUMNS,
-                                         VIEW_LINKS, Procurement)
+                                         VIEW_LINKS, VIEW_STEPS, Procurement)
 from viewdelta.session import new_run_dir
 from viewdelta.sources.changes import LOAD_TS, UPDATE_TS, change_log_schema
 
@@ -184,7 +184,7 @@ class StreamingRefresh:
             .select("table_name", "key").distinct()
         if seeds.isEmpty():
             return
-        from viewdelta.plans.refresh import VIEW_STEPS, _now
+        from viewdelta.plans.refresh import _now
         stored = self.spark.read.parquet(self.current_path())
         inc = self.static_inc.unionByName(
             prepare_incidence(stored_incidence(stored, STORED_KEYS, link_id=len(VIEW_LINKS))))
