@@ -161,3 +161,35 @@ def test_bucketed_incidence_gives_the_same_closure(spark, buckets):
     bucketed = {(r["table_name"], r["key"], r["hops"]) for r in expand(s, inc, buckets=buckets).collect()}
     assert bucketed == plain
     assert ("supplier", "S1", 2) in plain and ("project", "GONE", 0) in plain
+
+
+@pytest.mark.parametrize("shape", ["left_deep", "right_deep", "bushy"])
+def test_chained_join_round_stays_inside_the_closure(spark, shape):
+    from viewdelta.operators.joins import chained_join, key_projection, prefilter
+    from viewdelta.operators.workflow import WorkflowStep
+
+    t = tables(spark, [("P1", "S1"), ("P2", "S1"), ("P3", "S2")], ["S1", "S2"], [("C1", "P1"), ("C2", "P2"), ("C3", "P9")])
+    kp = {"project": key_projection(t["project"], ["p_id"], ["p_sup"]), "supplier": t["supplier"],
+          "contract": key_projection(t["contract"], ["c_id"], ["c_proj"])}
+    seed_rows = {"project": [], "supplier": [], "contract": ["C1"]}
+    affected = {name: prefilter(spark.createDataFrame([(k,) for k in keys], "k string"), kp[name],
+                                ("k", KEYS[name][0])) for name, keys in seed_rows.items()}
+    if shape == "left_deep":
+        steps = [WorkflowStep("ps", "project", ("p_sup",), "supplier", ("s_id",), "left"),
+                 WorkflowStep("psc", "ps", ("p_id",), "contract", ("c_proj",), "left")]
+    elif shape == "right_deep":
+        steps = [WorkflowStep("pc", "project", ("p_id",), "contract", ("c_proj",), "left"),
+                 WorkflowStep("spc", "supplier", ("s_id",), "pc", ("p_sup",), "left")]
+    else:
+        steps = [WorkflowStep("pc", "project", ("p_id",), "contract", ("c_proj",), "left"),
+                 WorkflowStep("ss", "supplier", ("s_id",), "project", ("p_sup",), "left")]
+    merged = chained_join(steps, affected, kp)
+    found = set()
+    for df in merged.values():
+        for r in df.collect():
+            d = r.asDict()
+            found |= {("project", d.get("p_id")), ("supplier", d.get("s_id")), ("contract", d.get("c_id"))}
+    found = {n for n in found if n[1] is not None}
+    closure = as_set(propagate(t, KEYS, LINKS, seeds(spark, [("contract", "C1")])))
+    assert ("contract", "C1") in found and ("project", "P1") in found
+    assert found <= closure

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Beyond this filter size an exact semi join is cheaper than shipping the filter to every task.
-MAX_FILTER_BYTES = 64 * 1024 * 1024
+MAX_FILTER_BYTES = 8 * 1024 * 1024
 
 
 def bloom_parameters(n: int, fpp: float) -> tuple[int, int]:

@@ -97,12 +97,14 @@ def moved_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def seeds_missing_from_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changed keys that match no current row, labelled 'variant', 'deleted' or 'unknown'."""
     src = Procurement(spark, data_dir)
-    existing = _table_keys(src).where(F.col("key").isNotNull()).distinct()
+    # No distinct over all table keys: anti and outer joins against the (small) seed side do not
+    # need it, and the final grouping removes repeats.
+    existing = _table_keys(src).where(F.col("key").isNotNull())
     missing = src.seeds().join(existing, ["table_name", "key"], "left_anti")
     norm = F.lower(F.regexp_replace(F.col("key"), r"^\s+|\s+$", ""))
     variants = missing.select("table_name", "key", norm.alias("_norm")).join(
         existing.select("table_name", F.col("key").alias("_norm"), F.lit(True).alias("_variant")),
-        ["table_name", "_norm"], "left").drop("_norm").distinct()
+        ["table_name", "_norm"], "left").drop("_norm")
     deleted = _view_keys(src).withColumn("_deleted", F.lit(True))
     labelled = variants.join(deleted, ["table_name", "key"], "left")
     reason = (F.when(F.col("_variant"), "variant").when(F.col("_deleted"), "deleted").otherwise("unknown"))
