@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from viewdelta.functions.keys import encode_values
 from viewdelta.operators.graph import (NODE_COLUMNS, Link, link_incidence, prepare_incidence,
-                                       stored_incidence)
+                                       stored_incidence, toward)
 from viewdelta.session import new_run_dir
 
 
@@ -125,7 +125,7 @@ def expand(seeds: DataFrame, incidence: DataFrame, max_rounds: int = 100,
         # crossed in an earlier round may be crossed again; the rows it leads to are already
         # known and drop out in the anti join.
         crossed = (frontier.join(inc_n, node_join)
-                   .select("scope", "link_id", (F.lit(1) - F.col("side")).cast("int").alias("side"), "value")
+                   .select("scope", "link_id", toward(F.col("side")).alias("side"), "value")
                    .distinct())
         if buckets:
             hubs_path = f"{run}/crossed/hop={hop}"

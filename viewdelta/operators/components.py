@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewdelta.operators.graph import GROUP_SIDE
 from viewdelta.session import new_run_dir
 
 
@@ -26,12 +27,12 @@ def hub_edges(incidence: DataFrame) -> DataFrame:
     """Edges ``(u, v)`` linking each row to the smallest row sharing its value across a link.
 
     A value held on only one side of a link connects nothing, so two rows pointing at the same
-    missing target stay apart.
+    missing target stay apart; a group value (side 2) connects all of its members.
     """
     inc = incidence.withColumn("label", node_label())
     hubs = inc.groupBy("link_id", "value").agg(F.min("label").alias("hub_min"), F.min("side").alias("lo"),
                                                 F.max("side").alias("hi"))
-    hubs = hubs.where((F.col("lo") == 0) & (F.col("hi") == 1)).drop("lo", "hi")
+    hubs = hubs.where(((F.col("lo") == 0) & (F.col("hi") == 1)) | (F.col("lo") == GROUP_SIDE)).drop("lo", "hi")
     return inc.join(hubs, ["link_id", "value"]).select(F.col("label").alias("u"), F.col("hub_min").alias("v")) \
         .where(F.col("u") != F.col("v"))
 

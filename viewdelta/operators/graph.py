@@ -100,22 +100,33 @@ def link_incidence(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[
     return out
 
 
+GROUP_SIDE = 2
+
+
+def toward(side):
+    """The side a walk continues on after crossing a value held on ``side``.
+
+    Link sides 0 and 1 lead to each other; a group value (side 2) leads to the other members of
+    the same group.
+    """
+    return F.when(side == GROUP_SIDE, F.lit(GROUP_SIDE)).otherwise(F.lit(1) - side).cast("int")
+
+
 def stored_incidence(stored: DataFrame, key_cols: Mapping[str, str], link_id: int) -> DataFrame:
     """Incidence making all keys that share one row of a stored result mutually adjacent.
 
     A stored joined row records who was joined with whom at the last refresh; following it
-    finds former partners of rows deleted or re-pointed since. The hub value is the row's own
-    key tuple (null-safe tokens), and each member is listed on both sides so a walk from any
-    member reaches all the others.
+    finds former partners of rows deleted or re-pointed since. The group value is the row's own
+    key tuple (null-safe tokens); each non-null member is listed once, on the group side, and a
+    walk from any member reaches all the others.
     """
     hub = F.concat(*[value_token(c) for c in key_cols.values()])
     parts = []
     for table, col in key_cols.items():
-        base = stored.where(F.col(col).isNotNull()).select(
+        parts.append(stored.where(F.col(col).isNotNull()).select(
             F.lit(table).alias("table_name"), F.col(col).cast("string").alias("key"),
-            F.lit(link_id).cast("int").alias("link_id"), hub.alias("value"))
-        for side in (0, 1):
-            parts.append(base.withColumn("side", F.lit(side).cast("int")).select(*INCIDENCE_COLUMNS))
+            F.lit(link_id).cast("int").alias("link_id"), F.lit(GROUP_SIDE).cast("int").alias("side"),
+            hub.alias("value")))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
