@@ -10,7 +10,8 @@ Per round, for the frontier ``F``:
 1. ``F`` joins the incidence on the node columns, giving the distinct values it holds, each
    turned toward the link's other side.
 2. The new values join the incidence on ``(link_id, side, value)``, giving the nodes on the
-   other side; nodes already known are removed (anti join). They form the next frontier.
+   other side; nodes of the last two levels are removed (anti join) — no older node can be
+   adjacent to the frontier. The rest form the next frontier.
 
 Both steps go through join values, never row pairs, so a hot value shared by a third of a
 table costs one pass over its rows. Adaptive execution broadcasts a small frontier and
@@ -119,7 +120,11 @@ def expand(seeds: DataFrame, incidence: DataFrame, max_rounds: int = 100,
         if hop >= max_rounds:
             raise ClosureTooDeep(f"closure not reached after {max_rounds} rounds")
         frontier = spark.read.parquet(f"{levels}/hop={hop}")
-        known = spark.read.parquet(levels).select(*node_cols)
+        # Adjacency is symmetric, so every neighbour of a node at distance k lies at distance
+        # k - 1, k or k + 1: only the last two levels can hold already-known neighbours, and the
+        # anti join stays as small as the frontier instead of growing with the closure.
+        recent = [f"{levels}/hop={h}" for h in (hop - 1, hop) if h >= 0]
+        known = spark.read.parquet(*recent).select(*node_cols)
         inc_n = _pruned(by_node, "_nb", touched, buckets) if buckets else incidence
         # Values the frontier holds, turned toward the other side of their link. A value
         # crossed in an earlier round may be crossed again; the rows it leads to are already
