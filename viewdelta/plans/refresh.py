@@ -241,13 +241,20 @@ class ViewRefresh:
         row.coalesce(1).write.mode("append").parquet(self.runs_dir)
 
     def run(self) -> DataFrame:
-        history = self.history()
-        cutoff = last_success_until(history, VIEW_WORKFLOW)
-        last = (history.where((F.col("workflow_name") == VIEW_WORKFLOW) & (F.col("status") == "succeeded")
-                              & F.col("output_path").isNotNull())
-                .orderBy(F.col("until_ts").desc(), F.col("run_id").desc()).select("output_path").first())
-        stored = self.spark.read.parquet(last["output_path"]) if last else self.src.table(STORED_VIEW)
-        run_id = history.agg(F.max("run_id")).first()[0] + 1
+        # The run history is metadata, one row per run: the newest successful run, its output
+        # and the next run id come back in one small query.
+        ok = (F.col("workflow_name") == VIEW_WORKFLOW) & (F.col("status") == "succeeded")
+        summary = self.history().agg(
+            F.max(F.when(ok, F.col("until_ts"))).cast("string").alias("cutoff"),
+            F.max_by(F.col("output_path"), F.when(ok & F.col("output_path").isNotNull(),
+                                                  F.struct("until_ts", "run_id"))).alias("last_output"),
+            F.max("run_id").alias("max_run_id")).first()
+        if summary["cutoff"] is None:
+            raise ValueError(f"no succeeded run of workflow {VIEW_WORKFLOW!r}")
+        cutoff = summary["cutoff"]
+        last = summary["last_output"]
+        stored = self.spark.read.parquet(last) if last else self.src.table(STORED_VIEW)
+        run_id = (summary["max_run_id"] or 0) + 1
         started = _now()
         out_path = f"{self.state_dir}/views/run-{run_id}"
         self._record(run_id, "running", cutoff, started, started, None, None)
