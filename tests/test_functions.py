@@ -2,8 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
-
 from viewdelta.functions.fingerprint import row_fingerprint
 from viewdelta.functions.keys import encode_values, is_canonical_uuid
 from viewdelta.operators.audit import duplicate_keys, key_profile, snapshot_diff

@@ -15,12 +15,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewdelta.operators.closure import closure_incidence, expand, propagate as _propagate
-from viewdelta.operators.graph import Link
 from viewdelta.operators.refresh import apply_refresh as _apply, bag_difference, impacted_rows as _impacted
 from viewdelta.operators.workflow import evaluate_steps
 from viewdelta.plans.procurement import (C, CONTRACTS, MODULE_KEYS, MODULES, P, PROJECTS, REFRESHED_AT, S,
                                          STORED_VIEW, SUPPLIERS, VIEW_COLUMNS, VIEW_LINKS, VIEW_STEPS,
-                                         VIEW_WORKFLOW, Procurement, last_success_until)
+                                         VIEW_WORKFLOW, Procurement)
 from viewdelta.plans.workflows import workflow_links, workflow_steps
 from viewdelta.session import new_output_dir, output_root
 from viewdelta.sources.sinks import publish as _publish, write_new
