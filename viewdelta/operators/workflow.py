@@ -118,12 +118,6 @@ class WorkflowStep:
                    row["right_table"], tuple(row["right_columns"] or ()), (row["join_type"] or "inner").lower())
 
 
-def collect_steps(steps: DataFrame, doc_id: str) -> list[WorkflowStep]:
-    """The join steps of one document, in order (a few rows of configuration)."""
-    rows = steps.where(F.col("doc_id") == doc_id).orderBy("action_pos", "step_pos").collect()
-    return [WorkflowStep.from_row(r) for r in rows]
-
-
 def resolve_links(steps: Sequence[WorkflowStep], table_columns: Mapping[str, Sequence[str]]) -> list[Link]:
     """Rewrite steps as links between base tables.
 

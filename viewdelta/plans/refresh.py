@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewdelta.operators.closure import closure_incidence, expand, propagate as _propagate
+from viewdelta.operators.graph import link_incidence, prepare_incidence
 from viewdelta.operators.refresh import apply_refresh as _apply, bag_difference, impacted_rows as _impacted
-from viewdelta.operators.workflow import evaluate_steps
-from viewdelta.plans.procurement import (C, CONTRACTS, MODULE_KEYS, MODULES, P, PROJECTS, REFRESHED_AT, S,
+from viewdelta.operators.workflow import WorkflowStep, evaluate_steps, join_steps, resolve_links
+from viewdelta.plans.procurement import (BASE_KEYS, C, CONTRACTS, MODULE_KEYS, MODULES, P, PROJECTS, REFRESHED_AT, S,
                                          STORED_VIEW, SUPPLIERS, VIEW_COLUMNS, VIEW_LINKS, VIEW_STEPS,
                                          VIEW_WORKFLOW, Procurement)
-from viewdelta.plans.workflows import workflow_links, workflow_steps
+from viewdelta.plans.workflows import document_status, parsed_documents, table_columns, workflow_links, workflow_steps
 from viewdelta.session import new_output_dir, output_root
 from viewdelta.sources.sinks import publish as _publish, write_new
 
@@ -315,11 +316,6 @@ def multi_workflow_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     then expands all workflows together. Skipped documents (invalid or superseded) are written
     to a report folder with the reason.
     """
-    from viewdelta.operators.graph import link_incidence, prepare_incidence
-    from viewdelta.operators.workflow import collect_steps, join_steps as steps_of, resolve_links
-    from viewdelta.plans.procurement import BASE_KEYS
-    from viewdelta.plans.workflows import document_status, parsed_documents, table_columns
-
     src = Procurement(spark, data_dir)
     status = document_status(src).checkpoint()
     skipped = status.where((F.col("status") != "valid") | ~F.col("latest")).withColumn(
@@ -327,13 +323,18 @@ def multi_workflow_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     skipped.write.parquet(new_output_dir(spark, "skipped_workflows"))
     current = status.where((F.col("status") == "valid") & F.col("latest")) \
         .select("doc_id", "workflow_name").orderBy("workflow_name").collect()
-    steps = steps_of(parsed_documents(src))
+    # The join steps of the current documents: a few rows of configuration, fetched in one job.
+    ids = [row["doc_id"] for row in current]
+    steps: dict[str, list[WorkflowStep]] = {doc: [] for doc in ids}
+    for r in (join_steps(parsed_documents(src)).where(F.col("doc_id").isin(ids))
+              .orderBy("doc_id", "action_pos", "step_pos").collect()):
+        steps[r["doc_id"]].append(WorkflowStep.from_row(r))
     cols = table_columns(src)
     keys = {t: [c] for t, c in BASE_KEYS.items()}
     tables = {t: src.table(t) for t in BASE_KEYS}
     inc, named, first_id = None, [], 0
     for row in current:
-        links = resolve_links(collect_steps(steps, row["doc_id"]), cols)
+        links = resolve_links(steps[row["doc_id"]], cols)
         part = link_incidence(tables, keys, links, scope=row["workflow_name"], first_id=first_id)
         first_id += len(links)
         inc = part if inc is None else inc.unionByName(part)
