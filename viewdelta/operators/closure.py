@@ -23,6 +23,7 @@ current round.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation
@@ -97,7 +98,7 @@ def expand(seeds: DataFrame, incidence: DataFrame, max_rounds: int = 100,
     hub_cols = ["scope", "link_id", "side", "value"]
 
     def write_observed(df: DataFrame, path: str, bucket=None) -> tuple[int, list | None]:
-        seen = Observation(f"closure_{path.rsplit('/', 2)[-2]}_{path.rsplit('/', 1)[-1]}")
+        seen = Observation(f"closure_{uuid.uuid4().hex}")
         metrics = [F.count(F.lit(1)).alias("rows")]
         if bucket is not None:
             metrics.append(F.collect_set(bucket).alias("buckets"))
