@@ -13,6 +13,7 @@ def step(left, lcols, right, rcols, how="left"):
     return {"LeftTable": left, "LeftColumnName": lcols, "RightTable": right, "RightColumnName": rcols, "JoinType": how}
 
 
+# Workflow documents made up for the test, one per validation outcome.
 DOCS = {
     "good": {"AdditionalAttributes": [
         {"Action": "Filter", "TargetName": "ignored", "Condition": "x > 1"},
@@ -29,6 +30,7 @@ DOCS = {
 @pytest.fixture()
 def docs(spark):
     rows = [(k, "wf_" + k, 1, json.dumps(v)) for k, v in DOCS.items()]
+    # A deliberately truncated body, made up for the test.
     rows.append(("broken", "wf_broken", 1, '{"AdditionalAttributes": [{"Action": "Jo'))
     rows.append(("good_v2", "wf_good", 2, json.dumps(DOCS["good"])))
     return spark.createDataFrame(rows, "doc_id string, workflow_name string, version int, body string")
@@ -77,6 +79,7 @@ def test_resolve_links_through_derived_tables():
 
 def test_read_workflow_files(spark, tmp_path):
     (tmp_path / "a.json").write_text(json.dumps(DOCS["good"], indent=2))
+    # A truncated file, made up for the test.
     (tmp_path / "b.json").write_text('{"AdditionalAttributes": [')
     from viewdelta.sources.workflow import read_workflow
     rows = {r["doc_id"].rsplit("/", 1)[-1]: r for r in read_workflow(spark, str(tmp_path)).collect()}
