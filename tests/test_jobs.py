@@ -133,3 +133,16 @@ def test_refresh_mode_and_share(spark):
     for r in refresh.approx_closure_share(spark, d).collect():
         assert 0 <= r["estimated_share"] <= 1
         assert r["sampled_impacted_rows"] <= stats[r["table_name"]]["impacted_rows"]
+
+
+def test_stale_rows_are_the_mismatches(spark):
+    from viewdelta.plans.procurement import VIEW_COLUMNS
+    d = data_dir("sf0.01")
+    stale = refresh.stale_view_rows(spark, d).collect()
+    mismatches = refresh.refresh_equivalence_check(spark, d).collect()
+    assert {tuple(r[c] for c in VIEW_COLUMNS) for r in stale} == {tuple(r[c] for c in VIEW_COLUMNS) for r in mismatches}
+    by_row = {tuple(r[c] for c in VIEW_COLUMNS): r for r in mismatches}
+    for r in stale:
+        m = by_row[tuple(r[c] for c in VIEW_COLUMNS)]
+        assert r["n"] == abs(m["n_refreshed"] - m["n_full"])
+        assert r["reason"] in {"late_change", "key_variant", "null_timestamp", "unlogged"}

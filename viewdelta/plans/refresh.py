@@ -14,6 +14,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from viewdelta.functions.keys import ts_literal
 from viewdelta.operators.closure import closure_incidence, expand, propagate as _propagate
 from viewdelta.operators.graph import link_incidence, prepare_incidence
 from viewdelta.operators.refresh import apply_refresh as _apply, bag_difference, impacted_rows as _impacted
@@ -379,3 +380,69 @@ def approx_closure_share(spark: SparkSession, data_dir: str, fraction: float = 0
         F.col("total_rows").cast("bigint"),
         F.coalesce(est, F.lit(0.0)).alias("estimated_impacted_rows"),
         (F.coalesce(est, F.lit(0.0)) / F.col("total_rows")).alias("estimated_share"))
+
+
+def impact_per_run_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every succeeded contract_view run: seeds and impacted keys per table in its window.
+
+    All windows are walked together: seeds carry their run id as scope, so one pass over the
+    links expands every window's seeds separately. The day-bucket equi-join assigns log rows to
+    windows without a range join.
+    """
+    src = Procurement(spark, data_dir)
+    runs = src.table("refresh_runs").where((F.col("workflow_name") == VIEW_WORKFLOW) & (F.col("status") == "succeeded"))
+    days = runs.select("run_id", "since_ts", "until_ts",
+                       F.explode(F.sequence(F.to_date("since_ts"), F.to_date("until_ts"))).alias("_day"))
+    logs = None
+    for t, (log, key_col) in src.logs().items():
+        part = log.where(F.col(key_col).isNotNull() & F.col("UpdateTimestamp").isNotNull()).select(
+            F.lit(t).alias("table_name"), F.col(key_col).alias("key"), "UpdateTimestamp")
+        logs = part if logs is None else logs.unionByName(part)
+    seeds = (logs.withColumn("_day", F.to_date("UpdateTimestamp")).join(days, "_day")
+             .where((F.col("UpdateTimestamp") >= F.col("since_ts")) & (F.col("UpdateTimestamp") < F.col("until_ts")))
+             .select(F.col("run_id").cast("string").alias("scope"), "table_name", "key").distinct())
+    reached = expand(seeds, closure_incidence(src.modules(), KEYS, VIEW_LINKS))
+    counts = reached.groupBy("scope", "table_name").agg(
+        F.count_if(F.col("hops") == 0).alias("seed_keys"), F.count(F.lit(1)).alias("impacted_keys"))
+    grid = runs.select(F.col("run_id").cast("string").alias("scope"), "run_id",
+                       F.explode(F.array(*[F.lit(t) for t in MODULES])).alias("table_name"))
+    return grid.join(counts, ["scope", "table_name"], "left").select(
+        F.col("run_id").cast("bigint"), "table_name",
+        F.coalesce(F.col("seed_keys"), F.lit(0)).cast("bigint").alias("seed_keys"),
+        F.coalesce(F.col("impacted_keys"), F.lit(0)).cast("bigint").alias("impacted_keys"))
+
+
+def stale_view_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows on which the incremental refresh and a full recompute disagree, with the likely cause.
+
+    ``side`` says whether the row is only in the refreshed table ('refreshed') or only in the
+    recompute ('full'); ``n`` is how many more copies that side holds. ``reason`` is the first
+    that applies to any of the row's keys: 'late_change' (a change made before the cutoff landed
+    after it), 'key_variant' (the log holds the key only in another case or with spaces),
+    'null_timestamp' (the log holds the key with no change time), else 'unlogged'.
+    """
+    src = Procurement(spark, data_dir)
+    refreshed = refreshed_view(src, src.table(STORED_VIEW), None, _now())
+    diff = bag_difference(refreshed, full_view(src), VIEW_COLUMNS, "n_refreshed", "n_full")
+    cut = ts_literal(src.cutoff)
+    logs = None
+    for t, (log, key_col) in src.logs().items():
+        part = log.where(F.col(key_col).isNotNull()).select(F.lit(t).alias("table_name"), F.col(key_col).alias("raw"),
+                                                             "UpdateTimestamp", "load_ts")
+        logs = part if logs is None else logs.unionByName(part)
+    norm = F.lower(F.regexp_replace(F.col("raw"), r"^\s+|\s+$", ""))
+    causes = logs.select(
+        "table_name", norm.alias("key"),
+        F.when((F.col("UpdateTimestamp") < cut) & (F.col("load_ts") >= cut), 1)
+         .when(F.col("raw") != norm, 2).when(F.col("UpdateTimestamp").isNull(), 3).alias("cause")) \
+        .where(F.col("cause").isNotNull()).groupBy("table_name", "key").agg(F.min("cause").alias("cause"))
+    keyed = diff.select("*", F.explode(F.array(*[
+        F.struct(F.lit(t).alias("table_name"), F.col(c).alias("key")) for t, c in STORED_KEYS.items()])).alias("_k"))
+    labelled = keyed.join(causes, (F.col("_k.table_name") == causes["table_name"]) & (F.col("_k.key") == causes["key"]), "left") \
+        .groupBy(*VIEW_COLUMNS, "n_refreshed", "n_full").agg(F.min("cause").alias("cause"))
+    reason = (F.when(F.col("cause") == 1, "late_change").when(F.col("cause") == 2, "key_variant")
+              .when(F.col("cause") == 3, "null_timestamp").otherwise("unlogged"))
+    return labelled.select(
+        *VIEW_COLUMNS,
+        F.when(F.col("n_refreshed") > F.col("n_full"), "refreshed").otherwise("full").alias("side"),
+        F.abs(F.col("n_refreshed") - F.col("n_full")).cast("bigint").alias("n"), reason.alias("reason"))
