@@ -23,7 +23,7 @@ from viewdelta.plans.procurement import (BASE_KEYS, C, CONTRACTS, MODULE_KEYS, M
                                          STORED_VIEW, SUPPLIERS, VIEW_COLUMNS, VIEW_LINKS, VIEW_STEPS,
                                          VIEW_WORKFLOW, Procurement)
 from viewdelta.plans.workflows import document_status, parsed_documents, table_columns, workflow_links, workflow_steps
-from viewdelta.session import new_output_dir, output_root
+from viewdelta.session import new_output_dir, output_root, path_exists
 from viewdelta.sources.sinks import publish as _publish, write_new
 
 KEYS = {t: [c] for t, c in MODULE_KEYS.items()}
@@ -223,10 +223,9 @@ class ViewRefresh:
         self.runs_dir = f"{state_dir}/runs"
 
     def own_runs(self) -> DataFrame:
-        try:
+        if path_exists(self.spark, self.runs_dir):
             return self.spark.read.schema(RUN_SCHEMA).parquet(self.runs_dir)
-        except Exception:
-            return self.spark.createDataFrame([], RUN_SCHEMA)
+        return self.spark.createDataFrame([], RUN_SCHEMA)
 
     def history(self) -> DataFrame:
         given = self.src.table("refresh_runs").withColumn("output_path", F.lit(None).cast("string"))

@@ -89,3 +89,10 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     """A new, never-used folder for one written result of ``name``."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{output_root(spark)}/{name}/run-{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder or file exists, through the Hadoop file system the path names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

@@ -21,7 +21,7 @@ from viewdelta.operators.graph import link_incidence, prepare_incidence, stored_
 from viewdelta.operators.refresh import apply_refresh, impacted_rows
 from viewdelta.plans.procurement import (LOG_OF, MODULE_KEYS, MODULES, REFRESHED_AT, STORED_VIEW, VIEW_COLUMNS,
                                          VIEW_LINKS, VIEW_STEPS, Procurement)
-from viewdelta.session import new_run_dir
+from viewdelta.session import new_run_dir, path_exists
 from viewdelta.sources.changes import LOAD_TS, UPDATE_TS, change_log_schema
 
 STREAM_COLUMNS = ["table_name", "key", UPDATE_TS, LOAD_TS]
@@ -172,10 +172,9 @@ class StreamingRefresh:
         self.static_inc = prepare_incidence(link_incidence(self.tables, KEYS, VIEW_LINKS))
 
     def current_path(self) -> str:
-        try:
-            commits = self.spark.read.parquet(f"{self.state_dir}/commits")
-        except Exception:
+        if not path_exists(self.spark, f"{self.state_dir}/commits"):
             return self.stored_path
+        commits = self.spark.read.parquet(f"{self.state_dir}/commits")
         row = commits.orderBy(F.col("batch_id").desc()).select("path").first()
         return row["path"] if row else self.stored_path
 
