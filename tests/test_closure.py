@@ -193,3 +193,26 @@ def test_chained_join_round_stays_inside_the_closure(spark, shape):
     closure = as_set(propagate(t, KEYS, LINKS, seeds(spark, [("contract", "C1")])))
     assert ("contract", "C1") in found and ("project", "P1") in found
     assert found <= closure
+
+
+def test_colocated_incidence_gives_the_same_closure_and_skips_its_shuffle(spark):
+    from viewdelta.operators.closure import _colocated_copy, expand
+    from viewdelta.operators.graph import link_incidence, prepare_incidence
+    import tempfile
+
+    t = tables(spark, [("P1", "S1"), ("P2", "S1"), ("P3", "S2")], ["S1", "S2"], [("C1", "P1"), ("C2", "P2")])
+    inc = prepare_incidence(link_incidence(t, KEYS, LINKS))
+    s = seeds(spark, [("contract", "C1")])
+    plain = {(r["table_name"], r["key"], r["hops"]) for r in expand(s, inc).collect()}
+    assert {(r["table_name"], r["key"], r["hops"]) for r in expand(s, inc, colocate=True).collect()} == plain
+    name, side = _colocated_copy(inc, ["table_name", "key"], "probe", tempfile.mkdtemp() + "/probe")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        p = s.join(side, ["table_name", "key"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    assert "SortMergeJoin" in p and p.count("Exchange hashpartitioning") == 1

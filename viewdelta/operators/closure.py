@@ -40,6 +40,7 @@ class ClosureTooDeep(RuntimeError):
 
 
 BUCKETS_CONF = "viewdelta.closure.buckets"
+COLOCATE_CONF = "viewdelta.closure.colocate"
 
 
 def node_bucket(buckets: int):
@@ -57,6 +58,19 @@ def _bucketed_copy(incidence: DataFrame, bucket, name: str, path: str) -> DataFr
     return incidence.sparkSession.read.parquet(path)
 
 
+def _colocated_copy(incidence: DataFrame, cols: list[str], name: str, path: str) -> tuple[str, DataFrame]:
+    """The incidence as an external table bucketed (and sorted) on ``cols``.
+
+    A join on exactly these columns reads the table's buckets as its partitions, so only the
+    other side is shuffled: each round moves frontier-sized data, never the incidence.
+    """
+    spark = incidence.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = f"viewdelta_{name}_{uuid.uuid4().hex[:12]}"
+    incidence.write.bucketBy(n, *cols).sortBy(*cols).option("path", path).saveAsTable(table)
+    return table, spark.table(table)
+
+
 def _pruned(df: DataFrame, col: str, touched, buckets: int) -> DataFrame:
     """Only the partitions a round touches, when they are few; a literal list prunes the scan."""
     if touched is not None and len(touched) <= buckets // 2:
@@ -65,7 +79,7 @@ def _pruned(df: DataFrame, col: str, touched, buckets: int) -> DataFrame:
 
 
 def expand(seeds: DataFrame, incidence: DataFrame, max_rounds: int = 100,
-           state_dir: str | None = None, buckets: int | None = None) -> DataFrame:
+           state_dir: str | None = None, buckets: int | None = None, colocate: bool | None = None) -> DataFrame:
     """Nodes reachable from ``seeds`` with their distance: ``scope, table_name, key, hops``.
 
     ``seeds`` holds ``table_name, key`` and optionally ``scope``; seeds of different scopes are
@@ -82,6 +96,10 @@ def expand(seeds: DataFrame, incidence: DataFrame, max_rounds: int = 100,
     and the next lookup reads only those partitions while they are at most half of all. A round
     then takes two jobs, but a small frontier no longer scans the whole incidence: the choice
     for large tables with small change sets.
+
+    With ``colocate`` (default: the ``viewdelta.closure.colocate`` setting) and no buckets, the
+    two copies are instead Spark-bucketed tables on the walk's join keys: the choice when
+    frontiers are too large to broadcast, since only the frontier side is shuffled.
     """
     spark = seeds.sparkSession
     run = state_dir or new_run_dir(spark, "closure")
@@ -89,6 +107,8 @@ def expand(seeds: DataFrame, incidence: DataFrame, max_rounds: int = 100,
     if buckets is None:
         configured = spark.conf.get(BUCKETS_CONF, None)
         buckets = int(configured) if configured else 0
+    if colocate is None:
+        colocate = (spark.conf.get(COLOCATE_CONF, "false") or "false").lower() == "true"
     scoped_inc = "scope" in incidence.columns
     if "scope" not in seeds.columns:
         seeds = seeds.withColumn("scope", F.lit(""))
@@ -109,9 +129,14 @@ def expand(seeds: DataFrame, incidence: DataFrame, max_rounds: int = 100,
     def level(df: DataFrame) -> DataFrame:
         return df.select(*[F.col(c).cast("string") for c in node_cols])
 
+    catalog_tables = []
     if buckets:
         by_node = _bucketed_copy(incidence, node_bucket(buckets), "_nb", f"{run}/incidence_by_node")
         by_value = _bucketed_copy(incidence, value_bucket(buckets), "_vb", f"{run}/incidence_by_value")
+    elif colocate:
+        t1, node_side = _colocated_copy(incidence, node_join, "incidence_by_node", f"{run}/incidence_by_node")
+        t2, value_side = _colocated_copy(incidence, hub_join, "incidence_by_value", f"{run}/incidence_by_value")
+        catalog_tables += [t1, t2]
     nb = node_bucket(buckets) if buckets else None
 
     found, touched = write_observed(level(seeds.where(F.col("key").isNotNull()).select(*node_cols).distinct()),
@@ -126,7 +151,7 @@ def expand(seeds: DataFrame, incidence: DataFrame, max_rounds: int = 100,
         # anti join stays as small as the frontier instead of growing with the closure.
         recent = [f"{levels}/hop={h}" for h in (hop - 1, hop) if h >= 0]
         known = spark.read.parquet(*recent).select(*node_cols)
-        inc_n = _pruned(by_node, "_nb", touched, buckets) if buckets else incidence
+        inc_n = _pruned(by_node, "_nb", touched, buckets) if buckets else (node_side if colocate else incidence)
         # Values the frontier holds, turned toward the other side of their link. A value
         # crossed in an earlier round may be crossed again; the rows it leads to are already
         # known and drop out in the anti join.
@@ -139,12 +164,16 @@ def expand(seeds: DataFrame, incidence: DataFrame, max_rounds: int = 100,
             crossed = spark.read.parquet(hubs_path).select(*hub_cols)
             inc_v = _pruned(by_value, "_vb", vbs, buckets)
         else:
-            inc_v = incidence
+            inc_v = value_side if colocate else incidence
         # Known nodes are removed before the distinct, so the anti join runs in the same stage as
         # the join and only new nodes reach the shuffle.
         reached = crossed.join(inc_v, hub_join).select(*node_cols).join(known, node_cols, "left_anti")
         hop += 1
         found, touched = write_observed(level(reached.distinct()), f"{levels}/hop={hop}", nb)
+    # The bucketed copies were registered only to carry their bucketing; the result does not
+    # read them, so their catalog entries (not their files) are removed again.
+    for table in catalog_tables:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
     return spark.read.parquet(levels).select(*node_cols, F.col("hop").cast("int").alias("hops"))
 
 
