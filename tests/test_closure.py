@@ -216,3 +216,11 @@ def test_colocated_incidence_gives_the_same_closure_and_skips_its_shuffle(spark)
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.sql(f"DROP TABLE IF EXISTS {name}")
     assert "SortMergeJoin" in p and p.count("Exchange hashpartitioning") == 1
+
+
+def test_no_changes_give_an_empty_closure(spark):
+    t = tables(spark, [("P1", "S1")], ["S1"], [("C1", "P1")])
+    out = propagate(t, KEYS, LINKS, seeds(spark, []), with_hops=True)
+    assert out.columns == ["table_name", "key", "hops"] and out.count() == 0
+    only_nulls = propagate(t, KEYS, LINKS, seeds(spark, [("project", None)]))
+    assert only_nulls.count() == 0

@@ -139,9 +139,26 @@ def expand(seeds: DataFrame, incidence: DataFrame, max_rounds: int = 100,
         catalog_tables += [t1, t2]
     nb = node_bucket(buckets) if buckets else None
 
-    found, touched = write_observed(level(seeds.where(F.col("key").isNotNull()).select(*node_cols).distinct()),
-                                    f"{levels}/hop=0", nb)
-    hop = 0
+    start = level(seeds.where(F.col("key").isNotNull()).select(*node_cols).distinct())
+    if buckets:
+        found, touched = write_observed(start, f"{levels}/hop=0", nb)
+        hop = 0
+    else:
+        # Seeds and the first round are written by one job: the first frontier is the seeds
+        # themselves, and they are also the only known nodes.
+        inc_v = value_side if colocate else incidence
+        crossed = (start.join(node_side if colocate else incidence, node_join)
+                   .select("scope", "link_id", toward(F.col("side")).alias("side"), "value").distinct())
+        first = level(crossed.join(inc_v, hub_join).select(*node_cols).join(start, node_cols, "left_anti").distinct())
+        seen = Observation(f"closure_{uuid.uuid4().hex}")
+        both = start.withColumn("hop", F.lit(0)).unionByName(first.withColumn("hop", F.lit(1)))
+        both.observe(seen, F.count_if(F.col("hop") == 0).alias("seeds"), F.count_if(F.col("hop") == 1).alias("rows")) \
+            .write.partitionBy("hop").parquet(levels)
+        if not seen.get["seeds"]:
+            for table in catalog_tables:
+                spark.sql(f"DROP TABLE IF EXISTS {table}")
+            return spark.createDataFrame([], "scope string, table_name string, key string, hops int")
+        found, touched, hop = int(seen.get["rows"] or 0), None, 1
     while found:
         if hop >= max_rounds:
             raise ClosureTooDeep(f"closure not reached after {max_rounds} rounds")
