@@ -37,7 +37,8 @@ def join_steps(parsed: DataFrame) -> DataFrame:
 
 
 def _size(c: str):
-    return F.coalesce(F.size(F.col(c)), F.lit(0))
+    """Length of a list column, 0 for a null list (independent of the ANSI setting)."""
+    return F.when(F.col(c).isNull(), F.lit(0)).otherwise(F.size(F.col(c)))
 
 
 def join_edges(steps: DataFrame) -> DataFrame:
