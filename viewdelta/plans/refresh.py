@@ -137,8 +137,8 @@ def refresh_stats_frame(src: Procurement, closure: DataFrame) -> DataFrame:
         out = out.join(part, "table_name", "left")
     counts = ("seed_keys", "impacted_keys", "impacted_rows", "total_rows")
     out = out.select("table_name", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
-    return out.withColumn("skipped_share",
-                          (F.lit(1.0) - F.col("impacted_rows") / F.col("total_rows")).cast("double"))
+    share = F.when(F.col("total_rows") > 0, F.lit(1.0) - F.col("impacted_rows") / F.col("total_rows"))
+    return out.withColumn("skipped_share", share.cast("double"))
 
 
 def refresh_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +152,7 @@ def refresh_mode(spark: SparkSession, data_dir: str, threshold: float = 0.5) ->
     stats = refresh_stats(spark, data_dir)
     tot = stats.agg(F.sum("impacted_rows").cast("bigint").alias("impacted_rows"),
                     F.sum("total_rows").cast("bigint").alias("total_rows"))
-    share = (F.col("impacted_rows") / F.col("total_rows")).cast("double")
+    share = F.when(F.col("total_rows") > 0, F.col("impacted_rows") / F.col("total_rows")).cast("double")
     return tot.select("impacted_rows", "total_rows", share.alias("impacted_share"),
                       F.lit(float(threshold)).alias("threshold"),
                       F.when(share > threshold, "full").otherwise("incremental").alias("mode"))
@@ -378,7 +378,7 @@ def approx_closure_share(spark: SparkSession, data_dir: str, fraction: float = 0
         F.coalesce(F.col("sampled_rows"), F.lit(0)).cast("bigint").alias("sampled_impacted_rows"),
         F.col("total_rows").cast("bigint"),
         F.coalesce(est, F.lit(0.0)).alias("estimated_impacted_rows"),
-        (F.coalesce(est, F.lit(0.0)) / F.col("total_rows")).alias("estimated_share"))
+        F.when(F.col("total_rows") > 0, F.coalesce(est, F.lit(0.0)) / F.col("total_rows")).alias("estimated_share"))
 
 
 def impact_per_run_window(spark: SparkSession, data_dir: str) -> DataFrame:
