@@ -35,6 +35,8 @@ def norm(v):
         return v
     if isinstance(v, int):
         return float(v)
+    if hasattr(v, "asDict"):
+        return norm(v.asDict(recursive=False))
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, dict):
