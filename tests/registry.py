@@ -1,14 +1,9 @@
 """Look up a job function of (spark, data_dir) by query name across the plan modules."""
 
-from viewdelta.plans import audit, changes, components, joins, refresh, workflows
-from viewdelta.streaming import jobs as streaming
+from viewdelta.__main__ import jobs
 
-MODULES = (refresh, changes, joins, audit, components, workflows, streaming)
+JOBS = jobs()
 
 
 def job(name: str):
-    for module in MODULES:
-        fn = getattr(module, name, None)
-        if callable(fn):
-            return fn
-    raise KeyError(name)
+    return JOBS[name]
