@@ -7,6 +7,7 @@ than regular expressions over characters.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,6 +22,11 @@ from viewdelta.session import new_run_dir
 #: Lower-cases A-Z and turns every other ASCII character but digits into a space.
 PLAIN_WORDS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32
                     for c in range(256))
+PLAIN_WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
+#: A run of anything but ASCII white space, as ``bytes.split`` finds it.
+ANY_WORD = re.compile(rb"[^\x20\x09-\x0D]+")
+#: Runs of words: from the first's number up to that after the last.
+SPANS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("stop", T.IntegerType())]))
 #: Distinct words whose fingerprints a task remembers before it starts afresh.
 REMEMBERED_WORDS = 500_000
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -61,6 +67,22 @@ def texts_of(batch: pa.RecordBatch, column: str) -> list[bytes]:
     return [x or b"" for x in batch.column(batch.schema.get_field_index(column)).cast(pa.binary()).to_pylist()]
 
 
+def spans_of(hit: np.ndarray) -> list[dict]:
+    edges = np.flatnonzero(np.diff(np.concatenate([[0], hit > 0, [0]]))).tolist()
+    return [{"start": a, "stop": b} for a, b in zip(edges[::2], edges[1::2])]
+
+
+def without_spans(text: bytes, spans: list[dict], word: re.Pattern) -> str:
+    """The text without the words in the spans and what stands between them."""
+    if not spans:
+        return text.decode()
+    words, kept, at = [m.span() for m in word.finditer(text)], [], 0
+    for span in spans:
+        kept.append(text[at:words[span["start"]][0]])
+        at = words[span["stop"] - 1][1]
+    return b"".join([*kept, text[at:]]).decode()
+
+
 def with_columns_from(df: DataFrame, added: T.StructType,
                       compute: Callable[[Iterator[pa.RecordBatch]], Iterator[list]]) -> DataFrame:
     """``df`` with further columns, worked out batch by batch outside the JVM.

@@ -10,7 +10,6 @@ benchmark in blocks of bounded size.
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from itertools import repeat
 
@@ -19,10 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from viewdelta.llm.common import PLAIN_WORDS, read_table, texts_of, with_columns_from
-
-WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
-SPANS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("stop", T.IntegerType())]))
+from viewdelta.llm.common import PLAIN_WORD, PLAIN_WORDS, SPANS, read_table, spans_of, texts_of, with_columns_from, without_spans
 
 
 class FMIndex:
@@ -146,22 +142,6 @@ def mark_shard(words: list[list[bytes]], phrases: Phrases) -> tuple[np.ndarray,
     return np.cumsum(hit[:-1]), starts, found
 
 
-def spans_of(hit: np.ndarray) -> list[dict]:
-    edges = np.flatnonzero(np.diff(np.concatenate([[0], hit > 0, [0]]))).tolist()
-    return [{"start": a, "stop": b} for a, b in zip(edges[::2], edges[1::2])]
-
-
-def without_spans(text: bytes, spans: list[dict]) -> str:
-    """The text without the words in the spans and what stands between them."""
-    if not spans:
-        return text.decode()
-    words, kept, at = [m.span() for m in WORD.finditer(text)], [], 0
-    for span in spans:
-        kept.append(text[at:words[span["start"]][0]])
-        at = words[span["stop"] - 1][1]
-    return b"".join([*kept, text[at:]]).decode()
-
-
 def find_benchmark_text(docs: DataFrame, items: DataFrame, window: int = 10, text: str = "text",
                         item_id: str = "item_id", item_text: str = "text", clean: bool = False,
                         shard_words: int = 2_000_000, block_bytes: int = 8_000_000) -> DataFrame:
@@ -192,7 +172,7 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, window: int = 10, tex
             for batch in batches:
                 spans = batch.column(batch.schema.get_field_index("removal_spans")).to_pylist()
                 column = batch.column(batch.schema.get_field_index(text))
-                yield [[None if old is None else without_spans(old, s) for old, s in
+                yield [[None if old is None else without_spans(old, s, PLAIN_WORD) for old, s in
                         zip(column.cast("binary").to_pylist(), spans)]]
 
         marked = with_columns_from(marked, cleaned, cut).select(*order)
