@@ -8,14 +8,11 @@ row per document, and the rates stay where the documents are.
 
 from __future__ import annotations
 
-import math
-from functools import reduce
-
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewdelta.llm.common import read_table, share, written
@@ -50,8 +47,8 @@ def domain_members(docs: DataFrame, labelled: DataFrame, domain: str, text: str
     return out.drop("_w", "_f", "_x", "_p", "rawPrediction", "prediction"), names
 
 
-def fit_rates(members: DataFrame, targets: list[float], rounds: int = 60, tolerance: float = 1e-4) -> DataFrame:
-    """``members`` with ``rate``: how often each document enters the mix.
+def fit_rates(members: DataFrame, targets: list[float], rounds: int = 60, tolerance: float = 1e-4) -> Column:
+    """How often each document enters the mix, from its membership columns.
 
     The rates minimise the squared gaps between the domains' expected tokens and ``targets``, each
     weighted by the domain's size, starting from 1 for every document.
@@ -60,36 +57,39 @@ def fit_rates(members: DataFrame, targets: list[float], rounds: int = 60, tolera
     sums = lambda weight: [F.sum(F.col("_tokens") * F.col(f"_p{i}") * weight) for i in range(k)]
     size = [v or 0.0 for v in members.agg(*sums(F.lit(1.0))).first()]
     rate = F.lit(1.0)
-    for done in range(1, rounds + 1):
+    for _ in range(rounds):
         total = [v or 0.0 for v in members.agg(*sums(rate)).first()]
         gap = [(t - w) / max(s, 1e-9) for t, w, s in zip(total, targets, size)]
         if max(abs(g) * s / max(w, 1.0) for g, s, w in zip(gap, size, targets)) < tolerance:
             break
-        step = reduce(lambda a, b: a + b, (F.col(f"_p{i}") * float(g) for i, g in enumerate(gap) if math.isfinite(g)))
-        rate = F.greatest(F.lit(0.0), rate - step)
-        if done % 20 == 0:  # keeps the expression short
-            members = written(members.withColumn("_rate", rate), "mixing-rates")
-            rate = F.col("_rate")
-    return members.withColumn("rate", rate).drop("_rate")
+        rate = F.greatest(F.lit(0.0), rate - sum((F.col(f"_p{i}") * float(g) for i, g in enumerate(gap)), F.lit(0.0)))
+    return rate
 
 
-def mix_domains(docs: DataFrame, labelled: DataFrame, keys: list[str], domain: str = "lang", text: str = "text",
-                weights: dict[str, float] | None = None, flatten: float = 0.7, tokens: int | None = None) -> DataFrame:
-    """``keys``, ``n_tokens``, ``memberships`` (domain to share) and ``rate``, one row per document.
+def mix_domains(docs: DataFrame, labelled: DataFrame, carry: list[str] | None = None, domain: str = "lang",
+                text: str = "text", weights: dict[str, float] | None = None, flatten: float = 0.7,
+                tokens: int | None = None) -> DataFrame:
+    """``docs`` with ``n_tokens``, ``memberships`` (domain to share) and ``rate``, one row per document.
 
     ``weights`` gives the wanted share of tokens of each domain; without them, the domains' own
     sizes to the power ``flatten`` do, which favours the small ones. The mix has ``tokens`` tokens,
-    or as many as the corpus. Documents without words have no tokens and no say, but get a rate.
+    or just so many that no domain gets thinner. ``carry`` names the columns to keep, all if None.
+    Documents without words have no tokens and no say, but get a rate. Columns of ``docs`` that
+    have the name of an added column are replaced.
     """
-    members, names = domain_members(docs.select(*keys, text), labelled, domain, text)
-    members = written(members.drop(text), "domain-members")
+    members, names = domain_members(docs, labelled, domain, text)
     columns = [f"_p{k}" for k in range(len(names))]
-    size = [v or 0.0 for v in members.agg(*(F.sum(F.col("_tokens") * F.col(c)) for c in columns)).first()]
+    kept = [c for c in carry or docs.columns if c.lower() not in ("n_tokens", "memberships", "rate")]
+    light = text not in kept
+    counted = written(members.select(*(kept if light else []), "_tokens", *columns), "domain-members")
+    size = [v or 0.0 for v in counted.agg(*(F.sum(F.col("_tokens") * F.col(c)) for c in columns)).first()]
     wanted = [weights.get(n, 0.0) for n in names] if weights else [s ** flatten for s in size]
-    scale = (sum(size) if tokens is None else tokens) / max(sum(wanted), 1e-9)
-    rated = fit_rates(members, [w * scale for w in wanted])
+    wanted = [w / max(sum(wanted), 1e-9) for w in wanted]
+    tokens = tokens or max((s / w for s, w in zip(size, wanted) if w), default=0)
+    rate = fit_rates(counted, [w * tokens for w in wanted])
     shares = F.map_from_arrays(F.array(*map(F.lit, names)), F.array(*columns))
-    return rated.select(*keys, F.col("_tokens").cast("long").alias("n_tokens"), shares.alias("memberships"), "rate")
+    return (counted if light else members).select(
+        *kept, F.col("_tokens").cast("long").alias("n_tokens"), shares.alias("memberships"), rate.alias("rate"))
 
 
 def document_rates(spark: SparkSession, folder: str) -> DataFrame:

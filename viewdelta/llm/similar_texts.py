@@ -150,6 +150,28 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", size
     or those of white space, have none and link with nothing. Rows with equal sets are linked, also
     if their keys are equal. A null key is in a component but never names one, unless it is alone.
     """
+    labelled = _labelled(docs, key, text, size, percent)
+    first = labelled.where(F.col("print").isNotNull()).groupBy("component").agg(F.min("_key").alias("first"))
+    return labelled.join(first, "component", "left").select(
+        F.col("_key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("first", "_key").alias("component"))
+
+
+def without_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group: that with the smallest key, then the smallest hash.
+
+    Null keys come last. Texts without words all stay, and rows that repeat key and text count once.
+    """
+    labelled = _labelled(docs, key, text, size, percent)
+    rank = F.struct(F.col("_key").isNull().alias("none"), "_key", "body")
+    best = labelled.where("component IS NOT NULL").groupBy("component").agg(F.min(rank).alias("best")) \
+        .select("best._key", "best.body").unionByName(labelled.where("component IS NULL").select("_key", "body"))
+    same = F.col("_key").eqNullSafe(F.col("_id")) & F.col("body").eqNullSafe(F.col("_hash"))
+    marked = docs.withColumns({"_id": F.col(key), "_hash": F.xxhash64(text)})
+    return marked.join(best.distinct(), same).dropDuplicates(["_id", "_hash"]).select(*docs.columns)
+
+
+def _labelled(docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
+    """``_key, body, n, print, component`` of every row; null components have no shingles."""
     kind = docs.schema[key].dataType.simpleString()
 
     def outline(batches):
@@ -168,11 +190,8 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", size
     rows = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"), F.xxhash64(text).alias("body"))
     rows = written(rows.mapInArrow(outline, f"_key {kind}, body long, n long, print long, low array<long>"), "shingle-outlines")
     groups = written(_linked_sets(docs, rows, text, size, percent), "similar-texts")
-    labelled = rows.select("_key", "n", "print").join(groups, "print", "left") \
+    return rows.select("_key", "body", "n", "print").join(groups, "print", "left") \
         .withColumn("component", F.coalesce("component", "print"))
-    first = labelled.where(F.col("print").isNotNull()).groupBy("component").agg(F.min("_key").alias("first"))
-    return labelled.join(first, "component", "left").select(
-        F.col("_key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("first", "_key").alias("component"))
 
 
 def _linked_sets(docs: DataFrame, rows: DataFrame, text: str, size: int, percent: int) -> DataFrame:
