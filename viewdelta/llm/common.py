@@ -121,6 +121,14 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sent_whole(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """A written table of short rows, marked to go to every executor if it has few enough of them.
+
+    Joins with it then move no text; a longer table is joined by a shuffle as usual.
+    """
+    return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from viewdelta.llm.common import (ANY_WORD, SPANS, WordPrints, ngram_prints, read_table, spans_of, texts_of,
+from viewdelta.llm.common import (ANY_WORD, SPANS, WordPrints, ngram_prints, read_table, sent_whole, spans_of, texts_of,
                                   with_columns_from, without_spans, written)
 
 PREFIX = 6
@@ -101,9 +101,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     rows = rows.where(F.size("prefixes") > 0)
     # Copies of a whole text go whole; only the first one takes part.
     firsts = written(rows.groupBy("_body").agg(F.min("_key").alias("_first"), F.count("*").alias("copies")), "first-copies")
-    alone = firsts.where("copies = 1").select("_body")
-    copied = rows.join(firsts.where("copies > 1").select("_body"), "_body").dropDuplicates(["_body"])
-    prefixes = rows.join(alone, "_body", "left_semi").unionByName(copied).select("_body", F.explode("prefixes").alias("prefix"))
+    copied = firsts.where("copies > 1")
+    prefixes = rows.join(sent_whole(copied), "_body", "left").where(F.col("copies").isNull() | F.col("_key").eqNullSafe(F.col("_first"))) \
+        .select("_body", F.explode("prefixes").alias("prefix"))
     often = prefixes.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1")
     shared = prefixes.join(often, "prefix").groupBy("_body").agg(
         F.collect_set("prefix").alias("shared"), F.collect_set(F.when(F.col("n") > MANY, F.col("prefix"))).alias("many"))
@@ -119,7 +119,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
             out, seen = [], set()
             columns = [batch.column(i).to_pylist() for i in (0, 1, 3, 4)]
             each = sorted(zip(*columns, texts_of(batch, "_text")), key=lambda r: (r[1] is None, r[1], r[0]))
-            for body, first, shared_, many, whole in each:
+            for (body, first, shared_, many, whole), before in zip(each, [None, *each]):
+                if before and before[0] == body:  # a repeated row
+                    continue
                 own = prints.of(whole.split())
                 prefix = window_prefixes(own, window)[0]
                 long = np.isin(prefix, np.array(many, np.int64).view(np.uint64))
@@ -155,13 +157,14 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
 
     texts = bodies.select("_body", F.col(key).alias("_key"), F.col(text).alias("_text"))
     # Which equal stretches meet in a batch is up to chance, so what was sent is settled by writing it.
-    stretches = written(shared.join(texts, "_body").where(F.col("_key").eqNullSafe(F.col("_first"))) \
+    stretches = written(sent_whole(shared).join(texts, "_body").where(F.col("_key").eqNullSafe(F.col("_first"))) \
         .select("_body", "_first", "_text", "shared", "many").mapInArrow(deal, fields), "suffix-stretches")
     spans = stretches.where("words IS NOT NULL").groupBy("unit").applyInArrow(grow, "_body long, start int, n int") \
         .unionByName(stretches.where("words IS NULL").select("_body", "start", "n")).groupBy("_body").agg(
         F.collect_list(F.struct("start", (F.col("start") + F.col("n") + window - 1).alias("stop"))).alias("_spans"))
     verdicts = firsts.join(written(spans, "repeated-spans"), "_body", "left") \
         .where(F.col("_spans").isNotNull() | (F.col("copies") > 1)).select("_body", "_first", "_spans")
+    verdicts = sent_whole(written(verdicts, "repeat-verdicts"))
     found = bodies.join(verdicts, "_body", "left").withColumn(
         "_copy", F.col("_first").isNotNull() & ~F.col("_first").eqNullSafe(F.col(key)))
     added = T.StructType([T.StructField(text, T.StringType()), T.StructField("n_words", T.LongType()),

@@ -21,13 +21,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewdelta.llm.common import WordPrints, mix, ngram_prints, read_table, texts_of, written
+from viewdelta.llm.common import WordPrints, mix, ngram_prints, read_table, sent_whole, texts_of, written
 from viewdelta.operators.components import connected_components
 
 #: Shingles that one task compares at a time.
 UNIT = 3_000_000
 #: Parts beyond the least number, so that parts without any shingle can't hide a pair.
 SPARE = 3
+#: Low hashes that two similar sets have in common at least, in percent of a set. More of them need more
+#: room to count, but leave fewer sets to compare.
+SHARED = 5
 
 
 def shingle_set(words: list[bytes], size: int, prints: WordPrints) -> np.ndarray:
@@ -37,9 +40,10 @@ def shingle_set(words: list[bytes], size: int, prints: WordPrints) -> np.ndarray
 
 
 def low_hashes(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """The shingles that come first by hash: so many that similar sets share 3 % of them or more."""
+    """The shingles that come first by hash: so many that similar sets share ``SHARED`` % of
+    the smaller one or more."""
     n = len(shingles)
-    return shingles[:n - -(-percent * n // 100) + -(-3 * n // 100)]
+    return shingles[:n - -(-percent * n // 100) + -(-SHARED * n // 100)]
 
 
 def size_classes(percent: int, largest: int) -> np.ndarray:
@@ -189,19 +193,23 @@ def _labelled(docs: DataFrame, key: str, text: str, size: int, percent: int) ->
 
     rows = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"), F.xxhash64(text).alias("body"))
     rows = written(rows.mapInArrow(outline, f"_key {kind}, body long, n long, print long, low array<long>"), "shingle-outlines")
-    groups = written(_linked_sets(docs, rows, text, size, percent), "similar-texts")
+    groups = written(_linked_sets(docs, rows, key, text, size, percent), "similar-texts")
     return rows.select("_key", "body", "n", "print").join(groups, "print", "left") \
         .withColumn("component", F.coalesce("component", "print"))
 
 
-def _linked_sets(docs: DataFrame, rows: DataFrame, text: str, size: int, percent: int) -> DataFrame:
+def _linked_sets(docs: DataFrame, rows: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
     """``print, component`` for every set that is linked with a different one."""
     low = rows.where(F.col("print").isNotNull()).select("print", F.explode("low").alias("shingle"))
-    shared = low.groupBy("shingle").agg(F.min("print").alias("a"), F.max("print").alias("b")).where("a < b").select("shingle")
-    hits = low.join(shared, "shingle").groupBy("print").agg(F.count("*").alias("hits"))
-    sets = rows.groupBy("print").agg(F.max("n").alias("n"), F.count("*").alias("copies"), F.min("body").alias("body"))
-    # Similar sets share 3 % of the smaller one, which has at least ``percent`` of the larger one's size.
-    left = hits.join(sets, "print").where(F.col("hits") >= F.col("copies") * F.ceil(F.col("n") * 3 * percent / 10_000 - 1e-9))
+    counts = low.groupBy("shingle").agg(F.count("*").alias("n_rows")).where("n_rows > 1")
+    hits = low.join(counts, "shingle").groupBy("print", "n_rows").agg(F.count("*").alias("hits"))
+    sets = rows.where(F.col("print").isNotNull()).groupBy("print").agg(
+        F.max("n").alias("n"), F.count("*").alias("copies"), F.min(F.struct(F.col("_key").isNull(), "_key", "body")).alias("first"))
+    # A shingle is shared if more rows have it than the set has copies; each copy has counted it.
+    left = hits.join(sets, "print").where("n_rows > copies").groupBy("print", "first").agg(
+        F.sum(F.col("hits") / F.col("copies")).alias("shared"), F.max("n").alias("n")) \
+        .where(F.col("shared") >= F.ceil(F.col("n") * SHARED * percent / 10_000 - 1e-9) - 1e-6)
+    left = written(left.select("print", "first.body", F.col("first._key").alias("_first")), "sets-to-compare")
 
     def deal(batches):
         prints = WordPrints()
@@ -212,20 +220,22 @@ def _linked_sets(docs: DataFrame, rows: DataFrame, text: str, size: int, percent
                 batch.column(0), pa.array([s.tobytes() for s in own], pa.binary()), pa.array([len(s) for s in own], pa.int64()),
                 pa.array([p.view(np.int64) for p in parts], pa.list_(pa.int64()))], names=["print", "shingles", "n", "parts"])
 
-    bodies = docs.select(F.xxhash64(text).alias("body"), F.col(text).alias("_text"))
-    sets = written(left.select("print", "body").join(bodies, "body").select("print", "_text").dropDuplicates(["print"])
-                   .mapInArrow(deal, "print long, shingles binary, n long, parts array<long>"), "shingle-sets")
+    bodies = docs.select(F.xxhash64(text).alias("body"), F.col(text).alias("_text"), F.col(key).alias("_key"))
+    sets = written(bodies.join(sent_whole(left), "body").where(F.col("_key").eqNullSafe(F.col("_first")))
+                   .select("print", "_text").mapInArrow(deal, "print long, shingles binary, n long, parts array<long>"), "shingle-sets")
     parts = sets.select("print", F.explode("parts").alias("part"))
-    hubs = parts.groupBy("part").agg(F.min("print").alias("v"), F.max("print").alias("w")).where("v < w").drop("w")
+    hubs = parts.groupBy("part").agg(F.min("print").alias("v"))
     groups = _components(written(parts.join(hubs, "part").select(F.col("print").alias("u"), "v").where("u <> v").distinct(),
                                  "candidate-links"))
-    members = written(sets.drop("parts").join(groups.withColumnRenamed("component", "group"), "print"), "candidate-groups")
+    members = written(sets.select("print", "n").join(groups.withColumnRenamed("component", "group"), "print"), "candidate-groups")
     totals = members.groupBy("group").agg((F.floor(F.sum("n") / UNIT) + 1).alias("blocks"))
     units = 1 + (members.agg(F.sum("n")).first()[0] or 0) // UNIT
-    members = members.join(totals, "group").withColumn("block", F.pmod("print", "blocks"))
+    members = written(members.join(totals, "group").withColumn("block", F.pmod("print", "blocks")), "candidate-blocks")
     unit = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("group"), F.lit(units))).otherwise(F.xxhash64("group", "block"))
-    links = written(_search_units(members.select(unit.alias("unit"), "print", "shingles", F.lit(True).alias("asked"),
-                                                 F.col("print").alias("whole")), percent), "similar-links")
+    sets = sets.select("print", "shingles")
+    search = sets.join(sent_whole(members), "print").select(
+        unit.alias("unit"), "print", "shingles", F.lit(True).alias("asked"), F.col("print").alias("whole"))
+    links = written(_search_units(search, percent), "similar-links")
     components = _components(links)
     split = members.where("blocks > 1")
     if split.isEmpty():
@@ -235,8 +245,10 @@ def _linked_sets(docs: DataFrame, rows: DataFrame, text: str, size: int, percent
     largest = split.groupBy("group", "whole").agg(F.count("*").alias("n_sets")).groupBy("group") \
         .agg(F.max_by("whole", F.struct("n_sets", "whole")).alias("largest"))
     split = written(split.join(largest, "group").withColumn("asked", F.col("whole") != F.col("largest")), "split-groups")
+    if split.where("asked").isEmpty():
+        return components
     rest = split.where("asked").groupBy("group").agg((F.floor(F.sum("n") / UNIT) + 1).alias("rounds"))
-    split = split.join(rest, "group")
+    split = split.join(rest, "group").join(sets, "print")
     index = split.withColumn("round", F.explode(F.sequence(F.lit(0).cast("long"), F.col("rounds") - 1))) \
         .withColumn("asked", F.lit(False))
     asked = split.where("asked").withColumn("round", F.pmod(F.xxhash64("print"), "rounds")) \
