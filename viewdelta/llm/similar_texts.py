@@ -8,14 +8,12 @@
 3. Groups are searched in units of bounded size: short inverted lists are merged, long ones probed,
    and sets that reach the required overlap are linked. A set isn't compared with those it is
    already connected to, so a group of copies costs a link each, not one for each pair.
-4. Groups too large for a unit are searched in blocks, and what their blocks leave unconnected is
-   then compared with every other block.
+4. Groups too large for a unit are searched in blocks. What isn't connected to the bulk of its group
+   then visits the other blocks in which a set shares a part with it.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +24,9 @@ from viewdelta.operators.components import connected_components
 
 #: Shingles that one task compares at a time.
 UNIT = 3_000_000
-#: Parts beyond the least number, so that parts without any shingle can't hide a pair.
-SPARE = 3
+#: Similar sets agree on more than this many parts, plus a tenth of those they may differ in. Parts with
+#: fewer than ``SLIGHT`` shingles often agree by chance and are left out where that can't hide a pair.
+SPARE, SLIGHT = 3, 2
 #: Low hashes that two similar sets have in common at least, in percent of a set. More of them need more
 #: room to count, but leave fewer sets to compare.
 SHARED = 5
@@ -60,14 +59,17 @@ def part_prints(shingles: np.ndarray, percent: int) -> np.ndarray:
     own = int(np.searchsorted(bounds, len(shingles), side="right")) - 1
     for c in (own, own + 1):
         largest = (bounds[c + 1] if c + 1 < len(bounds) else bounds[c] * 100 // percent + 1) - 1
-        parts = (100 - percent) * 2 * int(largest) // (100 + percent) + 1 + SPARE
+        differ = (100 - percent) * 2 * int(largest) // (100 + percent)
+        spare = SPARE + differ // 10
+        parts = differ + 1 + spare
         at = (mix(shingles + np.uint64(c)) % np.uint64(parts)).astype(np.int64)
         total = np.zeros(parts, np.uint64)
         np.add.at(total, at, mix(shingles ^ np.uint64(0x5BD1E995)))
-        filled = np.bincount(at, minlength=parts) > 0
+        held = np.bincount(at, minlength=parts)
+        filled = held >= (SLIGHT if (held < SLIGHT).sum() <= spare else 1)
         label = np.arange(parts, dtype=np.uint64) + np.uint64(c << 40)
         out.append(mix(total + mix(label))[filled])
-        if parts - filled.sum() > SPARE:
+        if (held == 0).sum() > spare:
             out.append(mix(np.array([c << 40 | 1 << 39], np.uint64)))
     return np.concatenate(out)
 
@@ -240,21 +242,22 @@ def _linked_sets(docs: DataFrame, rows: DataFrame, key: str, text: str, size: in
     split = members.where("blocks > 1")
     if split.isEmpty():
         return components
-    # What isn't in the largest component of its group meets every block of the group.
+    # What isn't in the largest component of its group may have links to other blocks.
     split = split.join(components, "print", "left").withColumn("whole", F.coalesce("component", "print"))
     largest = split.groupBy("group", "whole").agg(F.count("*").alias("n_sets")).groupBy("group") \
         .agg(F.max_by("whole", F.struct("n_sets", "whole")).alias("largest"))
     split = written(split.join(largest, "group").withColumn("asked", F.col("whole") != F.col("largest")), "split-groups")
     if split.where("asked").isEmpty():
         return components
-    rest = split.where("asked").groupBy("group").agg((F.floor(F.sum("n") / UNIT) + 1).alias("rounds"))
-    split = split.join(rest, "group").join(sets, "print")
-    index = split.withColumn("round", F.explode(F.sequence(F.lit(0).cast("long"), F.col("rounds") - 1))) \
+    # They need to meet only those blocks in which another set has one of their parts.
+    held = parts.join(split.select("print", "group", "block", "asked"), "print")
+    visits = held.where("asked").select("part", "print", F.col("block").alias("own")).join(
+        held.select("part", "group", "block").distinct(), "part").where("block <> own").select("print", "group", "block").distinct()
+    visits = visits.join(split.select("print", "whole"), "print").withColumn("asked", F.lit(True))
+    hosts = split.select("print", "group", "block", "whole").join(visits.select("group", "block").distinct(), ["group", "block"]) \
         .withColumn("asked", F.lit(False))
-    asked = split.where("asked").withColumn("round", F.pmod(F.xxhash64("print"), "rounds")) \
-        .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    meet = reduce(DataFrame.unionByName, (x.select(F.xxhash64("group", "block", "round").alias("unit"), "print", "shingles",
-                                                   "asked", "whole") for x in (index, asked)))
+    meet = visits.unionByName(hosts).join(sets, "print") \
+        .select(F.xxhash64("group", "block").alias("unit"), "print", "shingles", "asked", "whole")
     more = written(_search_units(meet, percent), "similar-links")
     return components if more.isEmpty() else _components(links.unionByName(more))
 
