@@ -81,7 +81,7 @@ def most_frequent(counts: DataFrame, n: str, at_most: int, weight: str = "1") ->
     (summing ``weight``) reach."""
     levels = counts.groupBy(F.floor(F.log2(n)).alias("level")).agg(F.sum(F.expr(weight)).alias("rows")) \
         .orderBy(F.desc("level")).collect()
-    least, rows = 63, 0
+    least, rows = 62, 0
     for r in levels:
         rows += r.rows
         if rows > at_most:
@@ -120,10 +120,16 @@ def _decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([p[:, ::2] for p in pairs], 1), np.concatenate([p[:, 1::2] for p in pairs], 1)
 
 
-def _code(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Krichevsky-Trofimov estimate: log probability of the whole sequence, and of a further one."""
-    whole = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
-    return whole.astype(np.float32), ((ones + 0.5) / (zeros + ones + 1)).astype(np.float32)
+def _code(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Krichevsky-Trofimov estimates of all decisions: log probability of the whole sequence, and
+    the probability of a further one."""
+    whole, further = np.empty((2, len(counts), 255), np.float32)
+    for at in range(0, len(counts), 1_000):  # bounds the room for what lies between
+        some = slice(at, at + 1_000)
+        zeros, ones = _decisions(counts[some])
+        whole[some] = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
+        further[some] = (ones + 0.5) / (zeros + ones + 1)
+    return whole, further
 
 
 def build_tree(levels: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
@@ -133,14 +139,14 @@ def build_tree(levels: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
     coded, below = [None] * len(levels), None
     for d in range(len(levels) - 1, -1, -1):  # from the longest contexts: how well each subtree codes
         contexts, counts = levels[d]
-        own, one = _code(*_decisions(counts))
+        own, one = _code(counts)
         children = np.zeros(len(contexts), bool)
         rest, split = counts.copy(), np.zeros_like(own)
         if below is not None and len(levels[d + 1][0]):
             children[parents[d + 1]] = True
             np.subtract.at(rest, parents[d + 1], levels[d + 1][1])
             np.add.at(split, parents[d + 1], below)
-        rest_own, rest_one = _code(*_decisions(rest))
+        rest_own, rest_one = _code(rest)
         split = np.where(children[:, None], split + rest_own, own)
         below = np.logaddexp(own, split) - np.float32(np.log(2))
         stop = np.where(children[:, None], np.exp(own - below - np.float32(np.log(2))), 1)
@@ -171,7 +177,7 @@ def build_tree(levels: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
     return ContextTree(step, total, int(inner[-1]))
 
 
-def fit_tree(counts: DataFrame, max_contexts: int = 30_000) -> ContextTree:
+def fit_tree(counts: DataFrame, max_contexts: int = 20_000) -> ContextTree:
     """The tree of the most visited contexts of every depth, from ``kind, key, n`` counts."""
     grams, tables = counts.where("kind = 'bytes'").select("key", "n"), []
     for depth in range(DEPTH, -1, -1):
@@ -183,20 +189,22 @@ def fit_tree(counts: DataFrame, max_contexts: int = 30_000) -> ContextTree:
         table = table.unionByName(other)
     visits = table.groupBy("depth", "context").agg(
         F.sum("n").alias("visits"), F.collect_list(F.struct(F.col("key").bitwiseAND(255).alias("byte"), "n")).alias("next"))
-    rows = most_frequent(written(visits, "context-tree"), "visits", max_contexts).collect()
+    rows = most_frequent(written(visits, "context-tree"), "visits", max_contexts) \
+        .select("depth", "context", F.inline("next")).toPandas()
     levels = []
     for depth in range(DEPTH + 1):
-        own = sorted((r for r in rows if r.depth == depth), key=lambda r: r.context)
-        table = np.zeros((max(len(own), depth == 0), 256), np.float64)
-        for line, r in zip(table, own):
-            for byte, n in r.next:
-                line[byte] = n
-        levels.append((np.array([r.context for r in own] or [0] * (depth == 0), np.uint64), table))
+        own = rows[rows.depth == depth]
+        contexts, line = np.unique(own.context.to_numpy(np.uint64), return_inverse=True)
+        if not depth and not len(contexts):
+            contexts = np.zeros(1, np.uint64)
+        table = np.zeros((len(contexts), 256))
+        table[line, own.byte.to_numpy(np.int64)] = own.n
+        levels.append((contexts, table))
     return build_tree(levels)
 
 
 def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text",
-                max_contexts: int = 30_000, max_words: int = 500_000) -> DataFrame:
+                max_contexts: int = 20_000, max_words: int = 500_000) -> DataFrame:
     """Token counts and log10 probabilities of every text under models of the ``training`` texts.
 
     Gives ``key``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` (words, additive

@@ -24,17 +24,15 @@ SYMBOLS = "#*$%&|<>"
 
 def line_fails(line: Column) -> Column:
     """Whether a line with words is navigation, boilerplate, mostly marks, or unended and short."""
-    letters = F.length(F.regexp_replace(line, r"[^\p{L}\p{N}]+", ""))
     marks = F.length(F.regexp_replace(line, r"[^!#$%&*]+", ""))
     return (line.rlike(NAVIGATION) | (marks * 8 > F.length(line)) | (line.rlike(BOILERPLATE) & (F.length(line) < 300))
-            | (letters * 2 < F.length(F.regexp_replace(line, BLANK, "")))
             | (~line.rlike(ENDED) & (F.length(line) < 40)))
 
 
 def clean_lines(docs: DataFrame, text: str = "text", most_lost: float = 0.5) -> DataFrame:
     """``docs`` with ``clean_text``, the base measures, ``share_lost``, ``base_failed`` and ``kept``.
 
-    ``share_lost`` is the part of all characters in words that the failing lines hold; above
+    ``share_lost`` is the part of the text, without blank lines, that the failing lines hold; above
     ``most_lost`` a document is rejected. Null and empty texts have no words and are rejected. A
     column of ``docs`` that has the name of an added one is replaced.
     """
@@ -56,22 +54,21 @@ def clean_lines(docs: DataFrame, text: str = "text", most_lost: float = 0.5) ->
         w["words"] == F.get("_exact", j - 1)["words"])), lambda w: w["at"]))
     covered = F.aggregate("_twice", F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")), lambda s, at: F.struct(
         (s["n"] + at + 3 - F.greatest(at, s["end"])).alias("n"), (at + 3).alias("end")))["n"]
-    characters = lambda x: F.length(F.regexp_replace(x, BLANK, ""))
     kept_lines = F.filter("_lines", lambda x: ~line_fails(x))
     out = docs.withColumn("_words", words).withColumn("_lines", lines)
     out = out.withColumn("_keys", F.sort_array(F.coalesce(keys, F.array().cast("array<bigint>"))))
     out = out.withColumn("_near", near).withColumn("_exact", exact).withColumn("_twice", twice)
     out = out.withColumns({
-        "clean_text": F.array_join(kept_lines, "\n"), "n_words": F.size("_words").cast("long"),
-        "word_chars": characters(body).cast("long"),
+        "clean_text": F.array_join(kept_lines, "\n"), "_length": F.length(F.array_join("_lines", "\n")), "n_words": F.size("_words").cast("long"),
+        "word_chars": F.length(F.array_join("_words", "")).cast("long"),
         "n_symbols": F.length(F.regexp_replace(body, f"[^{SYMBOLS}]+", "")).cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         "n_repeat_words": F.coalesce(covered, F.lit(0)).cast("long")})
-    out = out.withColumn("share_lost", F.when(F.col("word_chars") > 0,
-                                              1 - characters(F.col("clean_text")) / F.col("word_chars")).otherwise(1.0))
+    out = out.withColumn("share_lost", F.when(F.col("_length") > 0,
+                                              1 - F.length("clean_text") / F.col("_length")).otherwise(1.0))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return out.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("share_lost") <= most_lost)) \
-        .drop("_words", "_lines", "_keys", "_near", "_exact", "_twice")
+        .drop("_words", "_lines", "_keys", "_near", "_exact", "_twice", "_length")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

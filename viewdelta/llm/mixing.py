@@ -26,19 +26,20 @@ def domain_members(docs: DataFrame, labelled: DataFrame, domain: str, text: str
     is known.
     """
     words = F.filter(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    labelled = labelled.where(F.col(domain).isNotNull() & F.col(text).isNotNull())
-    rows = labelled.count()
-    names = [r[0] for r in labelled.select(domain).distinct().orderBy(domain).collect()]
+    labelled = labelled.where(F.col(domain).isNotNull())
+    sizes = labelled.groupBy(domain).count().orderBy(domain).collect()
+    names, rows = [r[0] for r in sizes], sum(r["count"] for r in sizes)
     if len(names) < 2:  # nothing to tell apart
         return docs.withColumn("_tokens", F.size(words)).withColumn("_p0", F.lit(1.0)), names or [""]
-    sample = labelled.where(share(F.col(text), max_labelled / rows)).select(words.alias("_w"), F.col(domain).alias("_d"))
+    sample = written(labelled.where(F.col(text).isNotNull() & share(F.col(text), max_labelled / rows))
+                     .select(words.alias("_w"), F.col(domain).alias("_d")), "labelled-sample")
+    if sample.select("_d").distinct().count() < 2:
+        return docs.withColumn("_tokens", F.size(words)).withColumn("_p0", F.lit(1.0)), names[:1]
     model = Pipeline(stages=[
         HashingTF(inputCol="_w", outputCol="_f", numFeatures=1 << 12), Normalizer(inputCol="_f", outputCol="_x"),
         StringIndexer(inputCol="_d", outputCol="_y", stringOrderType="alphabetAsc"),
         LogisticRegression(featuresCol="_x", labelCol="_y", probabilityCol="_p", maxIter=20, regParam=1e-3)]).fit(sample)
     names = model.stages[2].labels
-    if len(names) < 2:
-        return docs.withColumn("_tokens", F.size(words)).withColumn("_p0", F.lit(1.0)), names or [""]
     out = docs.withColumn("_w", words)
     for stage in (model.stages[0], model.stages[1], model.stages[3]):
         out = stage.transform(out)
