@@ -78,7 +78,7 @@ def _pruned(df: DataFrame, col: str, touched, buckets: int) -> DataFrame:
     return df
 
 
-def expand(seeds: DataFrame, incidence: DataFrame, max_rounds: int = 100,
+def expand(seeds: DataFrame, incidence: DataFrame, max_rounds: int | None = None,
            state_dir: str | None = None, buckets: int | None = None, colocate: bool | None = None) -> DataFrame:
     """Nodes reachable from ``seeds`` with their distance: ``scope, table_name, key, hops``.
 
@@ -159,7 +159,7 @@ def expand(seeds: DataFrame, incidence: DataFrame, max_rounds: int = 100,
                 return spark.createDataFrame([], "scope string, table_name string, key string, hops int")
             found, touched, hop = int(seen.get["rows"] or 0), None, 1
         while found:
-            if hop >= max_rounds:
+            if max_rounds is not None and hop >= max_rounds:
                 raise ClosureTooDeep(f"closure not reached after {max_rounds} rounds")
             frontier = spark.read.parquet(f"{levels}/hop={hop}")
             # Adjacency is symmetric, so every neighbour of a node at distance k lies at distance
@@ -206,7 +206,7 @@ def closure_incidence(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequen
 
 def propagate(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]],
               links: Sequence[Link], seeds: DataFrame, stored: DataFrame | None = None,
-              stored_keys: Mapping[str, str] | None = None, max_rounds: int = 100,
+              stored_keys: Mapping[str, str] | None = None, max_rounds: int | None = None,
               with_hops: bool = False) -> DataFrame:
     """Closure of ``seeds`` under ``links`` as ``(table_name, key)`` (plus ``hops`` on request).
 

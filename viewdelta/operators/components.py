@@ -11,6 +11,8 @@ so the plan does not grow and a lost executor costs one round at most.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +39,7 @@ def hub_edges(incidence: DataFrame) -> DataFrame:
         .where(F.col("u") != F.col("v"))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100, state_dir: str | None = None) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int | None = None, state_dir: str | None = None) -> DataFrame:
     """``(node, component)`` for every node on an edge; ``component`` is the smallest node."""
     spark = edges.sparkSession
     state_dir = state_dir or new_run_dir(spark, "components")
@@ -46,7 +48,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100, state_dir: str
     path = f"{state_dir}/round=0"
     e.write.parquet(path)
     e = spark.read.parquet(path)
-    for r in range(1, max_rounds + 1):
+    for r in count(1) if max_rounds is None else range(1, max_rounds + 1):
         # Large star: every neighbour larger than n is attached to the minimum of n's neighbourhood.
         sym = e.select(F.col("big").alias("n"), F.col("small").alias("nb")).unionByName(
             e.select(F.col("small").alias("n"), F.col("big").alias("nb")))
@@ -70,7 +72,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100, state_dir: str
     raise RuntimeError(f"components not converged after {max_rounds} rounds")
 
 
-def label_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def label_components(nodes: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """``table_name, key, component`` for every node; a node without edges is its own component."""
     cc = connected_components(edges, max_rounds)
     labelled = nodes.select("table_name", "key", node_label().alias("node")).distinct()
