@@ -17,7 +17,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="viewdelta-tests-")
     session = build_session("local[4]", app_name="viewdelta-tests", shuffle_partitions=4, extra={
         "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
-        "viewdelta.output.dir": os.path.join(scratch, "outputs"),
+        "spark.viewdelta.output.dir": os.path.join(scratch, "outputs"),
     })
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from datetime import timedelta
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -9,12 +10,14 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from oracle_compare import bag
+from viewdelta.operators.changes import stacked
 from viewdelta.operators.closure import propagate
 from viewdelta.operators.graph import Link
 from viewdelta.operators.refresh import apply_refresh, impacted_rows
 from viewdelta.operators.workflow import WorkflowStep, evaluate_steps
 from viewdelta.plans import refresh
-from viewdelta.plans.procurement import MODULES, STORED_VIEW, VIEW_COLUMNS, Procurement
+from viewdelta.plans.procurement import MODULE_KEYS, MODULES, STORED_VIEW, VIEW_COLUMNS, Procurement
+from viewdelta.sources.changes import change_log_schema
 from viewdelta.streaming.jobs import StreamingRefresh, change_streams
 
 KEYS = {"project": ["p_id"], "supplier": ["s_id"], "contract": ["c_id"]}
@@ -111,20 +114,52 @@ def test_streaming_refresh_matches_batch_refresh_across_restart(spark):
     root = tempfile.mkdtemp(prefix="viewdelta-stream-")
     # Landing folders built by the test: each log split into two files by landing time.
     folders = split_logs(spark, src, os.path.join(root, "logs"))
-    landing = {t: (os.path.join(root, "landing", t), None) for t in MODULES}
+    landing = {t: os.path.join(root, "landing", t) for t in MODULES}
     for t, folder in folders.items():
-        os.makedirs(landing[t][0])
+        os.makedirs(landing[t])
         for part in sorted(os.listdir(os.path.join(folder, "a"))):
             if part.endswith(".parquet"):
-                os.link(os.path.join(folder, "a", part), os.path.join(landing[t][0], "a-" + part))
+                os.link(os.path.join(folder, "a", part), os.path.join(landing[t], "a-" + part))
     state, ckpt = os.path.join(root, "state"), os.path.join(root, "checkpoint")
     job = StreamingRefresh(spark, src, src.path(STORED_VIEW), state, src.cutoff)
     job.run(change_streams(spark, landing, files_per_trigger=1), ckpt)
     for t, folder in folders.items():
         for part in sorted(os.listdir(os.path.join(folder, "b"))):
             if part.endswith(".parquet"):
-                os.link(os.path.join(folder, "b", part), os.path.join(landing[t][0], "b-" + part))
+                os.link(os.path.join(folder, "b", part), os.path.join(landing[t], "b-" + part))
     restarted = StreamingRefresh(spark, src, src.path(STORED_VIEW), state, src.cutoff)
     out = restarted.run(change_streams(spark, landing, files_per_trigger=1), ckpt)
     batch = refresh.refreshed_view(src, src.table(STORED_VIEW), None, "2030-01-01 00:00:00")
-    assert bag(out.select(*VIEW_COLUMNS).collect()) == bag(batch.select(*VIEW_COLUMNS).collect())
+    expected = bag(batch.select(*VIEW_COLUMNS).collect())
+    assert bag(out.select(*VIEW_COLUMNS).collect()) == expected
+    # A stop between the commit and the stream's own record makes Spark hand over the batch again.
+    last_id, last_path = restarted.last_commit()
+    restarted.apply(all_changes(src), last_id)
+    assert restarted.last_commit() == (last_id, last_path)
+    assert bag(spark.read.parquet(last_path).select(*VIEW_COLUMNS).collect()) == expected
+
+
+def all_changes(src):
+    return stacked(src.logs(), lambda log, k: log.select(F.col(k).alias("key"), "UpdateTimestamp", "load_ts"))
+
+
+def test_refresh_applies_changes_that_land_after_the_run(spark):
+    d = data_dir("sf0.001")
+    src = Procurement(spark, d)
+    root = tempfile.mkdtemp(prefix="viewdelta-late-")
+    tables = ["contract_view", "refresh_runs", *MODULES, "supplier_changes", "contract_changes"]
+    for name in tables:
+        os.symlink(src.path(name), os.path.join(root, f"{name}.parquet"))
+    log = os.path.join(root, "project_changes.parquet")
+    src.log("project_documents").write.parquet(log)
+    state = os.path.join(root, "state")
+    first = refresh.ViewRefresh(spark, root, state).run()
+    until = spark.read.parquet(os.path.join(state, "runs")).where("status = 'succeeded'").first()["until_ts"]
+    # Made up: a project outside the first refresh changed before the end of its window and landed later.
+    key = MODULE_KEYS["project_documents"]
+    kept = first.where(F.col(key).isNotNull()).where("refreshed_at < '2026-01-01'").select(key).orderBy(key).first()[0]
+    row = [(kept, until - timedelta(days=3), until + timedelta(days=2))]
+    spark.createDataFrame(row, change_log_schema(key)).write.mode("append").parquet(log)
+    second = refresh.ViewRefresh(spark, root, state).run()
+    assert first.where(F.col(key) == kept).agg(F.max("refreshed_at")).first()[0] \
+        < second.where(F.col(key) == kept).agg(F.min("refreshed_at")).first()[0]

@@ -85,3 +85,30 @@ def test_read_workflow_files(spark, tmp_path):
     rows = {r["doc_id"].rsplit("/", 1)[-1]: r for r in read_workflow(spark, str(tmp_path)).collect()}
     assert rows["a.json"]["parse_ok"] and len(rows["a.json"]["attributes"]) == 3
     assert rows["b.json"]["parse_ok"] is False and rows["b.json"]["attributes"] is None
+
+
+def test_only_valid_json_is_parsed(spark):
+    # Bodies made up for the test.
+    bodies = {"valid": '{"AdditionalAttributes": []}', "spaced": ' {"AdditionalAttributes": []}\n', "number": "1",
+              "mistyped": '{"AdditionalAttributes": "none"}', "single quotes": "{'AdditionalAttributes': []}",
+              "trailing": '{"AdditionalAttributes": []} x', "two": '{"a": 1}, {"b": 2}', "field": '1, "b": 2',
+              "closing": '1}', "bracket": "1], [2", "empty": "", "null": None}
+    docs = spark.createDataFrame(list(bodies.items()), "doc_id string, body string")
+    found = {r["doc_id"]: r for r in parse_workflows(docs).collect()}
+    assert {k for k, r in found.items() if r["parse_ok"]} == {"valid", "spaced", "number", "mistyped"}
+    assert found["valid"]["attributes"] == [] and found["mistyped"]["attributes"] is None
+
+
+def test_step_without_table_is_unknown(spark):
+    body = json.dumps({"AdditionalAttributes": [{"Action": "Join", "TargetName": "t", "Steps": [
+        step(None, ["a"], "orders", ["b"])]}]})
+    docs = spark.createDataFrame([("d", "w", 1, body)], "doc_id string, workflow_name string, version int, body string")
+    assert validate_documents(parse_workflows(docs), docs, ["orders"]).first()["reason"] == "unknown_table"
+
+
+def test_steps_that_share_a_target_add_up():
+    columns = {"a": ["a1"], "b": ["b1"], "c": ["c1"], "d": ["d1"]}
+    links = resolve_links([WorkflowStep("t", "a", ("a1",), "b", ("b1",), "left"),
+                           WorkflowStep("t", "b", ("b1",), "c", ("c1",), "left"),
+                           WorkflowStep("u", "t", ("a1",), "d", ("d1",), "left")], columns)
+    assert [(link.left, link.right) for link in links] == [("a", "b"), ("b", "c"), ("a", "d")]

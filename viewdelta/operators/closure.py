@@ -39,8 +39,8 @@ class ClosureTooDeep(RuntimeError):
     """Raised when propagation needs more rounds than allowed; no partial result is returned."""
 
 
-BUCKETS_CONF = "viewdelta.closure.buckets"
-COLOCATE_CONF = "viewdelta.closure.colocate"
+BUCKETS_CONF = "spark.viewdelta.closure.buckets"
+COLOCATE_CONF = "spark.viewdelta.closure.colocate"
 
 
 def node_bucket(buckets: int):
@@ -90,14 +90,14 @@ def expand(seeds: DataFrame, incidence: DataFrame, max_rounds: int | None = None
     Each round is one Spark job writing level ``hop=<n>``; the number of new nodes comes from
     an observed metric of that write, so no separate job tests for emptiness.
 
-    With ``buckets`` (default: the ``viewdelta.closure.buckets`` setting), the incidence is
+    With ``buckets`` (default: the ``spark.viewdelta.closure.buckets`` setting), the incidence is
     written twice, partitioned by node bucket and by value bucket. Each write of a frontier or
     of crossed values also observes the set of buckets it touches (at most ``buckets`` numbers),
     and the next lookup reads only those partitions while they are at most half of all. A round
     then takes two jobs, but a small frontier no longer scans the whole incidence: the choice
     for large tables with small change sets.
 
-    With ``colocate`` (default: the ``viewdelta.closure.colocate`` setting) and no buckets, the
+    With ``colocate`` (default: the ``spark.viewdelta.closure.colocate`` setting) and no buckets, the
     two copies are instead Spark-bucketed tables on the walk's join keys: the choice when
     frontiers are too large to broadcast, since only the frontier side is shuffled.
     """

@@ -75,7 +75,7 @@ def validate_documents(parsed: DataFrame, docs: DataFrame, known_tables: Sequenc
     known = F.array(*[F.lit(t) for t in known_tables])
 
     def unknown(c):
-        return ~F.array_contains(known, F.col(c)) & ~F.coalesce(
+        return F.col(c).isNull() | ~F.array_contains(known, F.col(c)) & ~F.coalesce(
             F.array_contains(F.col("made_before"), F.col(c)), F.lit(False))
 
     flagged = steps.withColumn("made_before", F.collect_set("target_name").over(order)).select(
@@ -123,7 +123,7 @@ def resolve_links(steps: Sequence[WorkflowStep], table_columns: Mapping[str, Seq
     """Rewrite steps as links between base tables.
 
     A column of a derived target belongs to the one base table it was made from that has that
-    column. Unequal or empty column lists, unknown tables, ambiguous columns and composite keys
+    column; steps that share a target add to it. Unequal or empty column lists, unknown tables, ambiguous columns and composite keys
     spread over two base tables are rejected with an error.
     """
     made_from: dict[str, list[str]] = {}
@@ -154,7 +154,7 @@ def resolve_links(steps: Sequence[WorkflowStep], table_columns: Mapping[str, Seq
             raise ValueError(f"step {st.target!r}: empty column lists")
         links.append(Link(owner(st.left_table, st.left_cols), st.left_cols,
                           owner(st.right_table, st.right_cols), st.right_cols, st.how, st.target))
-        made = []
+        made = list(made_from.get(st.target, []))
         for b in bases(st.left_table) + bases(st.right_table):
             if b not in made:
                 made.append(b)

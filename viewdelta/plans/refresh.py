@@ -8,13 +8,14 @@ set of keys whose result rows may have changed.
 
 from __future__ import annotations
 
-import hashlib
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from viewdelta import session
 from viewdelta.functions.keys import ts_literal
+from viewdelta.operators.changes import accumulate_keys, late_keys, stacked
 from viewdelta.operators.closure import closure_incidence, expand, propagate as _propagate
 from viewdelta.operators.graph import link_incidence, prepare_incidence
 from viewdelta.operators.refresh import apply_refresh as _apply, bag_difference, impacted_rows as _impacted
@@ -23,7 +24,8 @@ from viewdelta.plans.procurement import (BASE_KEYS, C, CONTRACTS, MODULE_KEYS, M
                                          STORED_VIEW, SUPPLIERS, VIEW_COLUMNS, VIEW_LINKS, VIEW_STEPS,
                                          VIEW_WORKFLOW, Procurement)
 from viewdelta.plans.workflows import document_status, parsed_documents, table_columns, workflow_links, workflow_steps
-from viewdelta.session import new_output_dir, output_root, path_exists
+from viewdelta.session import checkpoint_root, new_output_dir, output_root, path_exists
+from viewdelta.sources.changes import LOAD_TS, UPDATE_TS
 from viewdelta.sources.sinks import publish as _publish, write_new
 
 KEYS = {t: [c] for t, c in MODULE_KEYS.items()}
@@ -217,8 +219,7 @@ class ViewRefresh:
         self.spark = spark
         self.src = Procurement(spark, data_dir)
         if state_dir is None:
-            tag = hashlib.sha1(self.src.data_dir.encode()).hexdigest()[:16]
-            state_dir = f"{output_root(spark)}/contract_view_refresh/{tag}"
+            state_dir = session.state_dir(spark, "contract_view_refresh", self.src.data_dir)
         self.state_dir = state_dir
         self.runs_dir = f"{state_dir}/runs"
 
@@ -240,6 +241,16 @@ class ViewRefresh:
                          "output_path")
         row.coalesce(1).write.mode("append").parquet(self.runs_dir)
 
+    def newest_change(self, cutoff: str, started: str) -> str:
+        """End of the window: the newest change that has landed, not before ``cutoff``.
+
+        The clock would be too late, since changes take days to land. A change dated after
+        its landing or after the start of the run doesn't move the end beyond those.
+        """
+        times = stacked(self.src.logs(), lambda log, _: log.select(UPDATE_TS, LOAD_TS))
+        newest = F.least(F.max(UPDATE_TS), F.max(LOAD_TS), ts_literal(started))
+        return times.agg(F.greatest(newest, ts_literal(cutoff)).cast("string").alias("t")).first()["t"]
+
     def run(self) -> DataFrame:
         # The run history is metadata, one row per run: the newest successful run, its output
         # and the next run id come back in one small query.
@@ -257,14 +268,18 @@ class ViewRefresh:
         run_id = (summary["max_run_id"] or 0) + 1
         started = _now()
         out_path = f"{self.state_dir}/views/run-{run_id}"
-        self._record(run_id, "running", cutoff, started, started, None, None)
+        seeds = self.src.seeds(since=cutoff)
+        if last:  # also what happened before the last run's newest change but landed after it
+            seeds = accumulate_keys(seeds, late_keys(self.src.logs(), cutoff))
+        until = self.newest_change(cutoff, started)
+        self._record(run_id, "running", cutoff, until, started, None, None)
         try:
-            out = refreshed_view(self.src, stored, self.src.seeds(since=cutoff), started)
+            out = refreshed_view(self.src, stored, seeds, started)
             out.write.mode("errorifexists").parquet(out_path)
         except Exception:
-            self._record(run_id, "failed", cutoff, started, started, None, None)
+            self._record(run_id, "failed", cutoff, until, started, None, None)
             raise
-        self._record(run_id, "succeeded", cutoff, started, started, _now(), out_path)
+        self._record(run_id, "succeeded", cutoff, until, started, _now(), out_path)
         return self.spark.read.parquet(out_path)
 
 
@@ -317,10 +332,10 @@ def multi_workflow_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     to a report folder with the reason.
     """
     src = Procurement(spark, data_dir)
+    checkpoint_root(spark)
     status = document_status(src).checkpoint()
     skipped = status.where((F.col("status") != "valid") | ~F.col("latest")).withColumn(
         "skip_reason", F.when(F.col("status") != "valid", F.col("reason")).otherwise("superseded"))
-    skipped.write.parquet(new_output_dir(spark, "skipped_workflows"))
     current = status.where((F.col("status") == "valid") & F.col("latest")) \
         .select("doc_id", "workflow_name").orderBy("workflow_name").collect()
     # The join steps of the current documents: a few rows of configuration, fetched in one job.
@@ -332,13 +347,20 @@ def multi_workflow_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = table_columns(src)
     keys = {t: [c] for t, c in BASE_KEYS.items()}
     tables = {t: src.table(t) for t in BASE_KEYS}
-    inc, named, first_id = None, [], 0
+    inc, named, first_id, rejected = None, [], 0, []
     for row in current:
-        links = resolve_links(steps[row["doc_id"]], cols)
+        try:
+            links = resolve_links(steps[row["doc_id"]], cols)
+        except ValueError as reason:  # this document's joins can't be followed; the others' can
+            rejected.append((row["doc_id"], str(reason)))
+            continue
         part = link_incidence(tables, keys, links, scope=row["workflow_name"], first_id=first_id)
         first_id += len(links)
         inc = part if inc is None else inc.unionByName(part)
         named += [(row["workflow_name"], t) for t in sorted({n for l in links for n in (l.left, l.right)})]
+    unresolved = status.drop("reason").join(spark.createDataFrame(rejected, "doc_id string, reason string"), "doc_id") \
+        .withColumn("skip_reason", F.col("reason"))
+    skipped.unionByName(unresolved).write.parquet(new_output_dir(spark, "skipped_workflows"))
     if inc is None:
         return spark.createDataFrame([], "workflow_name string, table_name string, key string")
     scopes = spark.createDataFrame(named, "scope string, table_name string")

@@ -2,19 +2,20 @@
 
 Jobs never invent machine-local scratch space on a cluster. Durable intermediate state
 (closure frontiers, refreshed tables, run records) goes below the checkpoint folder the
-cluster names in ``spark.checkpoint.dir``; an explicit ``viewdelta.output.dir`` setting
+cluster names in ``spark.checkpoint.dir``; an explicit ``spark.viewdelta.output.dir`` setting
 overrides where finished outputs land.
 """
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
-OUTPUT_DIR_CONF = "viewdelta.output.dir"
+OUTPUT_DIR_CONF = "spark.viewdelta.output.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "viewdelta",
@@ -78,11 +79,21 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Where finished tables are written: ``viewdelta.output.dir`` or below the checkpoint root."""
+    """Where finished tables and run records go: ``spark.viewdelta.output.dir``, else below the folder
+    that ``spark.checkpoint.dir`` names. Later sessions find them there, so a refresh carries on from
+    the last successful run. Only a session without either setting keeps them to itself.
+    """
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
-    return f"{checkpoint_root(spark)}/viewdelta-output"
+    shared = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return f"{shared.rstrip('/')}/viewdelta-output"
+
+
+def state_dir(spark: SparkSession, name: str, *inputs: str) -> str:
+    """The folder in which a job keeps its progress on these inputs from one call to the next."""
+    tag = hashlib.sha1("\n".join(inputs).encode()).hexdigest()[:16]
+    return f"{output_root(spark)}/{name}/{tag}"
 
 
 def new_output_dir(spark: SparkSession, name: str) -> str:

@@ -3,13 +3,14 @@
 Each log is a file stream (one Parquet file or a landing folder of files, processed in arrival
 order) read with its declared schema. Results go to exactly-once file sinks or to
 ``foreachBatch`` writers that are idempotent per batch id, so a restart from the same
-checkpoint neither repeats nor loses a micro-batch. ``Trigger.AvailableNow`` drains what has
-landed and stops, which suits scheduled refreshes; the same queries run continuously with a
-processing-time trigger.
+checkpoint neither repeats nor loses a micro-batch. Every job keeps its checkpoint and results in
+one folder per data set and cutoff: a later call reads only what has landed since.
+``Trigger.AvailableNow`` drains what has landed and stops, which suits scheduled refreshes.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,37 +22,37 @@ from viewdelta.operators.graph import link_incidence, prepare_incidence, stored_
 from viewdelta.operators.refresh import apply_refresh, impacted_rows
 from viewdelta.plans.procurement import (LOG_OF, MODULE_KEYS, MODULES, REFRESHED_AT, STORED_VIEW, VIEW_COLUMNS,
                                          VIEW_LINKS, VIEW_STEPS, Procurement)
-from viewdelta.session import new_run_dir, path_exists
+from viewdelta.session import path_exists, state_dir
 from viewdelta.sources.changes import LOAD_TS, UPDATE_TS, change_log_schema
 
 STREAM_COLUMNS = ["table_name", "key", UPDATE_TS, LOAD_TS]
 
 
 def change_stream(spark: SparkSession, path: str, key_col: str, table_name: str,
-                  file_glob: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
+                  files_per_trigger: int | None = None) -> DataFrame:
     """One change log as a stream of ``table_name, key, UpdateTimestamp, load_ts``."""
     reader = spark.readStream.schema(change_log_schema(key_col))
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(path).select(F.lit(table_name).alias("table_name"), F.col(key_col).alias("key"),
                                        UPDATE_TS, LOAD_TS)
 
 
-def change_streams(spark: SparkSession, sources: Mapping[str, tuple[str, str | None]],
-                   files_per_trigger: int | None = None) -> DataFrame:
-    """All logs as one stream; ``sources`` maps table name to ``(path, file glob or None)``."""
+def change_streams(spark: SparkSession, sources: Mapping[str, str], files_per_trigger: int | None = None) -> DataFrame:
+    """All logs as one stream; ``sources`` maps table name to path."""
     out = None
-    for table, (path, glob) in sources.items():
-        s = change_stream(spark, path, MODULE_KEYS[table], table, glob, files_per_trigger)
+    for table, path in sources.items():
+        s = change_stream(spark, path, MODULE_KEYS[table], table, files_per_trigger)
         out = s if out is None else out.unionByName(s)
     return out
 
 
-def log_sources(data_dir: str) -> dict[str, tuple[str, str]]:
-    """Stream sources for the three logs stored as ``<data_dir>/<log>.parquet``."""
-    return {t: (data_dir, f"{LOG_OF[t]}.parquet") for t in MODULES}
+def log_sources(data_dir: str) -> dict[str, str]:
+    """Stream sources for the three logs stored as ``<data_dir>/<log>.parquet``, a file or a folder.
+
+    A file stream takes a plain path for a folder; as a pattern it may name a single file too.
+    """
+    return {t: f"{data_dir.rstrip('/')}/{LOG_OF[t]}.parque[t]" for t in MODULES}
 
 
 def run_to_sink(df: DataFrame, sink: str, checkpoint: str, output_mode: str = "append") -> None:
@@ -72,48 +73,44 @@ def seed_keys_stream(changes: DataFrame, cutoff: str) -> DataFrame:
         .select("table_name", "key").dropDuplicates(["table_name", "key"])
 
 
-def late_alerts_stream(changes: DataFrame, max_lag_hours: float = 24.0, dedup_horizon: str = "7 days") -> DataFrame:
+def late_alerts_stream(changes: DataFrame, max_lag_hours: float = 24.0) -> DataFrame:
     """Rows landing more than ``max_lag_hours`` after they happened, each distinct row once.
 
-    Deduplication state is kept per landing time and evicted ``dedup_horizon`` behind the
-    newest landing time seen, since the logs arrive in landing order.
+    Every late row seen stays in the state: one log may lag behind another by weeks, so a
+    watermark over all of them would drop rows. Only late rows get that far.
     """
     lag_hours = seconds_between(UPDATE_TS, LOAD_TS) / F.lit(3600.0)
     late = changes.where(F.col("key").isNotNull() & F.col(UPDATE_TS).isNotNull() & (lag_hours > max_lag_hours))
-    # Watermarks need a zone-aware timestamp; the copy only orders landing times, so the zone
-    # it is read in does not matter. Keeping it in the key lets old state be evicted.
-    return (late.withColumn("_landed", F.col(LOAD_TS).cast("timestamp"))
-            .withWatermark("_landed", dedup_horizon)
-            .dropDuplicates(["table_name", "key", UPDATE_TS, LOAD_TS, "_landed"])
-            .withColumn("lag_hours", lag_hours).drop("_landed"))
+    return late.dropDuplicates(STREAM_COLUMNS).withColumn("lag_hours", lag_hours)
 
 
-def _fresh_dir(spark: SparkSession, purpose: str) -> tuple[str, str]:
-    run = new_run_dir(spark, purpose)
-    return f"{run}/out", f"{run}/checkpoint"
+def drained(df: DataFrame, state: str) -> DataFrame:
+    """All rows that the stream has given so far, after it has read what is new since the last call."""
+    run_to_sink(df, f"{state}/out", f"{state}/checkpoint")
+    spark = df.sparkSession
+    if not path_exists(spark, f"{state}/out"):  # no file has landed yet
+        return spark.createDataFrame([], df.schema)
+    return spark.read.schema(df.schema).parquet(f"{state}/out")
 
 
 def stream_changes_since(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes at or after the cutoff from the log streams, as ``(table_name, key)`` rows."""
     src = Procurement(spark, data_dir)
-    sink, ckpt = _fresh_dir(spark, "stream_changes_since")
-    run_to_sink(changes_since_stream(change_streams(spark, log_sources(data_dir)), src.cutoff), sink, ckpt)
-    return spark.read.parquet(sink)
+    return drained(changes_since_stream(change_streams(spark, log_sources(data_dir)), src.cutoff),
+                   state_dir(spark, "stream_changes_since", src.data_dir, src.cutoff))
 
 
 def stream_seed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct changed keys from the log streams, each emitted once."""
     src = Procurement(spark, data_dir)
-    sink, ckpt = _fresh_dir(spark, "stream_seed_keys")
-    run_to_sink(seed_keys_stream(change_streams(spark, log_sources(data_dir)), src.cutoff), sink, ckpt)
-    return spark.read.parquet(sink)
+    return drained(seed_keys_stream(change_streams(spark, log_sources(data_dir)), src.cutoff),
+                   state_dir(spark, "stream_seed_keys", src.data_dir, src.cutoff))
 
 
 def stream_late_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change rows that landed more than a day after they happened."""
-    sink, ckpt = _fresh_dir(spark, "stream_late_alerts")
-    run_to_sink(late_alerts_stream(change_streams(spark, log_sources(data_dir))), sink, ckpt)
-    return spark.read.parquet(sink).select("table_name", "key", UPDATE_TS, LOAD_TS, "lag_hours")
+    return drained(late_alerts_stream(change_streams(spark, log_sources(data_dir))),
+                   state_dir(spark, "stream_late_alerts", data_dir.rstrip("/")))
 
 
 def hourly_volume_stream(changes: DataFrame) -> DataFrame:
@@ -146,7 +143,7 @@ def current_volume(spark: SparkSession, updates_dir: str) -> DataFrame:
 
 def stream_change_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly change volume per log, late rows counted in the hour they happened."""
-    run = new_run_dir(spark, "stream_change_volume")
+    run = state_dir(spark, "stream_change_volume", data_dir.rstrip("/"))
     run_volume(change_streams(spark, log_sources(data_dir)), f"{run}/updates", f"{run}/checkpoint")
     return current_volume(spark, f"{run}/updates")
 
@@ -158,40 +155,43 @@ STORED_KEYS = {t: MODULE_KEYS[t] for t in MODULES}
 class StreamingRefresh:
     """Apply each micro-batch of changes to the stored contract_view.
 
-    Versions are written to ``<state_dir>/views/batch-<id>`` and committed by a marker in
-    ``<state_dir>/commits``; a batch reads the newest committed version (the original stored
-    result before the first). The incidence of the current tables is built once per run; only
-    the stored part is rebuilt per batch. Applying the batches one after another gives the same
-    rows as one refresh over all their changes.
+    Each attempt at a batch writes to a new folder below ``<state_dir>/views`` and is committed by
+    a marker in ``<state_dir>/commits``. A batch reads the newest committed version (the original
+    stored result before the first) and the tables as they are then; one that is committed already
+    is not applied again. Applying the batches one after another gives the same rows as one refresh
+    over all their changes.
     """
 
     def __init__(self, spark: SparkSession, src: Procurement, stored_path: str, state_dir: str, cutoff: str):
         self.spark, self.src, self.stored_path = spark, src, stored_path
         self.state_dir, self.cutoff = state_dir, cutoff
-        self.tables = src.modules()
-        self.static_inc = prepare_incidence(link_incidence(self.tables, KEYS, VIEW_LINKS))
 
-    def current_path(self) -> str:
-        if not path_exists(self.spark, f"{self.state_dir}/commits"):
-            return self.stored_path
-        commits = self.spark.read.parquet(f"{self.state_dir}/commits")
-        row = commits.orderBy(F.col("batch_id").desc()).select("path").first()
-        return row["path"] if row else self.stored_path
+    def last_commit(self) -> tuple[int, str]:
+        """Number and path of the newest committed version; -1 and the stored result if there is none."""
+        row = None
+        if path_exists(self.spark, f"{self.state_dir}/commits"):
+            commits = self.spark.read.schema("batch_id bigint, path string").parquet(f"{self.state_dir}/commits")
+            row = commits.orderBy(F.col("batch_id").desc()).first()
+        return (row["batch_id"], row["path"]) if row else (-1, self.stored_path)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        last_id, last_path = self.last_commit()
+        if batch_id <= last_id:
+            return
         seeds = batch.where((F.col(UPDATE_TS) >= ts_literal(self.cutoff)) & F.col("key").isNotNull()) \
             .select("table_name", "key").distinct()
         if seeds.isEmpty():
             return
         from viewdelta.plans.refresh import _now
-        stored = self.spark.read.parquet(self.current_path())
-        inc = self.static_inc.unionByName(
-            prepare_incidence(stored_incidence(stored, STORED_KEYS, link_id=len(VIEW_LINKS))))
+        stored = self.spark.read.parquet(last_path)
+        tables = self.src.modules()
+        inc = prepare_incidence(link_incidence(tables, KEYS, VIEW_LINKS).unionByName(
+            stored_incidence(stored, STORED_KEYS, link_id=len(VIEW_LINKS))))
         closure = expand(seeds, inc).select("table_name", "key")
-        fresh = impacted_rows(self.tables, KEYS, VIEW_STEPS, closure, VIEW_COLUMNS)
+        fresh = impacted_rows(tables, KEYS, VIEW_STEPS, closure, VIEW_COLUMNS)
         out = apply_refresh(stored.select(*VIEW_COLUMNS, REFRESHED_AT), fresh, closure, STORED_KEYS, _now())
-        path = f"{self.state_dir}/views/batch-{batch_id}"
-        out.write.mode("overwrite").parquet(path)
+        path = f"{self.state_dir}/views/batch-{batch_id}-{uuid.uuid4().hex[:12]}"
+        out.write.parquet(path)
         marker = self.spark.createDataFrame([(batch_id, path)], "batch_id bigint, path string")
         marker.coalesce(1).write.mode("overwrite").parquet(f"{self.state_dir}/commits/batch={batch_id}")
 
@@ -199,12 +199,12 @@ class StreamingRefresh:
         q = (changes.writeStream.foreachBatch(self.apply).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
         q.awaitTermination()
-        return self.spark.read.parquet(self.current_path())
+        return self.spark.read.parquet(self.last_commit()[1])
 
 
 def streaming_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep contract_view fresh from the log streams, one refreshed version per micro-batch."""
     src = Procurement(spark, data_dir)
-    run = new_run_dir(spark, "streaming_refresh")
+    run = state_dir(spark, "streaming_refresh", src.data_dir, src.cutoff)
     job = StreamingRefresh(spark, src, src.path(STORED_VIEW), run, src.cutoff)
     return job.run(change_streams(spark, log_sources(data_dir)), f"{run}/checkpoint")
