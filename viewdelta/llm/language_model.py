@@ -20,8 +20,8 @@ from viewdelta.llm.common import WordPrints, fold, mix, read_table, texts_of, wr
 DEPTH = 5
 #: Fingerprint of the end of a text, which counts as a token.
 END = 0x0A0A0A0A
-#: Positions handled at once, whatever the length of a text.
-CHUNK = 4_000_000
+#: Positions handled at once, whatever the length of a text, and texts split into words at once.
+CHUNK, TEXTS = 1_000_000, 1_000
 
 
 def tokens_of(text: bytes) -> list[bytes]:
@@ -29,6 +29,10 @@ def tokens_of(text: bytes) -> list[bytes]:
     return text.lower().split()
 
 
+def pieces(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+    return [batch.slice(at, TEXTS) for at in range(0, batch.num_rows, TEXTS)]
+
+
 def byte_stream(documents: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     """The documents' words joined by spaces, each document after ``DEPTH`` line ends and before
     one, and where each begins. A last entry closes the list."""
@@ -57,18 +61,20 @@ def count_corpus(docs: DataFrame, text: str) -> DataFrame:
     def count(batches):
         prints = WordPrints()
         for batch in batches:
-            documents = [tokens_of(t) for t in texts_of(batch, text)]
-            if not documents:
+            words, grams = [], []
+            for piece in pieces(batch):
+                documents = [tokens_of(t) for t in texts_of(piece, text)]
+                own = np.concatenate([*(prints.of(d) for d in documents), np.full(len(documents), END, np.uint64)])
+                words.append(np.unique(own, return_counts=True))
+                stream, starts = byte_stream(documents)
+                for at in chunks(stream, starts):
+                    key = np.zeros(len(at), np.uint64)
+                    for back in range(DEPTH, -1, -1):
+                        key = key << np.uint64(8) | stream[at - back]
+                    grams.append(np.unique(key, return_counts=True))
+            if not words:
                 continue
-            words = np.concatenate([*(prints.of(d) for d in documents), np.full(len(documents), END, np.uint64)])
-            stream, starts = byte_stream(documents)
-            grams = []
-            for at in chunks(stream, starts):
-                key = np.zeros(len(at), np.uint64)
-                for back in range(DEPTH, -1, -1):
-                    key = key << np.uint64(8) | stream[at - back]
-                grams.append(np.unique(key, return_counts=True))
-            for kind, (keys, n) in (("word", np.unique(words, return_counts=True)), ("bytes", _summed(*zip(*grams)))):
+            for kind, (keys, n) in (("word", _summed(*zip(*words))), ("bytes", _summed(*zip(*grams)))):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([kind]).take(pa.array(np.zeros(len(keys), np.int8))), pa.array(keys.view(np.int64)),
                      pa.array(n.astype(np.int64))], names=["kind", "key", "n"])
@@ -224,11 +230,8 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
     def score(batches):
         tree, known, value = shared.value
         prints = WordPrints()
-        for batch in batches:
-            texts = texts_of(batch, "_text")
-            if not texts:
-                continue
-            documents = [tokens_of(t) for t in texts]
+        for batch in (piece for whole in batches for piece in pieces(whole)):
+            documents = [tokens_of(t) for t in texts_of(batch, "_text")]
             own = [np.append(prints.of(d), np.uint64(END)) for d in documents]
             edges = np.concatenate([[0], np.cumsum([len(o) for o in own])])
             unique, place = np.unique(np.concatenate(own).view(np.int64), return_inverse=True)
