@@ -39,10 +39,12 @@ def clean_lines(docs: DataFrame, text: str = "text", most_lost: float = 0.5) ->
     body = F.coalesce(F.col(text), F.lit(""))
     words = F.filter(F.split(body, BLANK), lambda w: w != "")
     lines = F.filter(F.split(body, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    # A window's sort key has 36 bits of its hash, then its place; equal hashes end up side by side.
-    window = lambda i: F.xxhash64(F.get("_words", i), F.get("_words", i + 1), F.get("_words", i + 2))
-    keys = F.when(F.size("_words") >= 3, F.transform(
-        F.sequence(F.lit(0), F.size("_words") - 3), lambda i: F.shiftleft(window(i), 28).bitwiseOR(i.cast("long"))))
+    # Each window's hash. Most texts have no two alike, and are done with then.
+    hashes = F.when(F.size("_words") >= 3, F.transform(F.sequence(F.lit(0), F.size("_words") - 3), lambda i: F.xxhash64(
+        F.get("_words", i), F.get("_words", i + 1), F.get("_words", i + 2))))
+    # In the others, a sort key has 36 bits of the hash, then the place; equal hashes end up side by side.
+    keys = F.when(F.size(F.array_distinct("_hashes")) < F.size("_hashes"), F.transform(
+        "_hashes", lambda h, i: F.shiftleft(h, 28).bitwiseOR(i.cast("long"))))
     hashed = lambda k: F.shiftright(k, 28)
     near = F.filter("_keys", lambda k, j: (hashed(k) == hashed(F.get("_keys", j + 1)))
                     | (hashed(k) == hashed(F.get("_keys", j - 1))))
@@ -56,6 +58,7 @@ def clean_lines(docs: DataFrame, text: str = "text", most_lost: float = 0.5) ->
         (s["n"] + at + 3 - F.greatest(at, s["end"])).alias("n"), (at + 3).alias("end")))["n"]
     kept_lines = F.filter("_lines", lambda x: ~line_fails(x))
     out = docs.withColumn("_words", words).withColumn("_lines", lines)
+    out = out.withColumn("_hashes", hashes)
     out = out.withColumn("_keys", F.sort_array(F.coalesce(keys, F.array().cast("array<bigint>"))))
     out = out.withColumn("_near", near).withColumn("_exact", exact).withColumn("_twice", twice)
     out = out.withColumns({
@@ -68,7 +71,7 @@ def clean_lines(docs: DataFrame, text: str = "text", most_lost: float = 0.5) ->
                                               1 - F.length("clean_text") / F.col("_length")).otherwise(1.0))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return out.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("share_lost") <= most_lost)) \
-        .drop("_words", "_lines", "_keys", "_near", "_exact", "_twice", "_length")
+        .drop("_words", "_lines", "_hashes", "_keys", "_near", "_exact", "_twice", "_length")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
