@@ -6,7 +6,6 @@ from viewdelta.functions.fingerprint import row_fingerprint
 from viewdelta.functions.keys import encode_values, is_canonical_uuid
 from viewdelta.operators.audit import duplicate_keys, key_profile, snapshot_diff
 from viewdelta.operators.components import connected_components
-from viewdelta.operators.sketches import bloom_semi_join
 
 
 def test_fingerprint_is_null_safe_and_separator_proof(spark):
@@ -43,15 +42,6 @@ def test_key_profile_and_duplicates(spark):
     assert d == {"a": (2, 1), "b": (2, 2)}
 
 
-def test_bloom_filter_has_no_misses_and_few_false_hits(spark):
-    keys = spark.createDataFrame([(f"k{i}",) for i in range(0, 4000, 2)], "k string")
-    probe = spark.createDataFrame([(f"k{i}",) for i in range(4000)] + [(None,)], "p string")
-    hits = {r[0] for r in bloom_semi_join(probe, "p", keys, "k").collect()}
-    members = {f"k{i}" for i in range(0, 4000, 2)}
-    assert members <= hits
-    assert len(hits - members) <= 0.01 * 2000
-
-
 def test_components_match_union_find(spark):
     rnd = random.Random(7)
     edges = [(f"n{rnd.randrange(60):02d}", f"n{rnd.randrange(60):02d}") for _ in range(50)]

@@ -9,7 +9,7 @@ import pytest
 
 from conftest import data_dir
 from viewdelta.plans import audit, changes, components, refresh, workflows
-from viewdelta.plans.procurement import C, P, S
+from viewdelta.plans.procurement import C, LOG_OF, P, S
 
 
 def table(d, name):
@@ -98,15 +98,23 @@ def test_sketches_within_bounds(spark):
         assert rank_ok(values, r["p50"], 0.5) and rank_ok(values, r["p99"], 0.99)
 
 
-def test_bloom_prefilter_has_no_misses(spark):
+def test_landing_delays_within_bounds(spark):
+    d = data_dir("sf0.01")
+    got = {r["table_name"]: r for r in changes.change_lag_quantiles(spark, d).collect()}
+    assert set(got) == set(LOG_OF)
+    for name, log in LOG_OF.items():
+        lags = [(r["load_ts"] - r["UpdateTimestamp"]).total_seconds() for r in table(d, log) if r["UpdateTimestamp"]]
+        for column, q in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
+            assert rank_ok(np.round(lags, 6), round(got[name][column], 6), q)
+
+
+def test_prefilter_keeps_exactly_the_contracts_of_changed_projects(spark):
     d = data_dir("sf0.01")
     changed = {r["key"] for r in changes.changed_keys(spark, d).collect() if r["table_name"] == "project_documents"}
     contracts = table(d, "contract_details")
     must = {r[C + "id"] for r in contracts if r[C + "project_id"] in changed}
-    others = {r[C + "id"] for r in contracts if r[C + "project_id"] is not None and r[C + "project_id"] not in changed}
     got = [r[0] for r in audit.bloom_prefilter(spark, d).collect()]
-    assert len(got) == len(set(got)) and must <= set(got)
-    assert len(set(got) & others) <= 0.01 * len(others)
+    assert must and len(got) == len(set(got)) and must == set(got)
 
 
 def test_workflow_statuses(spark):
@@ -131,8 +139,11 @@ def test_refresh_mode_and_share(spark):
     assert mode["mode"] in ("full", "incremental") and 0 <= mode["impacted_share"] <= 1
     stats = {r["table_name"]: r for r in refresh.refresh_stats(spark, d).collect()}
     for r in refresh.approx_closure_share(spark, d).collect():
-        assert 0 <= r["estimated_share"] <= 1
-        assert r["sampled_impacted_rows"] <= stats[r["table_name"]]["impacted_rows"]
+        true = stats[r["table_name"]]
+        assert abs(r["estimated_share"] - true["impacted_rows"] / true["total_rows"]) <= 0.1
+        assert r["sampled_impacted_rows"] <= true["impacted_rows"]
+    for r in refresh.approx_closure_share(spark, d, fraction=1.0).collect():
+        assert r["estimated_impacted_rows"] == stats[r["table_name"]]["impacted_rows"]
 
 
 def test_stale_rows_are_the_mismatches(spark):

@@ -87,6 +87,12 @@ def bidirectional_join(left_changed: DataFrame, left_full: DataFrame, right_chan
     return union_aligned(forward, backward)
 
 
+def matching(table: DataFrame, rows: DataFrame, key_pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Rows of ``table`` with a partner in ``rows``; pairs are ``(column of rows, column of table)``."""
+    pairs = [(t, r) for r, t in _pairs(key_pairs)]
+    return table.alias("_dl").join(rows.alias("_dr"), _condition(pairs, "_dl", "_dr"), "left_semi")
+
+
 def chained_join(steps, affected, projections, stored=None) -> dict:
     """One propagation round over join steps in order, each result feeding later steps.
 
@@ -95,23 +101,39 @@ def chained_join(steps, affected, projections, stored=None) -> dict:
     projection, and ``stored`` optionally maps a derived target to its stored copy. For every
     step: the changed rows of the left input join the whole right input, the changed rows of the
     right input join the whole left input, and the two are stacked. A derived input's changed
-    rows are the merged output of its own step; its whole form is the stored copy when given,
-    else the key-level join of current projections. Returns ``target -> merged rows``.
+    rows are the merged output of its own step. Its whole form is the stored copy when given, else
+    the key-level join of current projections, of which only the part that the changed rows can
+    meet is built: their partners in one base table first, then those rows' partners in the next.
+    Returns ``target -> merged rows``.
     """
     merged: dict = {}
-    whole_derived: dict = {}
-    for st in steps:
-        def changed(t):
-            return merged[t] if t in merged else affected[t]
-
-        def whole(t):
-            if stored and t in stored:
-                return stored[t]
-            return whole_derived[t] if t in whole_derived else projections[t]
+    made_by: dict = {}
+    columns = {t: list(df.columns) for t, df in projections.items()}
+
+    def whole(table, rows, pairs):
+        """``table`` as far as ``rows`` can meet it; pairs are ``(column of rows, column of table)``."""
+        if stored and table in stored:
+            return stored[table]
+        if table not in made_by:
+            return projections[table]
+        st = made_by[table]
+        links = list(zip(st.left_cols, st.right_cols))
+        on_left = [(r, c) for r, c in pairs if c in columns[st.left_table]]
+        if on_left:
+            left = matching(whole(st.left_table, rows, on_left), rows, on_left)
+            right = whole(st.right_table, left, links)
+        else:
+            right = matching(whole(st.right_table, rows, pairs), rows, pairs)
+            left = whole(st.left_table, right, [(r, l) for l, r in links])
+        return delta_join(left, right, links, how=st.how)
 
+    for st in steps:
+        left, right = (merged[t] if t in merged else affected[t] for t in (st.left_table, st.right_table))
         pairs = list(zip(st.left_cols, st.right_cols))
-        forward = delta_join(changed(st.left_table), whole(st.right_table), pairs)
-        backward = delta_join(changed(st.right_table), whole(st.left_table), [(r, l) for l, r in pairs])
-        merged[st.target] = union_aligned(forward, backward)
-        whole_derived[st.target] = delta_join(whole(st.left_table), whole(st.right_table), pairs, how=st.how)
+        back = [(r, l) for l, r in pairs]
+        merged[st.target] = union_aligned(delta_join(left, whole(st.right_table, left, pairs), pairs),
+                                          delta_join(right, whole(st.left_table, right, back), back))
+        made_by[st.target] = st
+        columns[st.target] = list(stored[st.target].columns) if stored and st.target in stored else (
+            columns[st.left_table] + columns[st.right_table])
     return merged

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewdelta.functions.fingerprint import row_fingerprint as _fingerprint
-from viewdelta.operators.audit import duplicate_keys, fanout, key_profile as _profile, orphans, snapshot_diff as _diff
+from viewdelta.operators.audit import (duplicate_keys, fanout, key_profile as _profile, orphans, snapshot_diff as _diff,
+                                       value_counts)
 from viewdelta.operators.ranking import top_k_per_group
-from viewdelta.operators.sketches import bloom_semi_join
 from viewdelta.plans.procurement import (C, CONTRACTS, MODULE_KEYS, MODULES, OBJECT_CODES, P, PROJECTS, S,
                                          STORED_VIEW, SUPPLIERS, VIEW_LINKS, Procurement)
 from viewdelta.plans.refresh import STORED_KEYS
@@ -152,19 +152,23 @@ def top_fanout_values(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
 
 def approx_fanout_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 99th percentile of rows per join value, per link and side."""
-    f = _link_fanout(Procurement(spark, data_dir))
-    sides = f.select("link", F.explode(F.array(
-        F.struct(F.lit("left").alias("side"), F.col("n_left").alias("n")),
-        F.struct(F.lit("right").alias("side"), F.col("n_right").alias("n")))).alias("s")).select("link", "s.*")
-    q = sides.where(F.col("n") > 0).groupBy("link", "side").agg(
+    src = Procurement(spark, data_dir)
+    sides = _stack([value_counts(src.table(table), cols[0]).select(
+        F.lit(link.target).alias("link"), F.lit(side).alias("side"), "n")
+        for link in VIEW_LINKS
+        for side, table, cols in (("left", link.left, link.left_cols), ("right", link.right, link.right_cols))])
+    q = sides.groupBy("link", "side").agg(
         F.percentile_approx("n", [0.5, 0.99], accuracy).alias("q"))
     return q.select("link", "side", F.col("q")[0].cast("double").alias("p50"),
                     F.col("q")[1].cast("double").alias("p99"))
 
 
 def bloom_prefilter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Contracts that may belong to a changed project, via a Bloom filter of the changed keys."""
+    """Contracts of changed projects, to narrow the largest table before other joins.
+
+    A plain semi join: exact, and Spark puts its own Bloom filter before a large one.
+    """
     src = Procurement(spark, data_dir)
-    changed = src.seeds(tables=(PROJECTS,)).select(F.col("key").alias("_changed"))
-    contracts = src.table(CONTRACTS).select(C + "id", C + "project_id").where(F.col(C + "project_id").isNotNull())
-    return bloom_semi_join(contracts, C + "project_id", changed, "_changed").select(C + "id").distinct()
+    changed = src.seeds(tables=(PROJECTS,)).select(F.col("key").alias(C + "project_id"))
+    contracts = src.table(CONTRACTS).select(C + "id", C + "project_id")
+    return contracts.join(changed, C + "project_id", "left_semi").select(C + "id").distinct()

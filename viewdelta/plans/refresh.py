@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from viewdelta import session
 from viewdelta.functions.keys import ts_literal
 from viewdelta.operators.changes import accumulate_keys, late_keys, stacked
-from viewdelta.operators.closure import closure_incidence, expand, propagate as _propagate
+from viewdelta.operators.closure import closure_incidence, expand, propagate as _propagate, restrict_to
+from viewdelta.operators.components import hub_edges, label_components
 from viewdelta.operators.graph import link_incidence, prepare_incidence
 from viewdelta.operators.refresh import apply_refresh as _apply, bag_difference, impacted_rows as _impacted
 from viewdelta.operators.workflow import WorkflowStep, evaluate_steps, join_steps, resolve_links
@@ -372,35 +373,39 @@ def multi_workflow_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_closure_share(spark: SparkSession, data_dir: str, fraction: float = 0.1) -> DataFrame:
     """Estimate per table the share of rows a refresh will touch, from a sample of the seeds.
 
-    Seeds are sampled deterministically by a hash of their text (so reruns agree), the closure of
-    the sample is computed, and its size per table is scaled by ``1 / fraction`` and capped at the
-    table size. Scaling overestimates when sampled seeds share a component, which errs toward the
-    safe decision (a full recompute); a flooding change shows up even in a small sample because one
-    sampled seed in the giant component already reaches all of it.
+    Seeds are sampled by a hash of their text, so reruns agree. One sampled seed already reaches its
+    whole group of connected rows, so a group with ``s`` seeds is found with probability
+    ``1 - (1 - fraction) ** s``; each group found counts its rows divided by that chance, which makes
+    the estimate unbiased (Horvitz and Thompson, 1952). It is capped at the table's size.
     """
     src = Procurement(spark, data_dir)
     buckets = 10_000
     keep = F.pmod(F.xxhash64("table_name", "key"), F.lit(buckets)) < F.lit(int(fraction * buckets))
-    sample = src.seeds().where(keep)
+    seeds = src.seeds()
+    sample = seeds.where(keep)
     closure = view_closure(src, seeds=sample)
-    rows = None
-    for t in MODULES:
-        part = src.table(t).select(F.lit(t).alias("table_name"), F.col(MODULE_KEYS[t]).alias("key"))
-        rows = part if rows is None else rows.unionByName(part)
-    total = rows.groupBy("table_name").agg(F.count(F.lit(1)).alias("total_rows"))
-    reached = rows.join(closure, ["table_name", "key"], "left_semi").groupBy("table_name").agg(
-        F.count(F.lit(1)).alias("sampled_rows"))
+
+    def rows_of(tables):
+        return stacked({t: (df, MODULE_KEYS[t]) for t, df in tables.items()},
+                       lambda df, key: df.select(F.col(key).alias("key")))
+
+    near = {t: restrict_to(df, KEYS[t], t, closure) for t, df in src.modules().items()}
+    groups = label_components(rows_of(near), hub_edges(link_incidence(near, KEYS, VIEW_LINKS)))
+    found = (1 - F.pow(F.lit(1.0 - fraction), F.count(F.lit(1)))).alias("chance")
+    chances = seeds.join(groups, ["table_name", "key"]).groupBy("component").agg(found)
+    reached = rows_of(near).join(groups, ["table_name", "key"]).groupBy("component", "table_name").agg(
+        F.count(F.lit(1)).alias("n")).join(chances, "component").groupBy("table_name").agg(
+        F.sum("n").alias("sampled_rows"), F.sum(F.col("n") / F.col("chance")).alias("estimated"))
+    total = rows_of(src.modules()).groupBy("table_name").agg(F.count(F.lit(1)).alias("total_rows"))
     seeded = sample.groupBy("table_name").agg(F.count(F.lit(1)).alias("sampled_seeds"))
     names = spark.createDataFrame([(t,) for t in MODULES], "table_name string")
     out = names.join(total, "table_name", "left").join(reached, "table_name", "left").join(seeded, "table_name", "left")
-    est = F.least(F.col("total_rows").cast("double"), F.col("sampled_rows") / F.lit(fraction))
+    count = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+    est = F.coalesce(F.least(F.col("total_rows").cast("double"), F.col("estimated")), F.lit(0.0))
     return out.select(
-        "table_name", F.lit(float(fraction)).alias("sample_fraction"),
-        F.coalesce(F.col("sampled_seeds"), F.lit(0)).cast("bigint").alias("sampled_seeds"),
-        F.coalesce(F.col("sampled_rows"), F.lit(0)).cast("bigint").alias("sampled_impacted_rows"),
-        F.col("total_rows").cast("bigint"),
-        F.coalesce(est, F.lit(0.0)).alias("estimated_impacted_rows"),
-        F.when(F.col("total_rows") > 0, F.coalesce(est, F.lit(0.0)) / F.col("total_rows")).alias("estimated_share"))
+        "table_name", F.lit(float(fraction)).alias("sample_fraction"), count("sampled_seeds"),
+        count("sampled_rows").alias("sampled_impacted_rows"), count("total_rows"), est.alias("estimated_impacted_rows"),
+        F.when(F.col("total_rows") > 0, est / F.col("total_rows")).alias("estimated_share"))
 
 
 def impact_per_run_window(spark: SparkSession, data_dir: str) -> DataFrame:
