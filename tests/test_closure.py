@@ -224,3 +224,15 @@ def test_no_changes_give_an_empty_closure(spark):
     assert out.columns == ["table_name", "key", "hops"] and out.count() == 0
     only_nulls = propagate(t, KEYS, LINKS, seeds(spark, [("project", None)]))
     assert only_nulls.count() == 0
+
+
+def test_repeated_end_key_joins_groups_that_are_apart_otherwise(spark):
+    from viewdelta.operators.closure import end_tables
+
+    assert end_tables(KEYS, LINKS) == {"contract": LINKS[1]}
+    t = tables(spark, [("P1", "S1"), ("P2", "S2"), ("P3", "S2"), ("P4", "S4")], ["S1", "S2", "S4"],
+               [("C1", "P1"), ("C1", "P2"), ("C3", "P3"), ("C3", None), ("C4", "P4")])
+    out = propagate(t, KEYS, LINKS, seeds(spark, [("supplier", "S1")]))
+    assert sorted((r["table_name"], r["key"]) for r in out.collect()) == [
+        ("contract", "C1"), ("contract", "C3"), ("project", "P1"), ("project", "P2"), ("project", "P3"),
+        ("supplier", "S1"), ("supplier", "S2")]

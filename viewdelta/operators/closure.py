@@ -204,6 +204,50 @@ def closure_incidence(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequen
     return prepare_incidence(inc)
 
 
+def end_tables(keys: Mapping[str, Sequence[str]], links: Sequence[Link]) -> dict[str, Link]:
+    """Tables that take part in one link only, to the key of a table that others join too.
+
+    A row of such a table leads nowhere but back to the row it points to, unless its key repeats
+    with other links.
+    """
+    uses = [t for link in links for t in (link.left, link.right)]
+    found = {}
+    for link in links:
+        for end, other, cols in ((link.left, link.right, link.right_cols), (link.right, link.left, link.left_cols)):
+            if uses.count(end) == 1 and uses.count(other) > 1 and sorted(cols) == sorted(keys[other]):
+                found[end] = link
+    return found
+
+
+def _across(nodes: DataFrame, incidence: DataFrame) -> DataFrame:
+    """The distinct nodes one link away from ``nodes``."""
+    values = nodes.join(incidence, NODE_COLUMNS).select("link_id", toward(F.col("side")).alias("side"), "value").distinct()
+    return values.join(incidence, ["link_id", "side", "value"]).select(*NODE_COLUMNS).distinct()
+
+
+def _propagate_inside(tables, keys, links, seeds: DataFrame, ends: Mapping[str, Link]) -> DataFrame:
+    """The closure, walked without the end tables, which are often the largest.
+
+    Their seeds are turned into the rows they point to before the walk, and the end rows of all
+    reached rows are attached after it, so each end table is read a fixed number of times.
+    """
+    spark = seeds.sparkSession
+    is_end = F.col("table_name").isin(*ends)
+    outer = link_incidence(tables, keys, [link for link in links if link in ends.values()])
+    inner = prepare_incidence(link_incidence(tables, keys, [link for link in links if link not in ends.values()]))
+    seeds = seeds.where(F.col("key").isNotNull()).select(*[F.col(c).cast("string") for c in NODE_COLUMNS])
+    walked = expand(seeds.unionByName(_across(seeds.where(is_end), outer)), inner).select(*NODE_COLUMNS)
+    path = f"{new_run_dir(spark, 'closure')}/reached"
+    walked.unionByName(_across(walked.where(~is_end), outer)).distinct().write.parquet(path)
+    reached = spark.read.parquet(path)
+    # A repeated key of an end table can point to several rows and so join groups that are apart
+    # otherwise; then the walk goes on from there over all links.
+    more = _across(reached.where(is_end), outer).join(reached, NODE_COLUMNS, "left_anti")
+    if more.isEmpty():
+        return reached
+    return expand(reached.unionByName(more), closure_incidence(tables, keys, links)).select(*NODE_COLUMNS)
+
+
 def propagate(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]],
               links: Sequence[Link], seeds: DataFrame, stored: DataFrame | None = None,
               stored_keys: Mapping[str, str] | None = None, max_rounds: int | None = None,
@@ -215,6 +259,9 @@ def propagate(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]]
     result), keys that share a stored row are adjacent too, which reaches former partners of
     rows deleted or re-pointed since the stored result was built.
     """
+    ends = end_tables(keys, links)
+    if ends and stored is None and max_rounds is None and not with_hops:
+        return _propagate_inside(tables, keys, links, seeds, ends)
     inc = closure_incidence(tables, keys, links, stored, stored_keys)
     out = expand(seeds.select(*NODE_COLUMNS), inc, max_rounds=max_rounds)
     cols = NODE_COLUMNS + (["hops"] if with_hops else [])
