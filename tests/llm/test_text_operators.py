@@ -2,6 +2,7 @@
 
 import random
 import re
+from math import exp, lgamma, log, pi
 
 import numpy as np
 import pytest
@@ -98,6 +99,52 @@ def test_text_probabilities(docs):
         assert rows[key].score < 0
 
 
+def test_every_context_counts(spark):
+    # Made-up texts with more contexts than a few frequent ones could stand for.
+    pick = random.Random(7)
+    texts = ["".join(pick.choice("abcdefghijklmnop") for _ in range(3_000)) for _ in range(10)]
+    seen, children = {}, {}
+    steps = lambda byte: [((1 << b) + (byte >> 8 - b), byte >> 7 - b & 1) for b in range(8)]
+    padded = lambda text: b"\n" * 5 + text.encode() + b"\n"
+    for body in map(padded, texts):
+        for at in range(5, len(body)):
+            for node, bit in steps(body[at]):
+                for depth in range(6):
+                    context = body[at - depth:at]
+                    seen.setdefault((context, node), [0, 0])[bit] += 1
+                    if depth:
+                        children.setdefault((context[1:], node), set()).add((context, node))
+    code = {}
+    for place in sorted(seen, key=lambda p: -len(p[0])):
+        zeros, ones = seen[place]
+        own = lgamma(zeros + 0.5) + lgamma(ones + 0.5) - lgamma(zeros + ones + 1) - log(pi)
+        split = sum(code[c][0] for c in children[place]) if len(place[0]) < 5 else own
+        code[place] = np.logaddexp(own, split) - log(2), own
+
+    def expected(text):
+        body, total = padded(text), 0.0
+        for at in range(5, len(body)):
+            for node, bit in steps(body[at]):
+                one, left = 0.0, 1.0
+                for depth in range(6):
+                    place = body[at - depth:at], node
+                    if place not in seen:
+                        break
+                    stop = exp(code[place][1] - code[place][0]) / 2 if depth < 5 else 1
+                    one += left * stop * (seen[place][1] + 0.5) / (sum(seen[place]) + 1)
+                    left *= 1 - stop
+                one += left / 2
+                total += np.log10(one if bit else 1 - one)
+        return total
+
+    training = spark.createDataFrame(enumerate(texts), "doc_id long, text string")
+    asked = [texts[0], texts[1][:50] + "xyz" + texts[2][:50], "q", ""]
+    docs = spark.createDataFrame(enumerate(asked), "doc_id long, text string")
+    for setting in ({}, {"max_runs": 500}):
+        got = {r.doc_id: r.score for r in score_texts(docs, training, **setting).collect()}
+        assert got == {i: pytest.approx(expected(t), rel=1e-6) for i, t in enumerate(asked)}
+
+
 def test_segments_are_those_of_an_exhaustive_search():
     pick = np.random.default_rng(3)
     for _ in range(200):

@@ -2,17 +2,15 @@
 
 Each byte is eight binary decisions. Every decision mixes Krichevsky-Trofimov estimates from the
 contexts of 0 to ``DEPTH`` bytes before it, weighted by how well each depth coded the training
-texts. The corpus is counted in full; the tree keeps the contexts that were visited most and pools
-the rest of each context into one leaf, so its size is bounded while its counts are not.
+texts. The corpus is counted in full and every context that occurs is kept, as a row of a table. The
+most frequent byte runs go to all tasks with their probabilities; the rest meet theirs in a join.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewdelta.llm.common import WordPrints, fold, mix, read_table, texts_of, written
@@ -50,6 +48,14 @@ def chunks(stream: np.ndarray, starts: np.ndarray):
         yield np.flatnonzero(real) + low
 
 
+def byte_runs(stream: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The byte at each position and the ``DEPTH`` before it as one number, the latest byte last."""
+    key = np.zeros(len(at), np.uint64)
+    for back in range(DEPTH, -1, -1):
+        key = key << np.uint64(8) | stream[at - back]
+    return key
+
+
 def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     unique, place = np.unique(np.concatenate(keys), return_inverse=True)
     return unique, np.bincount(place, np.concatenate(counts), len(unique)).astype(np.int64)
@@ -66,10 +72,7 @@ def count_corpus(docs: DataFrame, text: str) -> DataFrame:
             stream, starts = byte_stream(documents)
             grams = []
             for at in chunks(stream, starts):
-                key = np.zeros(len(at), np.uint64)
-                for back in range(DEPTH, -1, -1):
-                    key = key << np.uint64(8) | stream[at - back]
-                grams.append(np.unique(key, return_counts=True))
+                grams.append(np.unique(byte_runs(stream, at), return_counts=True))
             for kind, (keys, n) in (("word", np.unique(words, return_counts=True)), ("bytes", _summed(*zip(*grams)))):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([kind]).take(pa.array(np.zeros(len(keys), np.int8))), pa.array(keys.view(np.int64)),
@@ -92,127 +95,92 @@ def most_frequent(counts: DataFrame, n: str, at_most: int, weight: str = "1") ->
     return counts.where(F.col(n) >= (1 << least))
 
 
-@dataclass
-class ContextTree:
-    """A complete tree over preceding bytes: ``step[node, byte]`` leads on, and each leaf holds the
-    log10 probability of every next byte. Nodes below ``inner`` lead on; the rest are leaves."""
-
-    step: np.ndarray
-    log10: np.ndarray
-    inner: int
-
-    def score(self, stream: np.ndarray, at: np.ndarray) -> np.ndarray:
-        node = np.zeros(len(at), np.int32)
-        open_ = np.arange(len(at)) if self.inner else np.arange(0)
-        for back in range(1, DEPTH + 1):
-            node[open_] = self.step[node[open_], stream[at[open_] - back]]
-            open_ = open_[node[open_] < self.inner]
-        return self.log10[node - self.inner, stream[at]]
-
-
-def _log_gamma(x: np.ndarray) -> np.ndarray:
-    shift = sum(np.log(x + i) for i in range(6))
-    x = x + 6
-    return (x - 0.5) * np.log(x) - x + 0.9189385332046727 + 1 / (12 * x) - 1 / (360 * x ** 3) - shift
-
-
-def _decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Zeros and ones at each of the 255 binary decisions of a byte, from counts of whole bytes."""
-    pairs = [counts.reshape(len(counts), 2 << b, -1).sum(2) for b in range(8)]
-    return np.concatenate([p[:, ::2] for p in pairs], 1), np.concatenate([p[:, 1::2] for p in pairs], 1)
-
-
-def _code(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Krichevsky-Trofimov estimates of all decisions: log probability of the whole sequence, and
-    the probability of a further one."""
-    whole, further = np.empty((2, len(counts), 255), np.float32)
-    for at in range(0, len(counts), 1_000):  # bounds the room for what lies between
-        some = slice(at, at + 1_000)
-        zeros, ones = _decisions(counts[some])
-        whole[some] = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
-        further[some] = (ones + 0.5) / (zeros + ones + 1)
-    return whole, further
-
-
-def build_tree(levels: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
-    """Weight a tree from, for each depth, its sorted contexts and their counts of next bytes."""
-    parents = [None] + [np.searchsorted(levels[d - 1][0], levels[d][0] & np.uint64((1 << 8 * (d - 1)) - 1))
-                        for d in range(1, len(levels))]
-    coded, below = [None] * len(levels), None
-    for d in range(len(levels) - 1, -1, -1):  # from the longest contexts: how well each subtree codes
-        contexts, counts = levels[d]
-        own, one = _code(counts)
-        children = np.zeros(len(contexts), bool)
-        rest, split = counts.copy(), np.zeros_like(own)
-        if below is not None and len(levels[d + 1][0]):
-            children[parents[d + 1]] = True
-            np.subtract.at(rest, parents[d + 1], levels[d + 1][1])
-            np.add.at(split, parents[d + 1], below)
-        rest_own, rest_one = _code(rest)
-        split = np.where(children[:, None], split + rest_own, own)
-        below = np.logaddexp(own, split) - np.float32(np.log(2))
-        stop = np.where(children[:, None], np.exp(own - below - np.float32(np.log(2))), 1)
-        coded[d] = (one, rest_one, stop, children)
-    inner = np.cumsum([0, *(int(c[3].sum()) for c in coded)])
-    step, leaves = np.zeros((inner[-1], 256), np.int32), []
-    before, left, number = np.zeros((1, 255), np.float32), np.ones((1, 255), np.float32), inner[-1]
-    for d, (one, rest_one, stop, children) in enumerate(coded):  # down again: mix the depths on each path
-        if d:
-            before, left = before[parents[d]], left[parents[d]]
-        mixed, on = before + left * stop * one, left * (1 - stop)
-        numbers = np.empty(len(one), np.int64)
-        numbers[children] = inner[d] + np.arange(children.sum())
-        numbers[~children] = number + np.arange((~children).sum())
-        number += int((~children).sum())
-        leaves.append(mixed[~children])
-        if d:
-            step[up[parents[d]], (levels[d][0] >> np.uint64(8 * (d - 1))).astype(int)] = numbers
-        step[numbers[children]] = (number + np.arange(children.sum()))[:, None]
-        number += int(children.sum())
-        leaves.append((mixed + on * rest_one)[children])
-        before, left, up = mixed, on, numbers
-    one = np.clip(np.concatenate(leaves), 1e-9, 1 - 1e-7)
-    total = np.zeros((len(one), 256), np.float32)
-    for b in range(8):
-        at = one[:, (1 << b) - 1:(2 << b) - 1]
-        total += np.repeat(np.log10(np.stack([1 - at, at], 2)).reshape(len(one), -1), 128 >> b, axis=1)
-    return ContextTree(step, total, int(inner[-1]))
-
-
-def fit_tree(counts: DataFrame, max_contexts: int = 20_000) -> ContextTree:
-    """The tree of the most visited contexts of every depth, from ``kind, key, n`` counts."""
-    grams, tables = counts.where("kind = 'bytes'").select("key", "n"), []
-    for depth in range(DEPTH, -1, -1):
-        grams = grams.groupBy(F.col("key").bitwiseAND((1 << 8 * (depth + 1)) - 1).alias("key")).agg(F.sum("n").alias("n"))
-        context = F.shiftright("key", 8).alias("context")
-        tables.append(grams.select(F.lit(depth).alias("depth"), context, "key", "n"))
-    table = tables[0]
-    for other in tables[1:]:
-        table = table.unionByName(other)
-    visits = table.groupBy("depth", "context").agg(
-        F.sum("n").alias("visits"), F.collect_list(F.struct(F.col("key").bitwiseAND(255).alias("byte"), "n")).alias("next"))
-    rows = most_frequent(written(visits, "context-tree"), "visits", max_contexts) \
-        .select("depth", "context", F.inline("next")).toPandas()
+def _log_gamma(x: Column) -> Column:
+    product = x
+    for i in range(1, 6):
+        product = product * (x + i)
+    y = x + 6
+    return (y - 0.5) * F.log(y) - y + 0.9189385332046727 + 1 / (12 * y) - 1 / (360 * y * y * y) - F.log(product)
+
+
+def _decisions(runs: DataFrame) -> DataFrame:
+    """``runs`` once for each binary decision of their last byte. ``node`` names the context, as the
+    run does, and in its last byte the decision; ``bit`` is the outcome."""
+    return runs.withColumn("_b", F.explode(F.array(*map(F.lit, range(8))))).withColumns({
+        "node": F.expr("key - (key & 255) + shiftleft(1L, _b) + shiftright(key & 255, 8 - _b)"),
+        "bit": F.expr("shiftright(key & 255, 7 - _b) & 1")}).drop("_b")
+
+
+def fit_contexts(runs: DataFrame) -> list[DataFrame]:
+    """For each depth, ``node``, ``one`` and ``left`` of every decision met in the counted ``runs``.
+
+    ``one`` is the probability of a 1 from contexts up to this depth; ``left`` is the weight that
+    longer ones have. All contexts stay rows: each depth is grouped from the next longer one, and
+    the weights then pass down by joins.
+    """
+    level = _decisions(runs).groupBy("node").agg(
+        F.sum(F.col("n") * (1 - F.col("bit"))).alias("zeros"), F.sum(F.col("n") * F.col("bit")).alias("ones"))
     levels = []
-    for depth in range(DEPTH + 1):
-        own = rows[rows.depth == depth]
-        contexts, line = np.unique(own.context.to_numpy(np.uint64), return_inverse=True)
-        if not depth and not len(contexts):
-            contexts = np.zeros(1, np.uint64)
-        table = np.zeros((len(contexts), 256))
-        table[line, own.byte.to_numpy(np.int64)] = own.n
-        levels.append((contexts, table))
-    return build_tree(levels)
+    for depth in range(DEPTH, -1, -1):  # from the longest contexts: how well each subtree codes
+        zeros, ones = F.col("zeros").cast("double"), F.col("ones").cast("double")
+        own = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - float(np.log(np.pi))
+        level = level.withColumn("own", own)
+        if depth == DEPTH:
+            level = level.withColumns({"code": F.col("own"), "stop": F.lit(1.0)})
+        else:
+            both = F.greatest("own", "split") + F.log1p(F.exp(-F.abs(F.col("own") - F.col("split"))))
+            level = level.withColumn("code", both - float(np.log(2))) \
+                .withColumn("stop", F.exp(F.col("own") - F.col("code")) / 2)
+        level = written(level.select("node", "zeros", "ones", "code", "stop"), "context-codes")
+        levels.insert(0, level)
+        level = level.groupBy(F.col("node").bitwiseAND((1 << 8 * depth) - 1).alias("node")).agg(
+            F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("code").alias("split"))
+    above = None
+    for depth, level in enumerate(levels):  # down again: mix the depths on each path
+        own = (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)
+        if depth:
+            level = level.withColumn("parent", F.col("node").bitwiseAND((1 << 8 * depth) - 1)).join(
+                above.select(F.col("node").alias("parent"), "mixed", "left"), "parent")
+        else:
+            level = level.withColumns({"mixed": F.lit(0.0), "left": F.lit(1.0)})
+        above = levels[depth] = written(level.select(
+            "node", (F.col("mixed") + F.col("left") * F.col("stop") * own).alias("mixed"),
+            (F.col("left") * (1 - F.col("stop"))).alias("left")), "context-weights")
+    # Contexts that were never met leave a decision open.
+    return [level.select("node", (F.col("mixed") + F.col("left") / 2).alias("one")) for level in levels]
+
+
+def code_runs(runs: DataFrame, levels: dict[int, DataFrame]) -> DataFrame:
+    """``key, log10`` of each run: its last byte's probability after the others, each decision by
+    the longest of the ``levels`` that has met it."""
+    rows, one = _decisions(runs.select("key")), []
+    for depth in sorted(levels, reverse=True):
+        met = levels[depth].select(F.col("node").alias(f"_n{depth}"), F.col("one").alias(f"_p{depth}"))
+        rows = rows.join(F.broadcast(met) if depth < 2 else met,  # at most 256 contexts
+                         F.col("node").bitwiseAND((1 << 8 * (depth + 1)) - 1) == F.col(f"_n{depth}"), "left")
+        one.append(F.col(f"_p{depth}"))
+    one = F.coalesce(*one, F.lit(0.5))
+    return rows.groupBy("key").agg(F.sum(F.log10(F.when(F.col("bit") == 1, one).otherwise(1 - one))).alias("log10"))
+
+
+def look_up(keys: np.ndarray, known: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which keys are among the sorted ``known`` ones, and their values; 0 for the others."""
+    if not len(known):
+        return np.zeros(len(keys), bool), np.zeros(len(keys))
+    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    hit = known[at] == keys
+    return hit, np.where(hit, value[at], 0.0)
 
 
 def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text",
-                max_contexts: int = 20_000, max_words: int = 500_000) -> DataFrame:
+                max_runs: int = 1_000_000, max_words: int = 500_000) -> DataFrame:
     """Token counts and log10 probabilities of every text under models of the ``training`` texts.
 
     Gives ``key``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` (words, additive
     smoothing), ``score`` (context tree) and ``bits_per_byte``, one row for each row of ``docs``.
-    A text is its lower-cased words and one end; a null or empty text is only the end. The
-    frequent words go to all tasks, the rest meet their counts in a join.
+    A text is its lower-cased words and one end; a null or empty text is only the end. About
+    ``max_runs`` frequent byte runs and ``max_words`` frequent words go to all tasks, the rest meet
+    their values in a join; the results don't depend on either.
     """
     spark = docs.sparkSession
     counts = written(count_corpus(training, text), "corpus-counts")
@@ -220,50 +188,65 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
     sizes = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("distinct")).first()
     scale = float(np.log10(sizes.n + 0.1 * (sizes.distinct + 1)))
     frequent = most_frequent(words, "n", max_words).toPandas().sort_values("word")
-    shared = spark.sparkContext.broadcast(
-        (fit_tree(counts, max_contexts), frequent.word.to_numpy(np.int64), np.log10(frequent.n.to_numpy(float) + 0.1)))
+    runs = counts.where("kind = 'bytes'").select("key", "n")
+    levels = dict(enumerate(fit_contexts(runs)))
+    usual = code_runs(most_frequent(runs, "n", max_runs), {DEPTH: levels[DEPTH]}).toPandas().sort_values("key")
+    shared = spark.sparkContext.broadcast((
+        frequent.word.to_numpy(np.int64), np.log10(frequent.n.to_numpy(float) + 0.1),
+        usual.key.to_numpy(np.int64), usual.log10.to_numpy(float)))
 
     def score(batches):
-        tree, known, value = shared.value
+        known, value, known_runs, run_value = shared.value
         prints = WordPrints()
         for batch in (piece for whole in batches for piece in pieces(whole)):
             documents = [tokens_of(t) for t in texts_of(batch, "_text")]
             own = [np.append(prints.of(d), np.uint64(END)) for d in documents]
             edges = np.concatenate([[0], np.cumsum([len(o) for o in own])])
             unique, place = np.unique(np.concatenate(own).view(np.int64), return_inverse=True)
-            at = np.minimum(np.searchsorted(known, unique), max(len(known) - 1, 0))
-            hit = known[at] == unique if len(known) else np.zeros(len(unique), bool)
-            gain = np.where(hit, value[at] if len(known) else 0.0, 0.0)[place]
-            hit = hit[place]
+            hit, gain = (found[place] for found in look_up(unique, known, value))
             rare = np.flatnonzero(~hit)
             stream, starts = byte_stream(documents)
-            bits = np.zeros(len(documents))
+            bits, rare_runs, owners = np.zeros(len(documents)), [np.empty(0, np.int64)], [np.empty(0, np.int64)]
             for positions in chunks(stream, starts):
                 owner = np.searchsorted(starts, positions, side="right") - 1
-                bits += np.bincount(owner, tree.score(stream, positions), len(documents))
+                keys, spot = np.unique(byte_runs(stream, positions).view(np.int64), return_inverse=True)
+                met, log10 = look_up(keys, known_runs, run_value)
+                bits += np.bincount(owner, log10[spot], len(documents))
+                open_ = np.flatnonzero(~met[spot])
+                rare_runs.append(keys[spot[open_]])
+                owners.append(owner[open_])
+            run_edges = np.searchsorted(np.concatenate(owners), np.arange(len(documents) + 1))
             lengths = np.diff(edges)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), batch.column(2), pa.array(lengths), pa.array(np.add.reduceat(hit.astype(np.int64), edges[:-1])),
                 pa.array(np.add.reduceat(gain, edges[:-1])), pa.array(bits), pa.array(np.diff(starts) - DEPTH),
                 pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, edges).astype(np.int32)),
-                                         pa.array(unique[place[rare]]))],
-                names=["_key", "_print", "n_tokens", "hits", "gain", "score", "n_bytes", "rare"])
+                                         pa.array(unique[place[rare]])),
+                pa.ListArray.from_arrays(pa.array(run_edges.astype(np.int32)), pa.array(np.concatenate(rare_runs)))],
+                names=["_key", "_print", "n_tokens", "hits", "gain", "score", "n_bytes", "rare", "rare_runs"])
 
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"), F.xxhash64(text).alias("_print"))
     scored = written(rows.mapInArrow(score, f"_key {kind}, _print long, n_tokens long, hits long, gain double, score double, "
-                                            "n_bytes long, rare array<long>"), "scored-texts")
-    # Rows that repeat have the same rare words, so one of them stands for all.
-    rare = scored.where(F.size("rare") > 0).dropDuplicates(["_key", "_print"]) \
-        .select("_key", "_print", F.explode("rare").alias("word"))
-    found = rare.join(words, "word", "left").groupBy("_key", "_print").agg(
+                                            "n_bytes long, rare array<long>, rare_runs array<long>"), "scored-texts")
+
+    def left_over(column: str, name: str) -> DataFrame:
+        # Rows that repeat have the same rare words and runs, so one of them stands for all.
+        return scored.where(F.size(column) > 0).dropDuplicates(["_key", "_print"]) \
+            .select("_key", "_print", F.explode(column).alias(name))
+
+    found = left_over("rare", "word").join(words, "word", "left").groupBy("_key", "_print").agg(
         F.count("n").alias("more_hits"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("more_gain"))
-    same = F.col("a._key").eqNullSafe(F.col("b._key")) & (F.col("a._print") == F.col("b._print"))
-    return scored.alias("a").join(found.alias("b"), same, "left").select(
+    rare_runs = left_over("rare_runs", "key")
+    coded = rare_runs.join(code_runs(rare_runs.select("key").distinct(), levels), "key").groupBy("_key", "_print") \
+        .agg(F.sum("log10").alias("more_score"))
+    same = lambda other: F.col("a._key").eqNullSafe(F.col(f"{other}._key")) & (F.col("a._print") == F.col(f"{other}._print"))
+    whole = F.col("score") + F.coalesce("more_score", F.lit(0.0))
+    return scored.alias("a").join(found.alias("b"), same("b"), "left").join(coded.alias("c"), same("c"), "left").select(
         F.col("a._key").alias(key), "n_tokens", (F.col("hits") + F.coalesce("more_hits", F.lit(0))).alias("n_known"),
         F.lit(int(sizes.n)).cast("long").alias("train_tokens"),
-        (F.col("gain") + F.coalesce("more_gain", F.lit(0.0)) - F.col("n_tokens") * scale).alias("base_score"), "score",
-        (-F.col("score") / F.col("n_bytes") * float(np.log2(10))).alias("bits_per_byte"))
+        (F.col("gain") + F.coalesce("more_gain", F.lit(0.0)) - F.col("n_tokens") * scale).alias("base_score"),
+        whole.alias("score"), (-whole / F.col("n_bytes") * float(np.log2(10))).alias("bits_per_byte"))
 
 
 def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
