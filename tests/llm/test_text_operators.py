@@ -177,6 +177,21 @@ def test_mix_reaches_its_targets(docs):
     assert len(rows) == len(corpus()) and total["x"] == pytest.approx(total["y"], rel=1e-2) and min(r.rate for r in rows) >= 0
 
 
+def with_rare_label(spark):
+    """Made-up texts of two frequent labels, and copies of one text with a label of their own."""
+    return spark.range(60_000).selectExpr(
+        "id AS doc_id", "CASE WHEN id < 3 THEN 'zu zo za zu zo' WHEN id % 2 = 0 THEN concat('one two three ', id) "
+        "ELSE concat('eins zwei drei ', id) END AS text", "CASE WHEN id < 3 THEN 'z' WHEN id % 2 = 0 THEN 'x' ELSE 'y' END AS lang")
+
+
+def test_rare_domain_keeps_its_target(spark):
+    docs = with_rare_label(spark)
+    rows = mix_domains(docs, docs, weights={"x": 0.4, "y": 0.4, "z": 0.2}, tokens=100_000).where("doc_id < 5000").collect()
+    assert set(rows[0].memberships) == {"x", "y", "z"}
+    own = {r.doc_id: r.memberships["z"] for r in rows}
+    assert min(own[i] for i in range(3)) > 10 * max(own[i] for i in range(3, 5000))
+
+
 def test_preferences_share_a_prompt(spark):
     # Made-up turns.
     turns = [(1, side, 0, "user", "Hi") for side in (True, False, False)] + [

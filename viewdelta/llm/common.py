@@ -141,3 +141,14 @@ def fold(key: Column, parts: int) -> Column:
 def share(key: Column, fraction: float) -> Column:
     """Whether a row belongs to a stable sample of about this share of all keys."""
     return F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1_000_000)) < int(min(1.0, fraction) * 1_000_000)
+
+
+def sample_of_each(df: DataFrame, group: str, key: str, most_rows: int) -> DataFrame:
+    """A stable sample of about ``most_rows`` rows of each group, all of a smaller one and never none.
+
+    Rows with an equal ``key`` are in it together. ``group`` must not be null and has few values.
+    """
+    place = F.xxhash64(key, F.lit("sample")) / float(1 << 64) + 0.5
+    sizes = df.groupBy(F.col(group).alias("_group")).agg((most_rows / F.count("*")).alias("_part"), F.min(place).alias("_least"))
+    return df.join(F.broadcast(sizes), F.col(group) == F.col("_group")) \
+        .where(place <= F.greatest("_part", "_least")).select(*df.columns)

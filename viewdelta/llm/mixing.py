@@ -8,6 +8,8 @@ row per document, and the rates stay where the documents are.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer, StringIndexer
@@ -15,26 +17,27 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewdelta.llm.common import read_table, share, written
+from viewdelta.llm.common import read_table, sample_of_each, written
 
 
 def domain_members(docs: DataFrame, labelled: DataFrame, domain: str, text: str = "text",
-                   max_labelled: int = 10_000) -> tuple[DataFrame, list[str]]:
+                   max_labelled: int = 2_500) -> tuple[DataFrame, list[str]]:
     """``docs`` with ``_tokens`` and one membership column ``_p0, _p1, ...`` for each domain named.
 
-    The classifier learns from a stable sample of at most about ``max_labelled`` rows whose domain
-    is known.
+    The classifier learns from a stable sample of about ``max_labelled`` rows of each domain, so that
+    rare ones are learned too. The memberships are then weighed by the domains' real sizes.
     """
     words = F.filter(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    labelled = labelled.where(F.col(domain).isNotNull())
+    labelled = labelled.where(F.col(domain).isNotNull() & F.col(text).isNotNull()) \
+        .select(F.col(domain).cast("string").alias(domain), text)
     sizes = labelled.groupBy(domain).count().orderBy(domain).collect()
-    names, rows = [r[0] for r in sizes], sum(r["count"] for r in sizes)
+    names = [r[0] for r in sizes]
     if len(names) < 2:  # nothing to tell apart
         return docs.withColumn("_tokens", F.size(words)).withColumn("_p0", F.lit(1.0)), names or [""]
-    sample = written(labelled.where(F.col(text).isNotNull() & share(F.col(text), max_labelled / rows))
+    sample = written(sample_of_each(labelled, domain, text, max_labelled)
                      .select(words.alias("_w"), F.col(domain).alias("_d")), "labelled-sample")
-    if sample.select("_d").distinct().count() < 2:
-        return docs.withColumn("_tokens", F.size(words)).withColumn("_p0", F.lit(1.0)), names[:1]
+    drawn = {r[0]: r["count"] for r in sample.groupBy("_d").count().collect()}
+    stands_for = {r[0]: r["count"] / drawn[r[0]] for r in sizes}
     model = Pipeline(stages=[
         HashingTF(inputCol="_w", outputCol="_f", numFeatures=1 << 12), Normalizer(inputCol="_f", outputCol="_x"),
         StringIndexer(inputCol="_d", outputCol="_y", stringOrderType="alphabetAsc"),
@@ -43,9 +46,11 @@ def domain_members(docs: DataFrame, labelled: DataFrame, domain: str, text: str
     out = docs.withColumn("_w", words)
     for stage in (model.stages[0], model.stages[1], model.stages[3]):
         out = stage.transform(out)
-    out = out.withColumn("_tokens", F.size("_w")).withColumn("_p", vector_to_array("_p"))
-    out = out.withColumns({f"_p{k}": F.col("_p")[k] for k in range(len(names))})
-    return out.drop("_w", "_f", "_x", "_p", "rawPrediction", "prediction"), names
+    out = out.withColumn("_tokens", F.size("_w")).withColumn(
+        "_p", F.zip_with(vector_to_array("_p"), F.array(*(F.lit(stands_for[n]) for n in names)), lambda p, n: p * n))
+    out = out.withColumn("_all", F.aggregate("_p", F.lit(0.0), lambda a, b: a + b))
+    out = out.withColumns({f"_p{k}": F.col("_p")[k] / F.col("_all") for k in range(len(names))})
+    return out.drop("_w", "_f", "_x", "_p", "_all", "rawPrediction", "prediction"), names
 
 
 def fit_rates(members: DataFrame, targets: list[float], rounds: int = 60, tolerance: float = 1e-4) -> Column:
@@ -79,6 +84,9 @@ def mix_domains(docs: DataFrame, labelled: DataFrame, carry: list[str] | None =
     have the name of an added column are replaced.
     """
     members, names = domain_members(docs, labelled, domain, text)
+    missing = sorted(n for n, w in (weights or {}).items() if w and n not in names)
+    if missing:
+        warnings.warn(f"No labelled text for these domains, so the mix can't aim at them: {', '.join(missing)}")
     columns = [f"_p{k}" for k in range(len(names))]
     kept = [c for c in carry or docs.columns if c.lower() not in ("n_tokens", "memberships", "rate")]
     light = text not in kept
