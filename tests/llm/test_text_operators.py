@@ -9,6 +9,7 @@ import pytest
 
 from viewdelta.llm import toxicity
 from viewdelta.llm.decontamination import find_benchmark_text
+from viewdelta.llm.language_id import fit_profiles
 from viewdelta.llm.language_model import score_texts
 from viewdelta.llm.line_quality import clean_lines
 from viewdelta.llm.main_text import extract_main_text, fit_trees
@@ -192,6 +193,10 @@ def test_rare_domain_keeps_its_target(spark):
     assert min(own[i] for i in range(3)) > 10 * max(own[i] for i in range(3, 5000))
 
 
+def test_rare_language_has_a_profile(spark):
+    assert fit_profiles(with_rare_label(spark))[0] == ["x", "y", "z"]
+
+
 def test_preferences_share_a_prompt(spark):
     # Made-up turns.
     turns = [(1, side, 0, "user", "Hi") for side in (True, False, False)] + [

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from viewdelta.llm.common import read_table, share, texts_of, with_columns_from, written
+from viewdelta.llm.common import read_table, sample_of_each, texts_of, with_columns_from, written
 
 BUCKETS = 1 << 16
 HIDDEN = re.compile(rb"(?is)<(script|style|head)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>")
@@ -29,11 +29,11 @@ def trigrams(text: bytes) -> np.ndarray:
 
 
 def fit_profiles(docs: DataFrame, text: str = "text", language: str = "lang",
-                 max_documents: int = 20_000) -> tuple[list[str], np.ndarray]:
-    """Languages and the log probabilities of trigram buckets in each, from a stable sample of at
-    most about ``max_documents`` rows whose language is known."""
+                 max_documents: int = 5_000) -> tuple[list[str], np.ndarray]:
+    """Languages and the log probabilities of trigram buckets in each, from a stable sample of about
+    ``max_documents`` rows of each language, so that rare ones have a profile too."""
     docs = docs.where(F.col(language).isNotNull() & F.col(text).isNotNull()).select(text, language)
-    sample = docs.where(share(F.col(text), max_documents / max(docs.count(), 1)))
+    sample = sample_of_each(docs, language, text, max_documents)
 
     def count(batches):
         for batch in batches:
