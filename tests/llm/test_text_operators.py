@@ -7,6 +7,7 @@ from math import exp, lgamma, log, pi
 import numpy as np
 import pytest
 
+from viewdelta.llm import similar_texts as similar_texts_module
 from viewdelta.llm import toxicity
 from viewdelta.llm.decontamination import find_benchmark_text
 from viewdelta.llm.language_id import fit_profiles
@@ -86,6 +87,30 @@ def test_similar_texts_match_all_pairs(docs):
     assert sorted(kept) == sorted({k for k in sets if k is not None and (least[k] == k or not sets[k])})
 
 
+def test_large_groups_are_searched_in_bounded_units(spark, monkeypatch):
+    # Made-up near copies of one text, and of a second one that shares three quarters with it.
+    pick, sizes, search = random.Random(9), [], similar_texts_module._search_units
+    base = [f"w{i}" for i in range(200)]
+    other = base[:150] + [f"v{i}" for i in range(50)]
+    near = lambda words, i: " ".join(f"x{i}" if j == pick.randrange(200) else w for j, w in enumerate(words)) + f" end{i}"
+    rows = [(i, near(other if i % 4 == 0 else base, i)) for i in range(160)]
+
+    def measured(units, percent):
+        sizes.extend(r[0] for r in units.groupBy("unit").agg({"shingles": "count"}).select("count(shingles)").collect())
+        return search(units, percent)
+
+    monkeypatch.setattr(similar_texts_module, "UNIT", 4_000)
+    monkeypatch.setattr(similar_texts_module, "_search_units", measured)
+    got = {r.doc_id: r.component for r in similar_texts(spark.createDataFrame(rows, "doc_id long, text string"), size=1, percent=80).collect()}
+    sets, label = [set(t.split()) for _, t in rows], list(range(160))
+    for a in range(160):
+        for b in range(a):
+            if label[a] != label[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((label[a], label[b]))
+                label = [low if x == high else x for x in label]
+    assert got == dict(enumerate(label)) and max(sizes) < 80
+
+
 def test_text_probabilities(docs):
     rows = {r.doc_id: r for r in score_texts(docs, docs, max_words=5).collect()}
     counts, total = {}, 0

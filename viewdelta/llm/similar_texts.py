@@ -8,8 +8,9 @@
 3. Groups are searched in units of bounded size: short inverted lists are merged, long ones probed,
    and sets that reach the required overlap are linked. A set isn't compared with those it is
    already connected to, so a group of copies costs a link each, not one for each pair.
-4. Groups too large for a unit are searched in blocks. What isn't connected to the bulk of its group
-   then visits the other blocks in which a set shares a part with it.
+4. Groups too large for a unit are searched in blocks, and a few sets of each block link its bulk to
+   that of the first. What isn't connected to the bulk of its group then visits the other blocks in
+   which a set shares a part with it, in rounds of bounded size.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from viewdelta.operators.components import connected_components
 
 #: Shingles that one task compares at a time.
 UNIT = 3_000_000
+#: Sets of a block's largest component that look for a link to the first block.
+FEW = 8
 #: Similar sets agree on more than this many parts, plus a tenth of those they may differ in. Parts with
 #: fewer than ``SLIGHT`` shingles often agree by chance and are left out where that can't hide a pair.
 SPARE, SLIGHT = 3, 2
@@ -141,6 +144,22 @@ def _search_units(units: DataFrame, percent: int) -> DataFrame:
     return units.select("unit", "print", "shingles", "asked", "whole").groupBy("unit").applyInArrow(search, "u long, v long")
 
 
+def _visit_blocks(split: DataFrame, visits: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between the sets of ``visits`` (``print, group, block``) and those that lie in the block.
+
+    A block's visitors come in rounds of about ``UNIT`` shingles, so that no task grows with the group.
+    """
+    visits = written(visits.join(split.select("print", "n", "whole"), "print"), "block-visits")
+    rounds = visits.groupBy("group", "block").agg((F.floor(F.sum("n") / UNIT) + 1).alias("rounds"))
+    guests = visits.join(rounds, ["group", "block"]).withColumn("round", F.pmod(F.xxhash64("print"), "rounds"))
+    hosts = split.join(rounds, ["group", "block"]) \
+        .withColumn("round", F.explode(F.sequence(F.lit(0).cast("long"), F.col("rounds") - 1)))
+    unit = F.xxhash64("group", "block", "round").alias("unit")
+    meet = guests.select(unit, "print", "whole", F.lit(True).alias("asked")).unionByName(
+        hosts.select(unit, "print", "whole", F.lit(False).alias("asked")))
+    return written(_search_units(meet.join(sets, "print"), percent), "similar-links")
+
+
 def _components(edges: DataFrame) -> DataFrame:
     """``print, component`` of every set on an edge."""
     if edges.isEmpty():
@@ -242,8 +261,16 @@ def _linked_sets(docs: DataFrame, rows: DataFrame, key: str, text: str, size: in
     split = members.where("blocks > 1")
     if split.isEmpty():
         return components
+    # Each block's largest component is mostly part of one: a few of its sets find the link to the first block.
+    split = written(split.join(components, "print", "left").withColumn("whole", F.coalesce("component", "print"))
+                    .drop("component"), "split-groups")
+    bulk = split.groupBy("group", "block", "whole").agg(F.sort_array(F.collect_list("print")).alias("prints")) \
+        .groupBy("group", "block").agg(F.max_by("prints", F.struct(F.size("prints"), "whole")).alias("prints"))
+    few = bulk.where("block > 0").select(F.explode(F.slice("prints", 1, FEW)).alias("print"), "group", F.lit(0).cast("long").alias("block"))
+    links = links.unionByName(_visit_blocks(split, few, sets, percent))
+    components = written(_components(links), "similar-components")
     # What isn't in the largest component of its group may have links to other blocks.
-    split = split.join(components, "print", "left").withColumn("whole", F.coalesce("component", "print"))
+    split = split.drop("whole").join(components, "print", "left").withColumn("whole", F.coalesce("component", "print"))
     largest = split.groupBy("group", "whole").agg(F.count("*").alias("n_sets")).groupBy("group") \
         .agg(F.max_by("whole", F.struct("n_sets", "whole")).alias("largest"))
     split = written(split.join(largest, "group").withColumn("asked", F.col("whole") != F.col("largest")), "split-groups")
@@ -253,12 +280,7 @@ def _linked_sets(docs: DataFrame, rows: DataFrame, key: str, text: str, size: in
     held = parts.join(split.select("print", "group", "block", "asked"), "print")
     visits = held.where("asked").select("part", "print", F.col("block").alias("own")).join(
         held.select("part", "group", "block").distinct(), "part").where("block <> own").select("print", "group", "block").distinct()
-    visits = visits.join(split.select("print", "whole"), "print").withColumn("asked", F.lit(True))
-    hosts = split.select("print", "group", "block", "whole").join(visits.select("group", "block").distinct(), ["group", "block"]) \
-        .withColumn("asked", F.lit(False))
-    meet = visits.unionByName(hosts).join(sets, "print") \
-        .select(F.xxhash64("group", "block").alias("unit"), "print", "shingles", "asked", "whole")
-    more = written(_search_units(meet, percent), "similar-links")
+    more = _visit_blocks(split, visits, sets, percent)
     return components if more.isEmpty() else _components(links.unionByName(more))
 
 
