@@ -16,6 +16,8 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "spark.viewdelta.output.dir"
+# Folders that ``new_run_dir`` has named in this process.
+_own_run_dirs: set[str] = set()
 
 
 def build_session(master: str | None = None, app_name: str = "viewdelta",
@@ -75,7 +77,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A folder no earlier run used, below the checkpoint root, for intermediate state."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
-    return f"{checkpoint_root(spark)}/viewdelta/{purpose}/{stamp}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/viewdelta/{purpose}/{stamp}-{uuid.uuid4().hex[:12]}"
+    _own_run_dirs.add(path)
+    return path
+
+
+def discard_run_dir(spark: SparkSession, path: str) -> None:
+    """Delete intermediate state that nothing reads any more.
+
+    Only a folder that :func:`new_run_dir` named in this process is deleted; any other is left alone.
+    """
+    if path in _own_run_dirs:
+        _own_run_dirs.discard(path)
+        _file_system(spark, path).delete(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path), True)
 
 
 def output_root(spark: SparkSession) -> str:
@@ -102,8 +116,11 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}/run-{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a folder or file exists, through the Hadoop file system the path names."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    return _file_system(spark, path).exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path))
