@@ -67,6 +67,20 @@ def texts_of(batch: pa.RecordBatch, column: str) -> list[bytes]:
     return [x or b"" for x in batch.column(batch.schema.get_field_index(column)).cast(pa.binary()).to_pylist()]
 
 
+def text_pieces(batch: pa.RecordBatch, column: str, most_bytes: int = 4_000_000) -> Iterator[list[bytes]]:
+    """The texts of a batch, as many at once as ``most_bytes`` hold, one at least."""
+    piece, size = [], 0
+    for at in range(0, batch.num_rows, 100):
+        for text in texts_of(batch.slice(at, 100), column):
+            if piece and size + len(text) > most_bytes:
+                yield piece
+                piece, size = [], 0
+            piece.append(text)
+            size += len(text)
+    if piece:
+        yield piece
+
+
 def spans_of(hit: np.ndarray) -> list[dict]:
     edges = np.flatnonzero(np.diff(np.concatenate([[0], hit > 0, [0]]))).tolist()
     return [{"start": a, "stop": b} for a, b in zip(edges[::2], edges[1::2])]
