@@ -7,7 +7,7 @@ from math import floor
 import pytest
 
 from viewdelta.llm import vector_clusters
-from viewdelta.llm.vector_clusters import cluster_vectors
+from viewdelta.llm.vector_clusters import PackedVectors, cluster_vectors
 
 
 def plain(rows, k, rounds, dims):
@@ -41,6 +41,20 @@ def test_clusters_equal_plain_k_means(spark, monkeypatch, scale):
     assert all(r.cluster_inertia == sum(w[2] for w in want if w[1] == r.cluster) for r in got[:20])
 
 
+def test_rounds_leave_the_blocks_in_place(spark):
+    """Only the heaps are exchanged when a round joins them with the vectors."""
+    df = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(50)], "vec_id long, embedding array<float>")
+    packed = PackedVectors(df, "vec_id", "embedding", 2, 1024, 4, "3")
+    heaps = packed.blocks.selectExpr("block", "vectors AS owner", "vectors AS gap", "vectors AS heap").repartition(3)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = packed.joined(heaps)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        packed.drop()
+    assert plan.count("Exchange hashpartitioning(block") == 1
+
+
 def test_few_or_no_vectors(spark):
     schema = "vec_id long, embedding array<float>"
     assert cluster_vectors(spark.createDataFrame([], schema), dims=2).count() == 0

@@ -240,10 +240,10 @@ def cluster_vectors(vectors: DataFrame, k: int = 8, rounds: int = 10, dims: int
     for folder in folders:
         discard_run_dir(spark, folder)
     found = spark.read.schema(found.schema).parquet(path)
-    places = spark.createDataFrame([(i, p) for i, p in enumerate(now.place.tolist())], "cluster int, centroid array<long>")
-    sums = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
-    inertia = sums.agg(F.sum("cluster_inertia").alias("inertia"))
-    clusters = sums.join(places, "cluster").crossJoin(inertia)  # one row for each of the k clusters
+    sums = {r["cluster"]: r["inertia"] for r in  # one row for each of the k clusters
+            found.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    clusters = spark.createDataFrame([(i, n, sum(sums.values()), now.place[i].tolist()) for i, n in sums.items()],
+                                     "cluster int, cluster_inertia long, inertia long, centroid array<long>")
     return found.join(F.broadcast(clusters), "cluster").select(
         key, "cluster", "distance", "cluster_inertia", "inertia", "centroid")
 
