@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewdelta.llm.common import WordPrints, fold, mix, read_table, texts_of, written
@@ -95,12 +95,30 @@ def most_frequent(counts: DataFrame, n: str, at_most: int, weight: str = "1") ->
     return counts.where(F.col(n) >= (1 << least))
 
 
-def _log_gamma(x: Column) -> Column:
-    product = x
+def _log_gamma(x: np.ndarray) -> np.ndarray:
+    product = x.copy()
     for i in range(1, 6):
-        product = product * (x + i)
+        product *= x + i
     y = x + 6
-    return (y - 0.5) * F.log(y) - y + 0.9189385332046727 + 1 / (12 * y) - 1 / (360 * y * y * y) - F.log(product)
+    return (y - 0.5) * np.log(y) - y + 0.9189385332046727 + 1 / (12 * y) - 1 / (360 * y * y * y) - np.log(product)
+
+
+def _coded(level: DataFrame) -> DataFrame:
+    """``node, zeros, ones, code, stop`` from ``node, zeros, ones, split``: how well each context codes what
+    followed it, and the share of that which it has by itself. Without a ``split``, it has all."""
+
+    def run(batches):
+        for batch in batches:
+            zeros, ones, split = (batch.column(i).to_numpy(zero_copy_only=False).astype(float) for i in (1, 2, 3))
+            own = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
+            longest = np.isnan(split)
+            code = np.where(longest, own, np.logaddexp(own, np.where(longest, own, split)) - np.log(2))
+            stop = np.where(longest, 1.0, np.exp(own - code) / 2)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(code), pa.array(stop)],
+                                             names=["node", "zeros", "ones", "code", "stop"])
+
+    return level.select("node", "zeros", "ones", "split").mapInArrow(
+        run, "node long, zeros long, ones long, code double, stop double")
 
 
 def _decisions(runs: DataFrame) -> DataFrame:
@@ -119,19 +137,11 @@ def fit_contexts(runs: DataFrame) -> list[DataFrame]:
     the weights then pass down by joins.
     """
     level = _decisions(runs).groupBy("node").agg(
-        F.sum(F.col("n") * (1 - F.col("bit"))).alias("zeros"), F.sum(F.col("n") * F.col("bit")).alias("ones"))
+        F.sum(F.col("n") * (1 - F.col("bit"))).alias("zeros"), F.sum(F.col("n") * F.col("bit")).alias("ones"),
+        F.lit(None).cast("double").alias("split"))
     levels = []
     for depth in range(DEPTH, -1, -1):  # from the longest contexts: how well each subtree codes
-        zeros, ones = F.col("zeros").cast("double"), F.col("ones").cast("double")
-        own = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - float(np.log(np.pi))
-        level = level.withColumn("own", own)
-        if depth == DEPTH:
-            level = level.withColumns({"code": F.col("own"), "stop": F.lit(1.0)})
-        else:
-            both = F.greatest("own", "split") + F.log1p(F.exp(-F.abs(F.col("own") - F.col("split"))))
-            level = level.withColumn("code", both - float(np.log(2))) \
-                .withColumn("stop", F.exp(F.col("own") - F.col("code")) / 2)
-        level = written(level.select("node", "zeros", "ones", "code", "stop"), "context-codes")
+        level = written(_coded(level), "context-codes")
         levels.insert(0, level)
         level = level.groupBy(F.col("node").bitwiseAND((1 << 8 * depth) - 1).alias("node")).agg(
             F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("code").alias("split"))
@@ -173,7 +183,7 @@ def look_up(keys: np.ndarray, known: np.ndarray, value: np.ndarray) -> tuple[np.
 
 
 def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text",
-                max_runs: int = 1_000_000, max_words: int = 500_000) -> DataFrame:
+                max_runs: int = 250_000, max_words: int = 250_000) -> DataFrame:
     """Token counts and log10 probabilities of every text under models of the ``training`` texts.
 
     Gives ``key``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` (words, additive
