@@ -28,7 +28,9 @@ ANY_WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 #: Runs of words: from the first's number up to that after the last.
 SPANS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("stop", T.IntegerType())]))
 #: Distinct words whose fingerprints a task remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 100_000
+#: Rows that a task turns into Python objects at once.
+ROWS_AT_ONCE = 1_000
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -67,6 +69,11 @@ def texts_of(batch: pa.RecordBatch, column: str) -> list[bytes]:
     return [x or b"" for x in batch.column(batch.schema.get_field_index(column)).cast(pa.binary()).to_pylist()]
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that a worker's memory doesn't depend on Spark's settings."""
+    return (batch.slice(at, ROWS_AT_ONCE) for batch in batches for at in range(0, batch.num_rows, ROWS_AT_ONCE))
+
+
 def text_pieces(batch: pa.RecordBatch, column: str, most_bytes: int = 4_000_000) -> Iterator[list[bytes]]:
     """The texts of a batch, as many at once as ``most_bytes`` hold, one at least."""
     piece, size = [], 0
@@ -114,7 +121,7 @@ def with_columns_from(df: DataFrame, added: T.StructType,
         waiting = []
 
         def remember():
-            for batch in batches:
+            for batch in slices(batches):
                 waiting.append(batch)
                 yield batch
 

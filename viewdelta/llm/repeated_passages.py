@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from viewdelta.llm.common import (ANY_WORD, SPANS, WordPrints, ngram_prints, read_table, sent_whole, spans_of, texts_of,
-                                  with_columns_from, without_spans, written)
+from viewdelta.llm.common import (ANY_WORD, SPANS, WordPrints, ngram_prints, read_table, sent_whole, slices, spans_of,
+                                  texts_of, with_columns_from, without_spans, written)
 
 PREFIX = 6
 #: Suffixes of one prefix beyond which the prefix is lengthened, and stretches dealt to a task.
@@ -84,7 +84,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
 
     def outline(batches):
         prints = WordPrints()
-        for batch in batches:
+        for batch in slices(batches):
             places = [window_prefixes(prints.of(t.split()), window)[1] for t in texts_of(batch, "_text")]
             lists = []
             for p in places:  # twice is enough to know a prefix as repeated

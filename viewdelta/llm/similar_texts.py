@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewdelta.llm.common import WordPrints, mix, ngram_prints, read_table, sent_whole, texts_of, written
+from viewdelta.llm.common import WordPrints, mix, ngram_prints, read_table, sent_whole, slices, texts_of, written
 from viewdelta.operators.components import connected_components
 
 #: Shingles that one task compares at a time.
@@ -201,7 +201,7 @@ def _labelled(docs: DataFrame, key: str, text: str, size: int, percent: int) ->
 
     def outline(batches):
         prints = WordPrints()
-        for batch in batches:
+        for batch in slices(batches):
             sets = [shingle_set(t.lower().split(), size, prints) for t in texts_of(batch, "_text")]
             whole = [int(mix(s * np.uint64(0xD6E8FEB86659FD93)).sum(dtype=np.uint64)) if len(s) else None for s in sets]
             low = [low_hashes(s, percent) for s in sets]
@@ -234,7 +234,7 @@ def _linked_sets(docs: DataFrame, rows: DataFrame, key: str, text: str, size: in
 
     def deal(batches):
         prints = WordPrints()
-        for batch in batches:
+        for batch in slices(batches):
             own = [shingle_set(t.lower().split(), size, prints) for t in texts_of(batch, "_text")]
             parts = [part_prints(s, percent) for s in own]
             yield pa.RecordBatch.from_arrays([

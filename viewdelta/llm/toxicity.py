@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from viewdelta.llm.common import PLAIN_WORDS, REMEMBERED_WORDS, fold, read_table, share, texts_of, with_columns_from
+from viewdelta.llm.common import PLAIN_WORDS, REMEMBERED_WORDS, fold, read_table, share, slices, texts_of, with_columns_from
 
 PASSAGES = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("stop", T.IntegerType()),
                                      T.StructField("surprise", T.DoubleType())]))
@@ -157,7 +157,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     def measured(rows_of):
         def run(batches):
             import pyarrow as pa
-            for batch in batches:
+            for batch in slices(batches):
                 rows = [rows_of(x) for x in texts_of(batch, "_text")]
                 yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.float64()) for c in zip(*rows)), batch.column(1)]
                                                  if rows else [pa.array([], pa.float64())] * 2 + [batch.column(1)],
