@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from viewdelta.functions.keys import encode_values
+from viewdelta.operators.component_index import IndexedTables, stored_components
 from viewdelta.operators.graph import (NODE_COLUMNS, Link, link_incidence, prepare_incidence,
                                        stored_incidence, toward)
 from viewdelta.session import new_run_dir
@@ -260,8 +261,11 @@ def propagate(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]]
     rows deleted or re-pointed since the stored result was built.
     """
     ends = end_tables(keys, links)
-    if ends and stored is None and max_rounds is None and not with_hops:
-        return _propagate_inside(tables, keys, links, seeds, ends)
+    if max_rounds is None and not with_hops:
+        if stored is not None:
+            return IndexedTables(tables, keys, links, stored_components(stored, stored_keys)).closure(seeds)
+        if ends:
+            return _propagate_inside(tables, keys, links, seeds, ends)
     inc = closure_incidence(tables, keys, links, stored, stored_keys)
     out = expand(seeds.select(*NODE_COLUMNS), inc, max_rounds=max_rounds)
     cols = NODE_COLUMNS + (["hops"] if with_hops else [])

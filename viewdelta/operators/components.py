@@ -72,9 +72,35 @@ def connected_components(edges: DataFrame, max_rounds: int | None = None, state_
     raise RuntimeError(f"components not converged after {max_rounds} rounds")
 
 
+def hanging_components(edges: DataFrame) -> DataFrame:
+    """As :func:`connected_components`, for graphs in which most nodes hang on a single other one.
+
+    Contracts hang on their project, and most projects on their supplier. Such nodes never join two
+    groups, so they stay out of the rounds and get the component of their only neighbour at the end.
+    """
+    run = new_run_dir(edges.sparkSession, "components")
+    read = edges.sparkSession.read.parquet
+    edges.select(F.least("u", "v").alias("small"), F.greatest("u", "v").alias("big")) \
+        .where(F.col("small") != F.col("big")).distinct().write.parquet(f"{run}/edges")
+    e = read(f"{run}/edges")
+    both = e.select(F.col("big").alias("node"), F.col("small").alias("other")).unionByName(
+        e.select(F.col("small").alias("node"), F.col("big").alias("other")))
+    both.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("other").alias("other")).write.parquet(f"{run}/nodes")
+    nodes = read(f"{run}/nodes")
+    inner = nodes.where("n > 1").select("node")
+    core = e.join(inner.select(F.col("node").alias("small")), "small", "left_semi") \
+        .join(inner.select(F.col("node").alias("big")), "big", "left_semi")
+    found = connected_components(core.select(F.col("small").alias("u"), F.col("big").alias("v")), state_dir=f"{run}/core")
+    hub = F.when(F.col("n") > 1, F.col("node")).otherwise(F.col("other")).alias("hub")
+    grouped = nodes.select("node", hub).join(found.select(F.col("node").alias("hub"), "component"), "hub", "left") \
+        .select("node", F.coalesce("component", "hub").alias("hub"))
+    names = grouped.groupBy("hub").agg(F.least("hub", F.min("node")).alias("component"))
+    return grouped.join(names, "hub").select("node", "component")
+
+
 def label_components(nodes: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """``table_name, key, component`` for every node; a node without edges is its own component."""
-    cc = connected_components(edges, max_rounds)
+    cc = hanging_components(edges) if max_rounds is None else connected_components(edges, max_rounds)
     labelled = nodes.select("table_name", "key", node_label().alias("node")).distinct()
     return labelled.join(cc, "node", "left").select(
         "table_name", "key", F.coalesce(F.col("component"), F.col("node")).alias("component"))
