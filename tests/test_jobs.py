@@ -138,11 +138,11 @@ def test_refresh_mode_and_share(spark):
     mode = refresh.refresh_mode(spark, d).first()
     assert mode["mode"] in ("full", "incremental") and 0 <= mode["impacted_share"] <= 1
     stats = {r["table_name"]: r for r in refresh.refresh_stats(spark, d).collect()}
-    for r in refresh.approx_closure_share(spark, d).collect():
+    for r in components.approx_closure_share(spark, d).collect():
         true = stats[r["table_name"]]
         assert abs(r["estimated_share"] - true["impacted_rows"] / true["total_rows"]) <= 0.1
         assert r["sampled_impacted_rows"] <= true["impacted_rows"]
-    for r in refresh.approx_closure_share(spark, d, fraction=1.0).collect():
+    for r in components.approx_closure_share(spark, d, fraction=1.0).collect():
         assert r["estimated_impacted_rows"] == stats[r["table_name"]]["impacted_rows"]
 
 

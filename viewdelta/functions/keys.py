@@ -36,11 +36,6 @@ def encode_values(cols: Sequence[str | Column]) -> Column:
     return F.concat(*[value_token(c) for c in cols])
 
 
-def key_text(cols: Sequence[str | Column]) -> Column:
-    """Alias of :func:`encode_values` used where a primary key becomes the ``key`` column."""
-    return encode_values(cols)
-
-
 def is_canonical_uuid(c: str | Column) -> Column:
     """True when the value is exactly a lower-case canonical UUID."""
     return _col(c).rlike(CANONICAL_UUID)

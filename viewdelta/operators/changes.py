@@ -9,6 +9,7 @@ pushed into the Parquet scan.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,6 +68,23 @@ def late_keys(logs: Mapping[str, tuple[DataFrame, str]], cutoff) -> DataFrame:
     return stacked(logs, pick).select(*KEY_SET_COLUMNS).distinct()
 
 
+def recent_changes(logs: Mapping[str, tuple[DataFrame, str]], cutoff) -> DataFrame:
+    """``table_name, key, load_ts`` of every log row that changed or landed at or after ``cutoff``.
+
+    Rows without a change time count by when they landed; null keys are kept.
+    """
+    recent = (F.col(UPDATE_TS) >= ts_literal(cutoff)) | (F.col(LOAD_TS) >= ts_literal(cutoff))
+    return stacked(logs, lambda df, k: df.where(recent).select(F.col(k).cast("string").alias("key"), LOAD_TS)) \
+        .select(*KEY_SET_COLUMNS, LOAD_TS)
+
+
+def readable_keys(changes: DataFrame) -> DataFrame:
+    """Distinct non-null keys, each as written and also without outer spaces and with A-Z in lower case."""
+    plain = F.translate(F.trim("key"), ascii_uppercase, ascii_lowercase)
+    return changes.where(F.col("key").isNotNull()).select(
+        "table_name", F.explode(F.array("key", plain)).alias("key")).distinct()
+
+
 def accumulate_keys(old: DataFrame, new: DataFrame) -> DataFrame:
     """Set union of two ``(table_name, key)`` sets."""
     return old.select(*KEY_SET_COLUMNS).unionByName(new.select(*KEY_SET_COLUMNS)).distinct()

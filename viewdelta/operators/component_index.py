@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewdelta.functions.keys import encode_values
-from viewdelta.operators.components import connected_components, hub_edges, label_components, node_label
+from viewdelta.operators.components import connected_components, hub_edges, label_components, node_label, row_label
 from viewdelta.operators.graph import NODE_COLUMNS, Link, link_incidence
 from viewdelta.session import new_run_dir
 
@@ -35,11 +35,10 @@ def table_keys(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]
 
 def stored_components(stored: DataFrame, key_cols: Mapping[str, str]) -> DataFrame:
     """The index of a stored joined result: keys that share a row are connected."""
-    labels = {t: F.when(F.col(c).isNotNull(), F.concat(F.lit(f"{t}:"), F.col(c).cast("string"))) for t, c in key_cols.items()}
-    first = F.coalesce(*labels.values())
-    ends = F.explode(F.array(*[F.struct(F.lit(t).alias("table_name"), F.col(c).cast("string").alias("key"), labels[t].alias("u"))
+    ends = F.explode(F.array(*[F.struct(F.lit(t).alias("table_name"), F.col(c).cast("string").alias("key"))
                                for t, c in key_cols.items()]))
-    pairs = stored.select(first.alias("v"), ends.alias("_n")).select("_n.*", "v").where("u IS NOT NULL")
+    pairs = stored.select(row_label(key_cols).alias("v"), ends.alias("_n")).select("_n.*", "v") \
+        .where("key IS NOT NULL").withColumn("u", node_label())
     return label_components(pairs, pairs.where("u <> v").select("u", "v"))
 
 

@@ -11,9 +11,10 @@ so the plan does not grow and a lost executor costs one round at most.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewdelta.operators.graph import GROUP_SIDE
@@ -25,6 +26,11 @@ def node_label(table_col: str = "table_name", key_col: str = "key"):
     return F.concat(F.col(table_col), F.lit(":"), F.col(key_col))
 
 
+def row_label(key_cols: Mapping[str, str]) -> Column:
+    """Label of the first key that a joined row holds, null if it holds none."""
+    return F.coalesce(*[F.concat(F.lit(f"{table}:"), F.col(col).cast("string")) for table, col in key_cols.items()])
+
+
 def hub_edges(incidence: DataFrame) -> DataFrame:
     """Edges ``(u, v)`` linking each row to the smallest row sharing its value across a link.
 

@@ -112,17 +112,18 @@ def toward(side):
     return F.when(side == GROUP_SIDE, F.lit(GROUP_SIDE)).otherwise(F.lit(1) - side).cast("int")
 
 
-def stored_incidence(stored: DataFrame, key_cols: Mapping[str, str], link_id: int) -> DataFrame:
+def stored_incidence(stored: DataFrame, key_cols: Mapping[str, str] | Sequence[tuple[str, str]], link_id: int) -> DataFrame:
     """Incidence making all keys that share one row of a stored result mutually adjacent.
 
     A stored joined row records who was joined with whom at the last refresh; following it
     finds former partners of rows deleted or re-pointed since. The group value is the row's own
     key tuple (null-safe tokens); each non-null member is listed once, on the group side, and a
-    walk from any member reaches all the others.
+    walk from any member reaches all the others. ``key_cols`` may list a table more than once.
     """
-    hub = F.concat(*[value_token(c) for c in key_cols.values()])
+    key_cols = list(key_cols.items()) if isinstance(key_cols, Mapping) else key_cols
+    hub = F.concat(*[value_token(c) for _, c in key_cols])
     parts = []
-    for table, col in key_cols.items():
+    for table, col in key_cols:
         parts.append(stored.where(F.col(col).isNotNull()).select(
             F.lit(table).alias("table_name"), F.col(col).cast("string").alias("key"),
             F.lit(link_id).cast("int").alias("link_id"), F.lit(GROUP_SIDE).cast("int").alias("side"),

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -162,22 +163,68 @@ def resolve_links(steps: Sequence[WorkflowStep], table_columns: Mapping[str, Seq
     return links
 
 
-def evaluate_steps(tables: Mapping[str, DataFrame], steps: Sequence[WorkflowStep]) -> DataFrame:
-    """Evaluate the steps as written (declared join types) and return the last target."""
-    results: dict[str, DataFrame] = {}
-    out = None
-    for st in steps:
-        left = results.get(st.left_table, tables.get(st.left_table))
-        right = results.get(st.right_table, tables.get(st.right_table))
-        if left is None or right is None:
-            raise ValueError(f"step {st.target!r} names an unknown table")
-        if st.left_table == st.right_table:
-            raise ValueError(f"step {st.target!r}: evaluate a self join on aliased copies")
-        la, ra = left.alias("_l"), right.alias("_r")
+def use_column(column: str, use: int) -> str:
+    """Name of a column in a joined table: as it is for a table's first use, then numbered."""
+    return column if use == 1 else f"{column}__{use}"
+
+
+@dataclass(frozen=True)
+class Joined:
+    """A joined table, and which use of which base table it is made of, in join order."""
+
+    rows: DataFrame
+    uses: tuple[tuple[str, int], ...]
+
+    def key_columns(self, keys: Mapping[str, str]) -> list[tuple[str, str]]:
+        """Base table and key column of each use."""
+        return [(table, use_column(keys[table], use)) for table, use in self.uses]
+
+
+def _beside(right: Joined, left: Joined, tables: Mapping[str, DataFrame]) -> Joined:
+    """``right`` with columns that ``left`` doesn't have: uses of the same table get new numbers."""
+    taken, uses, names = set(left.uses), [], {}
+    for table, use in right.uses:
+        number = next(n for n in count(1) if (table, n) not in taken)
+        taken.add((table, number))
+        uses.append((table, number))
+        if number != use:
+            names |= {use_column(c, use): use_column(c, number) for c in tables[table].columns}
+    rows = right.rows.select(*[F.col(f"`{c}`").alias(names.get(c, c)) for c in right.rows.columns]) if names else right.rows
+    return Joined(rows, tuple(uses))
+
+
+def join_all(tables: Mapping[str, DataFrame], steps: Sequence[WorkflowStep], how: str | None = None) -> list[Joined]:
+    """The result of every step, in order, with the declared join types or all with ``how``.
+
+    A step that names a target reads what that target's latest step gave. A table may be joined any number
+    of times, also with itself; a column that several uses have is that of the first.
+    """
+    made: dict[str, Joined] = {}
+    results = []
+
+    def named(name: str, step: WorkflowStep) -> Joined:
+        if name in made:
+            return made[name]
+        if name not in tables:
+            raise ValueError(f"step {step.target!r} names an unknown table")
+        return Joined(tables[name], ((name, 1),))
+
+    def column(joined: Joined, name: str) -> str:
+        return next((use_column(name, use) for table, use in joined.uses if name in tables[table].columns), name)
+
+    for step in steps:
+        left, right = named(step.left_table, step), named(step.right_table, step)
+        right = _beside(right, left, tables)
         cond = None
-        for lc, rc in zip(st.left_cols, st.right_cols):
-            term = F.col(f"_l.`{lc}`") == F.col(f"_r.`{rc}`")
+        for lc, rc in zip(step.left_cols, step.right_cols):
+            term = F.col(f"_l.`{column(left, lc)}`") == F.col(f"_r.`{column(right, rc)}`")
             cond = term if cond is None else cond & term
-        out = la.join(ra, cond, st.how)
-        results[st.target] = out
-    return out
+        rows = left.rows.alias("_l").join(right.rows.alias("_r"), cond, how or step.how)
+        made[step.target] = Joined(rows, left.uses + right.uses)
+        results.append(made[step.target])
+    return results
+
+
+def evaluate_steps(tables: Mapping[str, DataFrame], steps: Sequence[WorkflowStep]) -> DataFrame:
+    """Evaluate the steps as written (declared join types) and return the last target."""
+    return join_all(tables, steps)[-1].rows

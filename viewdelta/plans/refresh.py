@@ -16,16 +16,16 @@ from pyspark.sql import functions as F
 from viewdelta import session
 from viewdelta.functions.keys import ts_literal
 from viewdelta.operators.changes import accumulate_keys, late_keys, stacked
-from viewdelta.operators.closure import closure_incidence, expand, propagate as _propagate, restrict_to
-from viewdelta.operators.components import hub_edges, label_components
-from viewdelta.operators.graph import link_incidence, prepare_incidence
-from viewdelta.operators.refresh import apply_refresh as _apply, bag_difference, impacted_rows as _impacted
-from viewdelta.operators.workflow import WorkflowStep, evaluate_steps, join_steps, resolve_links
-from viewdelta.plans.procurement import (BASE_KEYS, C, CONTRACTS, MODULE_KEYS, MODULES, P, PROJECTS, REFRESHED_AT, S,
+from viewdelta.operators.closure import closure_incidence, expand, propagate as _propagate
+from viewdelta.operators.component_index import IndexedTables, stored_components
+from viewdelta.operators.refresh import (apply_refresh as _apply, bag_difference, change_feed, impacted_rows as _impacted,
+                                         touched_rows)
+from viewdelta.operators.workflow import evaluate_steps
+from viewdelta.plans.procurement import (C, CONTRACTS, MODULE_KEYS, MODULES, P, PROJECTS, REFRESHED_AT, S,
                                          STORED_VIEW, SUPPLIERS, VIEW_COLUMNS, VIEW_LINKS, VIEW_STEPS,
                                          VIEW_WORKFLOW, Procurement)
-from viewdelta.plans.workflows import document_status, parsed_documents, table_columns, workflow_links, workflow_steps
-from viewdelta.session import checkpoint_root, new_output_dir, output_root, path_exists
+from viewdelta.plans.workflows import workflow_links, workflow_steps
+from viewdelta.session import new_output_dir, output_root, path_exists
 from viewdelta.sources.changes import LOAD_TS, UPDATE_TS
 from viewdelta.sources.sinks import publish as _publish, write_new
 
@@ -189,11 +189,35 @@ def impacted_rows_full_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return _impacted(src.modules(), KEYS, steps, view_closure(src), FULL_CHAIN_COLUMNS)
 
 
+class ViewUpdate:
+    """What the changes to some keys do to a stored contract_view.
+
+    ``index`` says which keys share stored rows, directly or through others; it is worked out from the
+    stored rows unless the refresh that made them has left one (see :meth:`next_index`).
+    """
+
+    def __init__(self, src: Procurement, stored: DataFrame, seeds: DataFrame | None = None, index: DataFrame | None = None):
+        self.stored = stored.select(*VIEW_COLUMNS, REFRESHED_AT)
+        index = stored_components(stored, STORED_KEYS) if index is None else index
+        self.graph = IndexedTables(src.modules(), KEYS, VIEW_LINKS, index)
+        self.closure = self.graph.closure(src.seeds() if seeds is None else seeds)
+        self.fresh = _impacted(src.modules(), KEYS, VIEW_STEPS, self.closure, VIEW_COLUMNS)
+
+    def table(self, refreshed_at: str) -> DataFrame:
+        """Stored rows that the closure does not touch plus fresh rows for the closure."""
+        return _apply(self.stored, self.fresh, self.closure, STORED_KEYS, refreshed_at)
+
+    def feed(self) -> DataFrame:
+        """The rows inserted and deleted, found from the touched rows alone."""
+        return change_feed(touched_rows(self.stored, STORED_KEYS, self.closure), self.fresh, VIEW_COLUMNS)
+
+    def next_index(self) -> DataFrame:
+        return self.graph.updated(self.closure)
+
+
 def refreshed_view(src: Procurement, stored: DataFrame, seeds: DataFrame | None, refreshed_at: str) -> DataFrame:
-    """Stored rows the closure does not touch plus fresh rows for the closure."""
-    closure = view_closure(src, with_stored=True, seeds=seeds, stored=stored)
-    fresh = _impacted(src.modules(), KEYS, VIEW_STEPS, closure, VIEW_COLUMNS)
-    return _apply(stored.select(*VIEW_COLUMNS, REFRESHED_AT), fresh, closure, STORED_KEYS, refreshed_at)
+    """The stored contract_view brought up to date with the changed keys."""
+    return ViewUpdate(src, stored, seeds).table(refreshed_at)
 
 
 def apply_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,9 +238,11 @@ class ViewRefresh:
     refreshed table goes to a new folder ``<state_dir>/views/run-<id>``. The cutoff advances
     only through a ``succeeded`` record, written after the table is complete, so a stop at any
     point leaves the previous table and window in force and a rerun recomputes the same rows.
+    ``with_feed`` also writes what each run inserted and deleted, to ``<state_dir>/feeds/run-<id>``.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, state_dir: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, state_dir: str | None = None, with_feed: bool = False):
+        self.with_feed = with_feed
         self.spark = spark
         self.src = Procurement(spark, data_dir)
         if state_dir is None:
@@ -275,8 +301,10 @@ class ViewRefresh:
         until = self.newest_change(cutoff, started)
         self._record(run_id, "running", cutoff, until, started, None, None)
         try:
-            out = refreshed_view(self.src, stored, seeds, started)
-            out.write.mode("errorifexists").parquet(out_path)
+            update = ViewUpdate(self.src, stored, seeds)
+            update.table(started).write.mode("errorifexists").parquet(out_path)
+            if self.with_feed:
+                update.feed().write.parquet(f"{self.state_dir}/feeds/run-{run_id}")
         except Exception:
             self._record(run_id, "failed", cutoff, until, started, None, None)
             raise
@@ -324,128 +352,14 @@ def restart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.col("abandoned_runs"), F.lit(0)).cast("bigint").alias("abandoned_runs"))
 
 
-def multi_workflow_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Impacted keys of every valid, current workflow, found in one propagation pass.
-
-    Each workflow's links are resolved to base tables and its incidence rows are tagged with
-    the workflow name; seeds are tagged with every workflow naming their table. One scoped walk
-    then expands all workflows together. Skipped documents (invalid or superseded) are written
-    to a report folder with the reason.
-    """
-    src = Procurement(spark, data_dir)
-    checkpoint_root(spark)
-    status = document_status(src).checkpoint()
-    skipped = status.where((F.col("status") != "valid") | ~F.col("latest")).withColumn(
-        "skip_reason", F.when(F.col("status") != "valid", F.col("reason")).otherwise("superseded"))
-    current = status.where((F.col("status") == "valid") & F.col("latest")) \
-        .select("doc_id", "workflow_name").orderBy("workflow_name").collect()
-    # The join steps of the current documents: a few rows of configuration, fetched in one job.
-    ids = [row["doc_id"] for row in current]
-    steps: dict[str, list[WorkflowStep]] = {doc: [] for doc in ids}
-    for r in (join_steps(parsed_documents(src)).where(F.col("doc_id").isin(ids))
-              .orderBy("doc_id", "action_pos", "step_pos").collect()):
-        steps[r["doc_id"]].append(WorkflowStep.from_row(r))
-    cols = table_columns(src)
-    keys = {t: [c] for t, c in BASE_KEYS.items()}
-    tables = {t: src.table(t) for t in BASE_KEYS}
-    inc, named, first_id, rejected = None, [], 0, []
-    for row in current:
-        try:
-            links = resolve_links(steps[row["doc_id"]], cols)
-        except ValueError as reason:  # this document's joins can't be followed; the others' can
-            rejected.append((row["doc_id"], str(reason)))
-            continue
-        part = link_incidence(tables, keys, links, scope=row["workflow_name"], first_id=first_id)
-        first_id += len(links)
-        inc = part if inc is None else inc.unionByName(part)
-        named += [(row["workflow_name"], t) for t in sorted({n for l in links for n in (l.left, l.right)})]
-    unresolved = status.drop("reason").join(spark.createDataFrame(rejected, "doc_id string, reason string"), "doc_id") \
-        .withColumn("skip_reason", F.col("reason"))
-    skipped.unionByName(unresolved).write.parquet(new_output_dir(spark, "skipped_workflows"))
-    if inc is None:
-        return spark.createDataFrame([], "workflow_name string, table_name string, key string")
-    scopes = spark.createDataFrame(named, "scope string, table_name string")
-    seeds = src.seeds().join(scopes, "table_name")
-    reached = expand(seeds, prepare_incidence(inc))
-    return reached.select(F.col("scope").alias("workflow_name"), "table_name", "key")
-
-
-def approx_closure_share(spark: SparkSession, data_dir: str, fraction: float = 0.1) -> DataFrame:
-    """Estimate per table the share of rows a refresh will touch, from a sample of the seeds.
-
-    Seeds are sampled by a hash of their text, so reruns agree. One sampled seed already reaches its
-    whole group of connected rows, so a group with ``s`` seeds is found with probability
-    ``1 - (1 - fraction) ** s``; each group found counts its rows divided by that chance, which makes
-    the estimate unbiased (Horvitz and Thompson, 1952). It is capped at the table's size.
-    """
-    src = Procurement(spark, data_dir)
-    buckets = 10_000
-    keep = F.pmod(F.xxhash64("table_name", "key"), F.lit(buckets)) < F.lit(int(fraction * buckets))
-    seeds = src.seeds()
-    sample = seeds.where(keep)
-    closure = view_closure(src, seeds=sample)
-
-    def rows_of(tables):
-        return stacked({t: (df, MODULE_KEYS[t]) for t, df in tables.items()},
-                       lambda df, key: df.select(F.col(key).alias("key")))
-
-    near = {t: restrict_to(df, KEYS[t], t, closure) for t, df in src.modules().items()}
-    groups = label_components(rows_of(near), hub_edges(link_incidence(near, KEYS, VIEW_LINKS)))
-    found = (1 - F.pow(F.lit(1.0 - fraction), F.count(F.lit(1)))).alias("chance")
-    chances = seeds.join(groups, ["table_name", "key"]).groupBy("component").agg(found)
-    reached = rows_of(near).join(groups, ["table_name", "key"]).groupBy("component", "table_name").agg(
-        F.count(F.lit(1)).alias("n")).join(chances, "component").groupBy("table_name").agg(
-        F.sum("n").alias("sampled_rows"), F.sum(F.col("n") / F.col("chance")).alias("estimated"))
-    total = rows_of(src.modules()).groupBy("table_name").agg(F.count(F.lit(1)).alias("total_rows"))
-    seeded = sample.groupBy("table_name").agg(F.count(F.lit(1)).alias("sampled_seeds"))
-    names = spark.createDataFrame([(t,) for t in MODULES], "table_name string")
-    out = names.join(total, "table_name", "left").join(reached, "table_name", "left").join(seeded, "table_name", "left")
-    count = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-    est = F.coalesce(F.least(F.col("total_rows").cast("double"), F.col("estimated")), F.lit(0.0))
-    return out.select(
-        "table_name", F.lit(float(fraction)).alias("sample_fraction"), count("sampled_seeds"),
-        count("sampled_rows").alias("sampled_impacted_rows"), count("total_rows"), est.alias("estimated_impacted_rows"),
-        F.when(F.col("total_rows") > 0, est / F.col("total_rows")).alias("estimated_share"))
-
-
-def impact_per_run_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every succeeded contract_view run: seeds and impacted keys per table in its window.
-
-    All windows are walked together: seeds carry their run id as scope, so one pass over the
-    links expands every window's seeds separately. The day-bucket equi-join assigns log rows to
-    windows without a range join.
-    """
-    src = Procurement(spark, data_dir)
-    runs = src.table("refresh_runs").where((F.col("workflow_name") == VIEW_WORKFLOW) & (F.col("status") == "succeeded"))
-    days = runs.select("run_id", "since_ts", "until_ts",
-                       F.explode(F.sequence(F.to_date("since_ts"), F.to_date("until_ts"))).alias("_day"))
-    logs = None
-    for t, (log, key_col) in src.logs().items():
-        part = log.where(F.col(key_col).isNotNull() & F.col("UpdateTimestamp").isNotNull()).select(
-            F.lit(t).alias("table_name"), F.col(key_col).alias("key"), "UpdateTimestamp")
-        logs = part if logs is None else logs.unionByName(part)
-    seeds = (logs.withColumn("_day", F.to_date("UpdateTimestamp")).join(days, "_day")
-             .where((F.col("UpdateTimestamp") >= F.col("since_ts")) & (F.col("UpdateTimestamp") < F.col("until_ts")))
-             .select(F.col("run_id").cast("string").alias("scope"), "table_name", "key").distinct())
-    reached = expand(seeds, closure_incidence(src.modules(), KEYS, VIEW_LINKS))
-    counts = reached.groupBy("scope", "table_name").agg(
-        F.count_if(F.col("hops") == 0).alias("seed_keys"), F.count(F.lit(1)).alias("impacted_keys"))
-    grid = runs.select(F.col("run_id").cast("string").alias("scope"), "run_id",
-                       F.explode(F.array(*[F.lit(t) for t in MODULES])).alias("table_name"))
-    return grid.join(counts, ["scope", "table_name"], "left").select(
-        F.col("run_id").cast("bigint"), "table_name",
-        F.coalesce(F.col("seed_keys"), F.lit(0)).cast("bigint").alias("seed_keys"),
-        F.coalesce(F.col("impacted_keys"), F.lit(0)).cast("bigint").alias("impacted_keys"))
-
-
 def stale_view_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows on which the incremental refresh and a full recompute disagree, with the likely cause.
 
     ``side`` says whether the row is only in the refreshed table ('refreshed') or only in the
     recompute ('full'); ``n`` is how many more copies that side holds. ``reason`` is the first
     that applies to any of the row's keys: 'late_change' (a change made before the cutoff landed
-    after it), 'key_variant' (the log holds the key only in another case or with spaces),
-    'null_timestamp' (the log holds the key with no change time), else 'unlogged'.
+    after it), 'key_variant' (a change since the cutoff has the key in another case or
+    with spaces), 'null_timestamp' (a change without a time landed since the cutoff), else 'unlogged'.
     """
     src = Procurement(spark, data_dir)
     refreshed = refreshed_view(src, src.table(STORED_VIEW), None, _now())
@@ -460,7 +374,8 @@ def stale_view_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     causes = logs.select(
         "table_name", norm.alias("key"),
         F.when((F.col("UpdateTimestamp") < cut) & (F.col("load_ts") >= cut), 1)
-         .when(F.col("raw") != norm, 2).when(F.col("UpdateTimestamp").isNull(), 3).alias("cause")) \
+         .when((F.col("raw") != norm) & (F.col("UpdateTimestamp") >= cut), 2)
+         .when(F.col("UpdateTimestamp").isNull() & (F.col("load_ts") >= cut), 3).alias("cause")) \
         .where(F.col("cause").isNotNull()).groupBy("table_name", "key").agg(F.min("cause").alias("cause"))
     keyed = diff.select("*", F.explode(F.array(*[
         F.struct(F.lit(t).alias("table_name"), F.col(c).alias("key")) for t, c in STORED_KEYS.items()])).alias("_k"))

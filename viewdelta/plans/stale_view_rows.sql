@@ -73,8 +73,8 @@ FROM tagged GROUP BY ALL HAVING sum(a) <> sum(b)
 ), causes AS (
   SELECT table_name, lower(regexp_replace(raw, '^\s+|\s+$', '', 'g')) AS key,
     min(CASE WHEN UpdateTimestamp < cutoff.ts AND load_ts >= cutoff.ts THEN 1
-             WHEN raw <> lower(regexp_replace(raw, '^\s+|\s+$', '', 'g')) THEN 2
-             WHEN UpdateTimestamp IS NULL THEN 3 END) AS cause
+             WHEN raw <> lower(regexp_replace(raw, '^\s+|\s+$', '', 'g')) AND UpdateTimestamp >= cutoff.ts THEN 2
+             WHEN UpdateTimestamp IS NULL AND load_ts >= cutoff.ts THEN 3 END) AS cause
   FROM logs, cutoff WHERE raw IS NOT NULL GROUP BY 1, 2
 ), labelled AS (
   SELECT d.*, list_min([cp.cause, cs.cause, cc.cause]) AS cause FROM diff d

@@ -17,11 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewdelta.functions.keys import seconds_between, ts_literal
-from viewdelta.operators.closure import expand
-from viewdelta.operators.graph import link_incidence, prepare_incidence, stored_incidence
-from viewdelta.operators.refresh import apply_refresh, impacted_rows
-from viewdelta.plans.procurement import (LOG_OF, MODULE_KEYS, MODULES, REFRESHED_AT, STORED_VIEW, VIEW_COLUMNS,
-                                         VIEW_LINKS, VIEW_STEPS, Procurement)
+from viewdelta.plans.procurement import LOG_OF, MODULE_KEYS, MODULES, STORED_VIEW, Procurement
+from viewdelta.plans.refresh import _now, refreshed_view
 from viewdelta.session import path_exists, state_dir
 from viewdelta.sources.changes import LOAD_TS, UPDATE_TS, change_log_schema
 
@@ -148,10 +145,6 @@ def stream_change_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_volume(spark, f"{run}/updates")
 
 
-KEYS = {t: [c] for t, c in MODULE_KEYS.items()}
-STORED_KEYS = {t: MODULE_KEYS[t] for t in MODULES}
-
-
 class StreamingRefresh:
     """Apply each micro-batch of changes to the stored contract_view.
 
@@ -182,14 +175,7 @@ class StreamingRefresh:
             .select("table_name", "key").distinct()
         if seeds.isEmpty():
             return
-        from viewdelta.plans.refresh import _now
-        stored = self.spark.read.parquet(last_path)
-        tables = self.src.modules()
-        inc = prepare_incidence(link_incidence(tables, KEYS, VIEW_LINKS).unionByName(
-            stored_incidence(stored, STORED_KEYS, link_id=len(VIEW_LINKS))))
-        closure = expand(seeds, inc).select("table_name", "key")
-        fresh = impacted_rows(tables, KEYS, VIEW_STEPS, closure, VIEW_COLUMNS)
-        out = apply_refresh(stored.select(*VIEW_COLUMNS, REFRESHED_AT), fresh, closure, STORED_KEYS, _now())
+        out = refreshed_view(self.src, self.spark.read.parquet(last_path), seeds, _now())
         path = f"{self.state_dir}/views/batch-{batch_id}-{uuid.uuid4().hex[:12]}"
         out.write.parquet(path)
         marker = self.spark.createDataFrame([(batch_id, path)], "batch_id bigint, path string")
