@@ -12,10 +12,12 @@ from __future__ import annotations
 import argparse
 import sys
 
-from viewdelta.plans import all_workflows, audit, catch_up, changes, components, joins, refresh, workflows
+from viewdelta.plans import (all_workflows, audit, catch_up, changes, components, direct_refresh, join_candidates, joins,
+                             refresh, subsidiaries, workflows)
 from viewdelta.streaming import jobs as streaming
 
-MODULES = (refresh, all_workflows, catch_up, changes, joins, audit, components, workflows, streaming)
+MODULES = (refresh, all_workflows, catch_up, changes, joins, audit, components, direct_refresh,
+           join_candidates, subsidiaries, workflows, streaming)
 
 
 def jobs() -> dict:
