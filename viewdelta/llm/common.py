@@ -134,11 +134,13 @@ def with_columns_from(df: DataFrame, added: T.StructType,
     return df.mapInArrow(run, target)
 
 
-def written(df: DataFrame, purpose: str) -> DataFrame:
+def written(df: DataFrame, purpose: str, folders: list[str] | None = None) -> DataFrame:
     """``df`` written below the shared checkpoint folder and read back: computed once, and safe
-    from the loss of executors."""
+    from the loss of executors. ``folders`` gets the folder's name, to discard it once nothing reads it."""
     path = new_run_dir(df.sparkSession, purpose)
     df.write.parquet(path)
+    if folders is not None:
+        folders.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewdelta.llm.common import WordPrints, fold, mix, read_table, texts_of, written
+from viewdelta.session import discard_run_dir
 
 DEPTH = 5
 #: Fingerprint of the end of a text, which counts as a token.
@@ -139,9 +140,9 @@ def fit_contexts(runs: DataFrame) -> list[DataFrame]:
     level = _decisions(runs).groupBy("node").agg(
         F.sum(F.col("n") * (1 - F.col("bit"))).alias("zeros"), F.sum(F.col("n") * F.col("bit")).alias("ones"),
         F.lit(None).cast("double").alias("split"))
-    levels = []
+    levels, codes = [], []
     for depth in range(DEPTH, -1, -1):  # from the longest contexts: how well each subtree codes
-        level = written(_coded(level), "context-codes")
+        level = written(_coded(level), "context-codes", codes)
         levels.insert(0, level)
         level = level.groupBy(F.col("node").bitwiseAND((1 << 8 * depth) - 1).alias("node")).agg(
             F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("code").alias("split"))
@@ -156,6 +157,7 @@ def fit_contexts(runs: DataFrame) -> list[DataFrame]:
         above = levels[depth] = written(level.select(
             "node", (F.col("mixed") + F.col("left") * F.col("stop") * own).alias("mixed"),
             (F.col("left") * (1 - F.col("stop"))).alias("left")), "context-weights")
+        discard_run_dir(runs.sparkSession, codes.pop())
     # Contexts that were never met leave a decision open.
     return [level.select("node", (F.col("mixed") + F.col("left") / 2).alias("one")) for level in levels]
 
