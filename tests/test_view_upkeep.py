@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from oracle_compare import bag
 from viewdelta.operators.changes import readable_keys, recent_changes
+from viewdelta.operators.closure import propagate_once
 from viewdelta.operators.workflow import join_all
-from viewdelta.plans import all_workflows, catch_up, components, direct_refresh, join_candidates, refresh
+from viewdelta.plans import all_workflows, catch_up, components, direct_refresh, join_candidates, joins, refresh
 from viewdelta.plans.procurement import BASE_KEYS, MODULES, STORED_VIEW, VIEW_COLUMNS, P, Procurement
 
 DATA = data_dir("sf0.001")
@@ -93,9 +94,14 @@ def test_rounds_add_up_to_the_closure(spark):
     rounds = all_workflows.workflow_rounds(spark, DATA).collect()
     whole = all_workflows.multi_workflow_refresh(spark, DATA).collect()
     assert {tuple(r)[:3] for r in rounds} == {tuple(r) for r in whole} and len(rounds) == len(whole)
-    once = {(r.table_name, r.key) for r in rounds if r.workflow_name == "contract_view" and r.round <= 1}
-    from viewdelta.plans.joins import propagate_once
-    assert once == {tuple(r) for r in propagate_once(spark, DATA).collect()}
+    first = lambda name: {(r.table_name, r.key) for r in rounds if r.workflow_name == name and r.round <= 1}
+    assert first("contract_view") == {tuple(r) for r in joins.propagate_once(spark, DATA).collect()}
+    src = Procurement(spark, DATA)
+    for w in all_workflows.current_workflows(src):
+        if w.name in ("supplier_tree", "full_chain"):
+            seeds = src.seeds().where(F.col("table_name").isin(w.tables))
+            once = propagate_once({t: src.table(t) for t in w.tables}, BASE_KEYS, w.steps, seeds)
+            assert first(w.name) == {tuple(r) for r in once.collect()}
 
 
 def test_join_candidates_equal_sets_of_values(spark):

@@ -89,13 +89,13 @@ def test_read_workflow_files(spark, tmp_path):
 
 def test_only_valid_json_is_parsed(spark):
     # Bodies made up for the test.
-    bodies = {"valid": '{"AdditionalAttributes": []}', "spaced": ' {"AdditionalAttributes": []}\n', "number": "1",
+    bodies = {"valid": '{"AdditionalAttributes": []}', "spaced": ' {"AdditionalAttributes": []}\n', "number": "1", "repeated": '{"a": 1, "a": 2}',
               "mistyped": '{"AdditionalAttributes": "none"}', "single quotes": "{'AdditionalAttributes': []}",
               "trailing": '{"AdditionalAttributes": []} x', "two": '{"a": 1}, {"b": 2}', "field": '1, "b": 2',
               "closing": '1}', "bracket": "1], [2", "empty": "", "null": None}
     docs = spark.createDataFrame(list(bodies.items()), "doc_id string, body string")
     found = {r["doc_id"]: r for r in parse_workflows(docs).collect()}
-    assert {k for k, r in found.items() if r["parse_ok"]} == {"valid", "spaced", "number", "mistyped"}
+    assert {k for k, r in found.items() if r["parse_ok"]} == {"valid", "spaced", "number", "repeated", "mistyped"}
     assert found["valid"]["attributes"] == [] and found["mistyped"]["attributes"] is None
 
 

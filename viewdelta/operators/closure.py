@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ from viewdelta.functions.keys import encode_values
 from viewdelta.operators.component_index import IndexedTables, stored_components
 from viewdelta.operators.graph import (NODE_COLUMNS, Link, link_incidence, prepare_incidence,
                                        stored_incidence, toward)
+from viewdelta.operators.workflow import WorkflowStep, join_all
 from viewdelta.session import new_run_dir
 
 
@@ -234,7 +236,7 @@ def _propagate_inside(tables, keys, links, seeds: DataFrame, ends: Mapping[str,
     """
     spark = seeds.sparkSession
     is_end = F.col("table_name").isin(*ends)
-    outer = link_incidence(tables, keys, [link for link in links if link in ends.values()])
+    outer = prepare_incidence(link_incidence(tables, keys, [link for link in links if link in ends.values()]))
     inner = prepare_incidence(link_incidence(tables, keys, [link for link in links if link not in ends.values()]))
     seeds = seeds.where(F.col("key").isNotNull()).select(*[F.col(c).cast("string") for c in NODE_COLUMNS])
     walked = expand(seeds.unionByName(_across(seeds.where(is_end), outer)), inner).select(*NODE_COLUMNS)
@@ -243,7 +245,9 @@ def _propagate_inside(tables, keys, links, seeds: DataFrame, ends: Mapping[str,
     reached = spark.read.parquet(path)
     # A repeated key of an end table can point to several rows and so join groups that are apart
     # otherwise; then the walk goes on from there over all links.
-    more = _across(reached.where(is_end), outer).join(reached, NODE_COLUMNS, "left_anti")
+    several = outer.where(is_end).join(reached.where(is_end), NODE_COLUMNS, "left_semi").groupBy(*NODE_COLUMNS) \
+        .agg(F.min("value").alias("_a"), F.max("value").alias("_b")).where("_a < _b").select(*NODE_COLUMNS)
+    more = _across(several, outer).join(reached, NODE_COLUMNS, "left_anti")
     if more.isEmpty():
         return reached
     return expand(reached.unionByName(more), closure_incidence(tables, keys, links)).select(*NODE_COLUMNS)
@@ -272,6 +276,27 @@ def propagate(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]]
     return out.select(*cols)
 
 
+def shared_rows(tables: Mapping[str, DataFrame], keys: Mapping[str, str], steps: Sequence[WorkflowStep],
+                first_id: int = 0) -> DataFrame:
+    """Incidence that makes keys adjacent if they share a row of any step's result.
+
+    Unmatched rows of both sides are in these results, whatever the declared join type. Only keys and
+    join columns are read, and repeated rows count once.
+    """
+    named = {c for step in steps for c in (*step.left_cols, *step.right_cols)}
+    tables = {t: df.select(*[c for c in df.columns if c in named or c == keys[t]]).distinct() for t, df in tables.items()}
+    parts = [stored_incidence(result.rows, result.key_columns(keys), first_id + i)
+             for i, result in enumerate(join_all(tables, steps, how="full"))]
+    return reduce(DataFrame.unionByName, parts).distinct()
+
+
+def propagate_once(tables: Mapping[str, DataFrame], keys: Mapping[str, str], steps: Sequence[WorkflowStep],
+                   seeds: DataFrame) -> DataFrame:
+    """The seeds and every key that shares a row with one, after one round over any join steps."""
+    seeds = seeds.where(F.col("key").isNotNull()).select(*NODE_COLUMNS)
+    return seeds.unionByName(_across(seeds, shared_rows(tables, keys, steps))).distinct()
+
+
 def harvest_keys(merged: DataFrame, key_cols: Mapping[str, str]) -> DataFrame:
     """Distinct non-null primary keys per base table found in a merged join output."""
     parts = [merged.where(F.col(c).isNotNull()).select(F.lit(t).alias("table_name"),
