@@ -6,6 +6,8 @@ from math import exp, lgamma, log, pi
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from viewdelta.llm import similar_texts as similar_texts_module
 from viewdelta.llm import toxicity
@@ -197,6 +199,12 @@ def test_line_measures(docs):
         assert (got[key].n_words, got[key].word_chars, got[key].n_repeat_words) == (len(words), sum(map(len, words)), len(twice))
 
 
+def test_mix_works_after_observed_metrics(spark, docs):
+    seen = Observation("rows")
+    docs.observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == mix_domains(docs, docs).count()
+
+
 def test_mix_reaches_its_targets(docs):
     rows = mix_domains(docs, docs, weights={"x": 0.5, "y": 0.5}).collect()
     total = {d: sum(r.n_tokens * r.memberships[d] * r.rate for r in rows) for d in "xy"}

@@ -11,13 +11,24 @@ from __future__ import annotations
 import warnings
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, Normalizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewdelta.llm.common import read_table, sample_of_each, written
+from viewdelta.session import discard_run_dir, new_run_dir
+
+
+def _without_summary(spark: SparkSession, model: LogisticRegressionModel) -> LogisticRegressionModel:
+    """The model as saved and loaded. A fitted one holds on to its training data and with that to the
+    session, which can't be sent to tasks once the session has observed metrics."""
+    path = new_run_dir(spark, "domain-model")
+    model.write().save(path)
+    loaded = LogisticRegressionModel.load(path)
+    discard_run_dir(spark, path)
+    return loaded
 
 
 def domain_members(docs: DataFrame, labelled: DataFrame, domain: str, text: str = "text",
@@ -44,7 +55,7 @@ def domain_members(docs: DataFrame, labelled: DataFrame, domain: str, text: str
         LogisticRegression(featuresCol="_x", labelCol="_y", probabilityCol="_p", maxIter=20, regParam=1e-3)]).fit(sample)
     names = model.stages[2].labels
     out = docs.withColumn("_w", words)
-    for stage in (model.stages[0], model.stages[1], model.stages[3]):
+    for stage in (model.stages[0], model.stages[1], _without_summary(docs.sparkSession, model.stages[3])):
         out = stage.transform(out)
     out = out.withColumn("_tokens", F.size("_w")).withColumn(
         "_p", F.zip_with(vector_to_array("_p"), F.array(*(F.lit(stands_for[n]) for n in names)), lambda p, n: p * n))
