@@ -202,7 +202,9 @@ def test_line_measures(docs):
 def test_mix_works_after_observed_metrics(spark, docs):
     seen = Observation("rows")
     docs.observe(seen, F.count(F.lit(1)).alias("n")).collect()
-    assert seen.get["n"] == mix_domains(docs, docs).count()
+    own = docs.withColumn("prediction", F.lit("clash"))
+    mixed = mix_domains(own, own)
+    assert {r.prediction for r in mixed.collect()} == {"clash"} and seen.get["n"] == mixed.count()
 
 
 def test_mix_reaches_its_targets(docs):

@@ -52,7 +52,8 @@ def domain_members(docs: DataFrame, labelled: DataFrame, domain: str, text: str
     model = Pipeline(stages=[
         HashingTF(inputCol="_w", outputCol="_f", numFeatures=1 << 12), Normalizer(inputCol="_f", outputCol="_x"),
         StringIndexer(inputCol="_d", outputCol="_y", stringOrderType="alphabetAsc"),
-        LogisticRegression(featuresCol="_x", labelCol="_y", probabilityCol="_p", maxIter=20, regParam=1e-3)]).fit(sample)
+        LogisticRegression(featuresCol="_x", labelCol="_y", probabilityCol="_p", rawPredictionCol="_raw",
+                           predictionCol="_best", maxIter=20, regParam=1e-3)]).fit(sample)
     names = model.stages[2].labels
     out = docs.withColumn("_w", words)
     for stage in (model.stages[0], model.stages[1], _without_summary(docs.sparkSession, model.stages[3])):
@@ -61,7 +62,7 @@ def domain_members(docs: DataFrame, labelled: DataFrame, domain: str, text: str
         "_p", F.zip_with(vector_to_array("_p"), F.array(*(F.lit(stands_for[n]) for n in names)), lambda p, n: p * n))
     out = out.withColumn("_all", F.aggregate("_p", F.lit(0.0), lambda a, b: a + b))
     out = out.withColumns({f"_p{k}": F.col("_p")[k] / F.col("_all") for k in range(len(names))})
-    return out.drop("_w", "_f", "_x", "_p", "_all", "rawPrediction", "prediction"), names
+    return out.drop("_w", "_f", "_x", "_p", "_all", "_raw", "_best"), names
 
 
 def fit_rates(members: DataFrame, targets: list[float], rounds: int = 60, tolerance: float = 1e-4) -> Column:

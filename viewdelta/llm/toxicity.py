@@ -101,15 +101,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     """Learn from a stable sample of at most about ``max_labelled`` labelled documents.
 
     A key that is labelled twice is toxic if either row says so; rows without key or label are
-    left out, and a text that repeats counts once. A term's counts are documents, each class with
+    left out, and a text that repeats counts once, toxic if any of its rows is. A term's counts are documents, each class with
     ``prior`` documents more in proportion to its size. ``gap`` is what a word without weight
     costs a passage. Without any labelled text the model scores every text alike.
     """
     labels = labels.where(F.col(key).isNotNull() & F.col(label).isNotNull())
     fraction = max_labelled / max(labels.count(), 1)
     sample = labels.where(share(F.col(key), fraction)).groupBy(key).agg(F.max(label).cast("int").alias("_toxic"))
-    texts = docs.select(key, F.col(text).alias("_text")).join(F.broadcast(sample), key).select("_text", "_toxic") \
-        .dropDuplicates(["_text"])
+    texts = docs.select(key, F.col(text).alias("_text")).join(F.broadcast(sample), key)\
+        .groupBy("_text").agg(F.max("_toxic").alias("_toxic"))
 
     def count(batches):
         import pyarrow as pa
