@@ -1,7 +1,8 @@
 """Jobs that keep contract_view and other workflows' results up to date, over the given tables."""
 
 import tempfile
-from collections import defaultdict
+from collections import Counter, defaultdict
+from datetime import timedelta
 
 from pyspark.sql import functions as F
 
@@ -10,7 +11,8 @@ from oracle_compare import bag
 from viewdelta.operators.changes import readable_keys, recent_changes
 from viewdelta.operators.closure import propagate_once
 from viewdelta.operators.workflow import join_all
-from viewdelta.plans import all_workflows, catch_up, components, direct_refresh, join_candidates, joins, refresh
+from viewdelta.plans import (all_workflows, catch_up, components, direct_refresh, join_candidates, joins, refresh,
+                             supplier_report, view_history)
 from viewdelta.plans.procurement import BASE_KEYS, MODULES, STORED_VIEW, VIEW_COLUMNS, P, Procurement
 
 DATA = data_dir("sf0.001")
@@ -127,3 +129,46 @@ def test_freshness_counts_pending_changes(spark):
         assert got["contract_view", table].pending_keys == pending.where(F.col("table_name") == table).select("key").distinct().count()
     assert got["project_catalog", "object_codes"][3:] == (0, 0, None)
     assert got["supplier_tree", "supplier_profiles"].resume_since is None
+
+
+def test_history_holds_the_table_of_every_day(spark):
+    """Each day's table equals what a direct refresh of the day before it gives."""
+    src = Procurement(spark, DATA)
+    job = view_history.ViewHistory(spark, DATA, tempfile.mkdtemp(prefix="viewdelta-history-"))
+    versions = job.run().collect()
+    changes = recent_changes(src.logs(), src.cutoff).withColumn("day", F.to_date("load_ts")).where("key IS NOT NULL").cache()
+    days = sorted(r[0] for r in changes.select("day").distinct().collect())
+    copies = lambda df: Counter({tuple(r)[:-1]: r["n"] for r in df.select(*VIEW_COLUMNS, "n").collect()})
+    table, path = src.table(STORED_VIEW), tempfile.mkdtemp(prefix="viewdelta-days-")
+    for day in days:
+        seeds = readable_keys(changes.where(F.col("day") == F.lit(day)))
+        direct_refresh.directly_refreshed(src, table, seeds, "2030-01-01 00:00:00")[0].write.parquet(f"{path}/{day}")
+        table = spark.read.parquet(f"{path}/{day}")
+        want = without_time(table)
+        assert want == copies(job.as_of(day))
+        assert want == Counter({tuple(r)[:12]: r["n"] for r in versions if (r["valid_from"] is None or r["valid_from"] <= day)
+                                and (r["valid_to"] is None or r["valid_to"] > day)})
+    assert len(days) > 2 and copies(job.as_of(days[0] - timedelta(days=1))) == without_time(src.table(STORED_VIEW))
+    again = view_history.ViewHistory(spark, DATA, job.state_dir)  # nothing has landed since
+    assert bag(again.run().collect()) == bag(versions) and again.own_runs().count() == 1
+
+
+def test_supplier_report_follows_the_feed(spark):
+    src = Procurement(spark, DATA)
+    stored = src.table(STORED_VIEW)
+    report = lambda view: {tuple(r)[:2]: tuple(r)[2:4] for r in supplier_report.supplier_report(view).collect()}
+    old, new = report(stored), report(refresh.ViewUpdate(src, stored).table("2030-01-01 00:00:00"))
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in supplier_report.supplier_report_refresh(spark, DATA).collect()}
+    assert got == {line: (*counts, old.get(line) != counts) for line, counts in new.items()}
+    assert {changed for *_, changed in got.values()} == {False, True}
+
+
+def test_supplier_report_counts_what_is_left(spark):
+    """A project that keeps one of two rows still counts; a line without rows is told apart from one with nulls."""
+    schema = ", ".join(f"{c} string" for c in (*supplier_report.LINE, *supplier_report.COUNTED.values()))
+    view = spark.createDataFrame([("s", "open", "p", "c"), ("s", "open", "p", "d"), ("t", None, "q", None), (None, None, None, None)], schema)
+    feed = spark.createDataFrame([("s", "open", "p", "c", "delete", 1), ("t", None, "q", None, "delete", 1),
+                                  ("u", None, "q", None, "insert", 2)], schema + ", operation string, n long")
+    got = supplier_report.updated_report(supplier_report.supplier_report(view), view, feed).collect()
+    assert {tuple(r) for r in got} == {("s", "open", 1, 1, 1, True), ("t", None, 0, 0, 0, True), ("u", None, 1, 0, 2, True),
+                                       (None, None, 0, 0, 1, False)}

@@ -13,11 +13,11 @@ import argparse
 import sys
 
 from viewdelta.plans import (all_workflows, audit, catch_up, changes, components, direct_refresh, join_candidates, joins,
-                             refresh, subsidiaries, workflows)
+                             refresh, subsidiaries, supplier_report, view_history, workflows)
 from viewdelta.streaming import jobs as streaming
 
 MODULES = (refresh, all_workflows, catch_up, changes, joins, audit, components, direct_refresh,
-           join_candidates, subsidiaries, workflows, streaming)
+           join_candidates, subsidiaries, supplier_report, view_history, workflows, streaming)
 
 
 def jobs() -> dict:

@@ -78,11 +78,14 @@ def recent_changes(logs: Mapping[str, tuple[DataFrame, str]], cutoff) -> DataFra
         .select(*KEY_SET_COLUMNS, LOAD_TS)
 
 
-def readable_keys(changes: DataFrame) -> DataFrame:
-    """Distinct non-null keys, each as written and also without outer spaces and with A-Z in lower case."""
+def readable_keys(changes: DataFrame, *more) -> DataFrame:
+    """Distinct non-null keys, each as written and also without outer spaces and with A-Z in lower case.
+
+    ``more`` names further columns of the result, such as the day of the change.
+    """
     plain = F.translate(F.trim("key"), ascii_uppercase, ascii_lowercase)
     return changes.where(F.col("key").isNotNull()).select(
-        "table_name", F.explode(F.array("key", plain)).alias("key")).distinct()
+        "table_name", F.explode(F.array("key", plain)).alias("key"), *more).distinct()
 
 
 def accumulate_keys(old: DataFrame, new: DataFrame) -> DataFrame:

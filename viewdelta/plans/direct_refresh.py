@@ -36,15 +36,20 @@ def touched_projects(src: Procurement, stored: DataFrame, seeds: DataFrame) -> D
     return reduce(DataFrame.union, found).where("_project IS NOT NULL").distinct()
 
 
+def rebuilt_rows(src: Procurement, touched: DataFrame) -> DataFrame:
+    """The current rows of the projects in ``touched``, joined from tables cut to them."""
+    cut = lambda table, column: src.table(table).join(touched, F.col(column) == F.col("_project"), "left_semi")
+    tables = {PROJECTS: cut(PROJECTS, P + "id"), SUPPLIERS: src.table(SUPPLIERS), CONTRACTS: cut(CONTRACTS, C + "project_id")}
+    return evaluate_steps(tables, VIEW_STEPS).select(*VIEW_COLUMNS)
+
+
 def directly_refreshed(src: Procurement, stored: DataFrame, seeds: DataFrame, refreshed_at: str) -> tuple[DataFrame, DataFrame]:
     """The refreshed table, and the stored rows that it replaces."""
     touched = write_new(touched_projects(src, stored, seeds), new_output_dir(src.spark, "touched_projects"))
-    cut = lambda df, column, how: df.join(touched, F.col(column) == F.col("_project"), how)
-    tables = {PROJECTS: cut(src.table(PROJECTS), P + "id", "left_semi"), SUPPLIERS: src.table(SUPPLIERS),
-              CONTRACTS: cut(src.table(CONTRACTS), C + "project_id", "left_semi")}
-    fresh = evaluate_steps(tables, VIEW_STEPS).select(*VIEW_COLUMNS, ts_literal(refreshed_at).alias(REFRESHED_AT))
-    kept = cut(stored, P + "id", "left_anti").select(*VIEW_COLUMNS, REFRESHED_AT)
-    return kept.unionByName(fresh), cut(stored, P + "id", "left_semi")
+    is_touched = F.col(P + "id") == F.col("_project")
+    fresh = rebuilt_rows(src, touched).withColumn(REFRESHED_AT, ts_literal(refreshed_at))
+    kept = stored.join(touched, is_touched, "left_anti").select(*VIEW_COLUMNS, REFRESHED_AT)
+    return kept.unionByName(fresh), stored.join(touched, is_touched, "left_semi")
 
 
 def direct_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
