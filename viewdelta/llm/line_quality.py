@@ -14,9 +14,16 @@ from viewdelta.llm.common import read_table
 BLANK = r"[\x20\x09-\x0D]+"
 #: A navigation line holds this many separators at least.
 NAVIGATION = r"(?s)^.*?\S\s[|»›•·/>]\s.*?\S\s[|»›•·/>]\s"
-BOILERPLATE = (r"(?i)\b(all rights reserved|released under the|terms of (use|service)|privacy policy|cookie policy|"
+#: Phrases of notices and buttons in English, German, French and Spanish.
+BOILERPLATE = (r"(?iu)\b(all rights reserved|released under the|terms of (use|service)|privacy policy|cookie policy|"
                r"(uses?|accept|enable) cookies|enable javascript|click here|sign up|log ?in to|subscribe to|"
-               r"lorem ipsum|share (this|on)|read more)\b")
+               r"lorem ipsum|share (this|on)|read more|"
+               r"alle rechte vorbehalten|nutzungsbedingungen|datenschutzerklärung|cookies (akzeptieren|zulassen)|"
+               r"verwendet cookies|hier klicken|klicken sie hier|newsletter abonnieren|jetzt anmelden|weiterlesen|"
+               r"tous droits réservés|conditions d['’]utilisation|politique de confidentialité|"
+               r"(utilise des|accepter les) cookies|cliquez ici|inscrivez-vous|abonnez-vous|lire la suite|"
+               r"todos los derechos reservados|términos (de uso|y condiciones)|política de (privacidad|cookies)|"
+               r"(utiliza|aceptar) cookies|haga clic aquí|suscríbete|regístrate|leer más)(?![\p{L}\p{N}])")
 #: Marks that end a sentence, with closing quotes and brackets after them.
 ENDED = r"""[.!?…:;。！？]["'”’»)\]]*\s*$"""
 SYMBOLS = "#*$%&|<>"
@@ -33,7 +40,8 @@ def clean_lines(docs: DataFrame, text: str = "text", most_lost: float = 0.5) ->
     """``docs`` with ``clean_text``, the base measures, ``share_lost``, ``base_failed`` and ``kept``.
 
     ``share_lost`` is the part of the text, without blank lines, that the failing lines hold; above
-    ``most_lost`` a document is rejected. Null and empty texts have no words and are rejected. A
+    ``most_lost`` a document is rejected. Null and empty texts have no words and are rejected. Repeated rows
+    are judged alike. A
     column of ``docs`` that has the name of an added one is replaced.
     """
     body = F.coalesce(F.col(text), F.lit(""))

@@ -12,9 +12,14 @@ from pyspark.sql import functions as F
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 
 
+def plain(words: Column) -> Column:
+    """``words`` with a space inside the marks of any turn marker, so that it can't begin or end a turn."""
+    return F.regexp_replace(words, r"<\|(im_start|im_end)\|>", "<| $1 |>")
+
+
 def render(turn: Column) -> Column:
-    return F.concat(F.lit(OPEN), F.coalesce(turn["role"], F.lit("user")), F.lit("\n"),
-                    F.coalesce(turn["text"], F.lit("")), F.lit(CLOSE + "\n"))
+    return F.concat(F.lit(OPEN), plain(F.coalesce(turn["role"], F.lit("user"))), F.lit("\n"),
+                    plain(F.coalesce(turn["text"], F.lit(""))), F.lit(CLOSE + "\n"))
 
 
 def format_preferences(turns: DataFrame, pair: str = "pair_id", chosen: str = "chosen", turn: str = "turn",
@@ -24,7 +29,8 @@ def format_preferences(turns: DataFrame, pair: str = "pair_id", chosen: str = "c
     ``turns`` has a row for each turn of both conversations; its boolean ``chosen`` tells them
     apart. A completion is a list of ``(text, trained)``, where ``trained`` marks the assistant's
     turns. Turns that repeat count once; rows without a turn number come first, in order of role
-    and text. A null role counts as the user's, a null text as empty. Equal conversations are all
+    and text. A null role counts as the user's, a null text as empty. Turn markers within a text are
+    changed (see :func:`plain`). Equal conversations are all
     prompt, and a pair with one side missing has that completion empty. Rows without a pair or
     side are left out. A pair is one row, so its conversations must fit into one.
     """
