@@ -185,7 +185,7 @@ def look_up(keys: np.ndarray, known: np.ndarray, value: np.ndarray) -> tuple[np.
 
 
 def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text",
-                max_runs: int = 1_000_000, max_words: int = 500_000) -> DataFrame:
+                max_runs: int = 250_000, max_words: int = 500_000) -> DataFrame:
     """Token counts and log10 probabilities of every text under models of the ``training`` texts.
 
     Gives ``key``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` (words, additive
@@ -250,8 +250,10 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
     found = left_over("rare", "word").join(words, "word", "left").groupBy("_key", "_print").agg(
         F.count("n").alias("more_hits"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("more_gain"))
     rare_runs = left_over("rare_runs", "key")
-    coded = rare_runs.join(code_runs(rare_runs.select("key").distinct(), levels), "key").groupBy("_key", "_print") \
-        .agg(F.sum("log10").alias("more_score"))
+    # The longest contexts have met every decision of a run that the training texts hold; only others need shorter ones.
+    asked = written(rare_runs.select("key").distinct().join(runs.select("key", F.lit(True).alias("met")), "key", "left"), "rare-runs")
+    codes = code_runs(asked.where("met"), {DEPTH: levels[DEPTH]}).unionByName(code_runs(asked.where("met IS NULL"), levels))
+    coded = rare_runs.join(codes, "key").groupBy("_key", "_print").agg(F.sum("log10").alias("more_score"))
     same = lambda other: F.col("a._key").eqNullSafe(F.col(f"{other}._key")) & (F.col("a._print") == F.col(f"{other}._print"))
     whole = F.col("score") + F.coalesce("more_score", F.lit(0.0))
     return scored.alias("a").join(found.alias("b"), same("b"), "left").join(coded.alias("c"), same("c"), "left").select(
