@@ -230,34 +230,32 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
             run_edges = np.searchsorted(np.concatenate(owners), np.arange(len(documents) + 1))
             lengths = np.diff(edges)
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), batch.column(2), pa.array(lengths), pa.array(np.add.reduceat(hit.astype(np.int64), edges[:-1])),
+                batch.column(0), pa.array(lengths), pa.array(np.add.reduceat(hit.astype(np.int64), edges[:-1])),
                 pa.array(np.add.reduceat(gain, edges[:-1])), pa.array(bits), pa.array(np.diff(starts) - DEPTH),
                 pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, edges).astype(np.int32)),
                                          pa.array(unique[place[rare]])),
                 pa.ListArray.from_arrays(pa.array(run_edges.astype(np.int32)), pa.array(np.concatenate(rare_runs)))],
-                names=["_key", "_print", "n_tokens", "hits", "gain", "score", "n_bytes", "rare", "rare_runs"])
+                names=["_key", "n_tokens", "hits", "gain", "score", "n_bytes", "rare", "rare_runs"])
 
     kind = docs.schema[key].dataType.simpleString()
-    rows = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"), F.xxhash64(text).alias("_print"))
-    scored = written(rows.mapInArrow(score, f"_key {kind}, _print long, n_tokens long, hits long, gain double, score double, "
-                                            "n_bytes long, rare array<long>, rare_runs array<long>"), "scored-texts")
+    rows = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
+    scored = written(rows.mapInArrow(score, f"_key {kind}, n_tokens long, hits long, gain double, score double, "
+                                            "n_bytes long, rare array<long>, rare_runs array<long>")
+                     .withColumn("_row", F.monotonically_increasing_id()), "scored-texts")
 
     def left_over(column: str, name: str) -> DataFrame:
-        # Rows that repeat have the same rare words and runs, so one of them stands for all.
-        return scored.where(F.size(column) > 0).dropDuplicates(["_key", "_print"]) \
-            .select("_key", "_print", F.explode(column).alias(name))
+        return scored.select("_row", F.explode(column).alias(name))
 
-    found = left_over("rare", "word").join(words, "word", "left").groupBy("_key", "_print").agg(
+    found = left_over("rare", "word").join(words, "word", "left").groupBy("_row").agg(
         F.count("n").alias("more_hits"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("more_gain"))
     rare_runs = left_over("rare_runs", "key")
     # The longest contexts have met every decision of a run that the training texts hold; only others need shorter ones.
     asked = written(rare_runs.select("key").distinct().join(runs.select("key", F.lit(True).alias("met")), "key", "left"), "rare-runs")
     codes = code_runs(asked.where("met"), {DEPTH: levels[DEPTH]}).unionByName(code_runs(asked.where("met IS NULL"), levels))
-    coded = rare_runs.join(codes, "key").groupBy("_key", "_print").agg(F.sum("log10").alias("more_score"))
-    same = lambda other: F.col("a._key").eqNullSafe(F.col(f"{other}._key")) & (F.col("a._print") == F.col(f"{other}._print"))
+    coded = rare_runs.join(codes, "key").groupBy("_row").agg(F.sum("log10").alias("more_score"))
     whole = F.col("score") + F.coalesce("more_score", F.lit(0.0))
-    return scored.alias("a").join(found.alias("b"), same("b"), "left").join(coded.alias("c"), same("c"), "left").select(
-        F.col("a._key").alias(key), "n_tokens", (F.col("hits") + F.coalesce("more_hits", F.lit(0))).alias("n_known"),
+    return scored.join(found, "_row", "left").join(coded, "_row", "left").select(
+        F.col("_key").alias(key), "n_tokens", (F.col("hits") + F.coalesce("more_hits", F.lit(0))).alias("n_known"),
         F.lit(int(sizes.n)).cast("long").alias("train_tokens"),
         (F.col("gain") + F.coalesce("more_gain", F.lit(0.0)) - F.col("n_tokens") * scale).alias("base_score"),
         whole.alias("score"), (-whole / F.col("n_bytes") * float(np.log2(10))).alias("bits_per_byte"))
