@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from math import exp, lgamma, log, pi
 
 import numpy as np
@@ -113,6 +114,28 @@ def test_large_groups_are_searched_in_bounded_units(spark, monkeypatch):
     assert got == dict(enumerate(label)) and max(sizes) < 80
 
 
+def test_near_copies_go_without_moving_the_other_texts(spark, docs):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = without_near_copies(docs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+
+
+def test_inverted_lists_take_little_memory():
+    sets = [np.unique(np.random.default_rng(i).integers(0, 50_000, 1_000).astype(np.uint64)) for i in range(200)]
+    size = sum(map(len, sets))
+    tracemalloc.start()
+    index = similar_texts_module.InvertedLists(sets)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 36 * size
+    distinct = np.unique(np.concatenate(sets))
+    assert all((distinct[numbers] == own).all() for numbers, own in zip(index.lists, sets))
+
+
 def test_text_probabilities(docs):
     rows = {r.doc_id: r for r in score_texts(docs, docs, max_words=5).collect()}
     counts, total = {}, 0

@@ -77,20 +77,34 @@ def part_prints(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out)
 
 
+def list_numbers(shingles: np.ndarray) -> np.ndarray:
+    """The place of each shingle among the distinct ones, in few bytes: units are large."""
+    by = np.argsort(shingles)
+    ordered = shingles[by]
+    number = np.zeros(len(shingles), np.int32)
+    np.cumsum(ordered[1:] != ordered[:-1], out=number[1:], dtype=np.int32)
+    del ordered
+    out = np.empty_like(number)
+    out[by] = number
+    return out
+
+
 class InvertedLists:
     """Which sets of a unit hold each shingle, as one array sorted by shingle and then by set."""
 
     def __init__(self, sets: list[np.ndarray]):
         self.sets, n = sets, len(sets)
-        owner = np.repeat(np.arange(n), [len(s) for s in sets])
-        self.shingles, number = np.unique(np.concatenate(sets), return_inverse=True)
-        self.order = np.sort(number * n + owner)  # list number and set in one value
-        self.starts = np.searchsorted(self.order, np.arange(len(self.shingles) + 1) * n)
+        number = list_numbers(np.concatenate(sets))
+        self.starts = np.concatenate([[0], np.cumsum(np.bincount(number))])
+        self.order = number.astype(np.int64)  # list number and set in one value
+        self.order *= n
+        self.order += np.repeat(np.arange(n, dtype=np.int32), [len(s) for s in sets])
+        self.order.sort()
         self.lists = np.split(number, np.cumsum([len(s) for s in sets])[:-1])
 
     def search(self, q: int, percent: int, wanted) -> np.ndarray:
         """Sets that share enough with set ``q``, of those that ``wanted`` lets through."""
-        n, lists = len(self.sets), self.lists[q]
+        n, lists = len(self.sets), self.lists[q].astype(np.int64)
         least = -(-percent * len(lists) // 100)
         lengths = self.starts[lists + 1] - self.starts[lists]
         lists = lists[np.argsort(lengths, kind="stable")]
@@ -135,8 +149,8 @@ def _search_units(units: DataFrame, percent: int) -> DataFrame:
 
     def search(table: pa.Table) -> pa.Table:
         prints, own, pairs = table["print"].to_numpy(), table["whole"].to_numpy(), []
-        sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
-        if len(sets) > 1:
+        if len(prints) > 1:
+            sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table["shingles"]]  # views, not copies
             pairs = list(link_similar(sets, percent, np.array(table["asked"].to_pylist()), own))
         return pa.table({"u": pa.array([prints[a] for a, _ in pairs], pa.int64()),
                          "v": pa.array([prints[b] for _, b in pairs], pa.int64())})
@@ -185,14 +199,19 @@ def without_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text"
     """``docs`` with one document of each group: that with the smallest key, then the smallest hash.
 
     Null keys come last. Texts without words all stay, and rows that repeat key and text count once.
+    Only the rows to leave out and the repeated ones are looked up, so that most texts stay where they are.
     """
     labelled = _labelled(docs, key, text, size, percent)
     rank = F.struct(F.col("_key").isNull().alias("none"), "_key", "body")
-    best = labelled.where("component IS NOT NULL").groupBy("component").agg(F.min(rank).alias("best")) \
-        .select("best._key", "best.body").unionByName(labelled.where("component IS NULL").select("_key", "body"))
-    same = F.col("_key").eqNullSafe(F.col("_id")) & F.col("body").eqNullSafe(F.col("_hash"))
-    marked = docs.withColumns({"_id": F.col(key), "_hash": F.xxhash64(text)})
-    return marked.join(best.distinct(), same).dropDuplicates(["_id", "_hash"]).select(*docs.columns)
+    best = labelled.where("component IS NOT NULL").groupBy("component").agg(F.min(rank).alias("best"))
+    is_best = F.col("best").isNull() | (F.col("_key").eqNullSafe(F.col("best._key")) & (F.col("body") == F.col("best.body")))
+    verdicts = labelled.join(best, "component", "left").groupBy("_key", "body").agg(
+        F.max(is_best).alias("_kept"), F.count("*").alias("_rows")).where("_rows > 1 OR NOT _kept")
+    same = F.col("_key").eqNullSafe(F.col("_id")) & (F.col("body") == F.col("_hash"))
+    marked = docs.withColumns({"_id": F.col(key), "_hash": F.xxhash64(text)}) \
+        .join(sent_whole(written(verdicts, "near-copy-verdicts")), same, "left")
+    repeated = marked.where("_kept").dropDuplicates(["_id", "_hash"])
+    return marked.where("_kept IS NULL").unionByName(repeated).select(*docs.columns)
 
 
 def _labelled(docs: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
@@ -221,8 +240,9 @@ def _labelled(docs: DataFrame, key: str, text: str, size: int, percent: int) ->
 
 def _linked_sets(docs: DataFrame, rows: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
     """``print, component`` for every set that is linked with a different one."""
-    low = rows.where(F.col("print").isNotNull()).select("print", F.explode("low").alias("shingle"))
-    counts = low.groupBy("shingle").agg(F.count("*").alias("n_rows")).where("n_rows > 1")
+    # Dealt out by shingle once, for both counting and looking up.
+    low = rows.where(F.col("print").isNotNull()).select("print", F.explode("low").alias("shingle")).repartition("shingle")
+    counts = low.groupBy("shingle").agg(F.count("print").alias("n_rows")).where("n_rows > 1")
     hits = low.join(counts, "shingle").groupBy("print", "n_rows").agg(F.count("*").alias("hits"))
     sets = rows.where(F.col("print").isNotNull()).groupBy("print").agg(
         F.max("n").alias("n"), F.count("*").alias("copies"), F.min(F.struct(F.col("_key").isNull(), "_key", "body")).alias("first"))
