@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from viewdelta.operators import components
 from viewdelta.operators.component_index import IndexedTables, stored_components, table_keys
 from viewdelta.operators.components import hub_edges, label_components
 from viewdelta.operators.graph import Link, link_incidence
@@ -74,6 +75,18 @@ def test_updated_index_equals_fresh_labels(spark, kind):
     assert labels(again.updated(again.closure(seeds))) == labels(index)
 
 
+def test_groups_that_hang_on_one_row_take_no_rounds(spark, monkeypatch):
+    tables, walked, find = frames(spark, made_up_rows()), [], components.connected_components
+    monkeypatch.setattr(components, "connected_components",
+                        lambda edges, **options: walked.append(edges.count()) or find(edges, **options))
+    found = labels(label_components(table_keys(tables, KEYS), hub_edges(link_incidence(tables, KEYS, LINKS))))
+    assert walked == [0]
+    group = {(t, k): c for t, k, c in found}
+    for project, supplier in made_up_rows()["project"]:
+        if ("supplier", supplier) in group:
+            assert group["project", project] == group["supplier", supplier]
+
+
 def test_no_changes_leave_the_index_alone(spark):
     tables = frames(spark, made_up_rows())
     fresh = label_components(table_keys(tables, KEYS), hub_edges(link_incidence(tables, KEYS, LINKS)))

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewdelta.functions.keys import encode_values
-from viewdelta.operators.components import connected_components, hub_edges, label_components, node_label, row_label
+from viewdelta.operators.components import (connected_components, incidence_ids, label_components, node_label,
+                                            row_label, shared_values, text_id)
 from viewdelta.operators.graph import NODE_COLUMNS, Link, link_incidence
 from viewdelta.session import new_run_dir
 
@@ -34,12 +35,18 @@ def table_keys(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]
 
 
 def stored_components(stored: DataFrame, key_cols: Mapping[str, str]) -> DataFrame:
-    """The index of a stored joined result: keys that share a row are connected."""
+    """The index of a stored joined result, written once: keys that share a row are connected."""
     ends = F.explode(F.array(*[F.struct(F.lit(t).alias("table_name"), F.col(c).cast("string").alias("key"))
                                for t, c in key_cols.items()]))
-    pairs = stored.select(row_label(key_cols).alias("v"), ends.alias("_n")).select("_n.*", "v") \
-        .where("key IS NOT NULL").withColumn("u", node_label())
-    return label_components(pairs, pairs.where("u <> v").select("u", "v"))
+    pairs = stored.select(text_id(row_label(key_cols)).alias("v"), ends.alias("_n")).select("_n.*", "v").where("key IS NOT NULL")
+    labels = label_components(pairs, pairs.select(text_id(node_label()).alias("u"), "v"))
+    return _written(labels, "stored")
+
+
+def _written(df: DataFrame, name: str) -> DataFrame:
+    path = f"{new_run_dir(df.sparkSession, 'component-index')}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 class IndexedTables:
@@ -50,41 +57,40 @@ class IndexedTables:
 
     def __init__(self, tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]], links: Sequence[Link],
                  index: DataFrame):
-        self.spark = index.sparkSession
         self.tables, self.keys, self.index = tables, keys, index.select(*INDEX_COLUMNS)
-        self.sides = self._written(self._labelled(link_incidence(tables, keys, links)), "sides")
-
-    def _written(self, df: DataFrame, name: str) -> DataFrame:
-        path = f"{new_run_dir(self.spark, 'component-index')}/{name}"
-        df.write.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        sides = link_incidence(tables, keys, links)
+        sides = self._grouped(sides.withColumns(incidence_ids()).select(*NODE_COLUMNS, "u", "v", "side"))
+        # Known keys are in the index already; what is left to remember of them are short ids.
+        self.sides = _written(sides.withColumns({c: F.when(~F.col("known"), F.col(c)) for c in NODE_COLUMNS}), "sides")
 
-    def _labelled(self, nodes: DataFrame) -> DataFrame:
-        return nodes.join(self.index, NODE_COLUMNS, "left").withColumns(
-            {"known": F.col("component").isNotNull(), "component": F.coalesce("component", node_label())})
+    def _grouped(self, nodes: DataFrame) -> DataFrame:
+        """``nodes`` with the id of their component: that in the index, if it is ``known``, or their own."""
+        ids = self.index.select(text_id(node_label()).alias("u"), text_id(F.col("component")).alias("_group"))
+        return nodes.join(ids, "u", "left").withColumns(
+            {"known": F.col("_group").isNotNull(), "group": F.coalesce("_group", "u")}).drop("_group")
 
     def joined_components(self) -> DataFrame:
-        """``u, v``: components of the index that links between current rows join."""
-        value = ["link_id", "value"]
-        hubs = self.sides.groupBy(*value).agg(
-            F.min("component").alias("v"), F.max("component").alias("_last"), F.min("side").alias("_lo"),
-            F.max("side").alias("_hi")).where("v < _last AND _lo < _hi").select(*value, "v")
-        return self.sides.join(hubs, value).select(F.col("component").alias("u"), "v").where("u <> v").distinct()
+        """``u, v``: ids of components of the index that links between current rows join."""
+        held = self.sides.select("v", "group", "side")
+        hubs = held.groupBy("v").agg(
+            F.min("group").alias("first"), F.max("group").alias("_last"), F.min("side").alias("_lo"),
+            F.max("side").alias("_hi")).where("first < _last AND _lo < _hi").select("v", "first")
+        return held.join(hubs, "v").select(F.col("group").alias("u"), F.col("first").alias("v")).where("u <> v").distinct()
 
     def closure(self, seeds: DataFrame) -> DataFrame:
         """``(table_name, key)`` of the seeds and all that they reach, through links between current rows
         or through the index. Null seeds are ignored; seeds that no table has stay in the result."""
         seeds = seeds.where(F.col("key").isNotNull()).select(*[F.col(c).cast("string") for c in NODE_COLUMNS]).distinct()
-        joined = self._written(self.joined_components(), "joined")
-        hit = self._labelled(seeds).select("component").distinct()
+        joined = _written(self.joined_components(), "joined")
+        hit = self._grouped(seeds.select(text_id(node_label()).alias("u"))).select("group").distinct()
         if not joined.isEmpty():
-            groups = connected_components(joined).select(F.col("node").alias("component"), F.col("component").alias("group"))
-            reached = groups.join(hit, "component", "left_semi").select("group").distinct()
-            hit = hit.unionByName(groups.join(reached, "group", "left_semi").select("component")).distinct()
-        hit = self._written(hit, "reached")
-        added = self.sides.where("NOT known").join(hit, "component", "left_semi").select(*NODE_COLUMNS)
-        found = self.index.join(hit, "component", "left_semi").select(*NODE_COLUMNS)
-        return self._written(found.unionByName(added).unionByName(seeds).distinct(), "closure")
+            groups = connected_components(joined).select(F.col("node").alias("group"), "component")
+            reached = groups.join(hit, "group", "left_semi").select("component").distinct()
+            hit = hit.unionByName(groups.join(reached, "component", "left_semi").select("group")).distinct()
+        hit = _written(hit, "reached")
+        added = self.sides.where("NOT known").join(hit, "group", "left_semi").select(*NODE_COLUMNS)
+        found = self.index.withColumn("group", text_id(F.col("component"))).join(hit, "group", "left_semi").select(*NODE_COLUMNS)
+        return _written(found.unionByName(added).unionByName(seeds).distinct(), "closure")
 
     def updated(self, closure: DataFrame) -> DataFrame:
         """The index after the changes that ``closure`` was found from.
@@ -93,8 +99,8 @@ class IndexedTables:
         other keys keep their label. A current key that is in neither is a component of its own.
         """
         current = table_keys(self.tables, self.keys).distinct()
-        inside = self.sides.join(closure, NODE_COLUMNS, "left_semi").drop("component", "known")
-        fresh = label_components(current.join(closure, NODE_COLUMNS, "left_semi"), hub_edges(inside))
+        inside = self.sides.select("u", "v", "side").join(closure.select(text_id(node_label()).alias("u")), "u", "left_semi")
+        fresh = label_components(current.join(closure, NODE_COLUMNS, "left_semi"), shared_values(inside))
         kept = self.index.join(closure, NODE_COLUMNS, "left_anti")
         alone = current.join(closure, NODE_COLUMNS, "left_anti").join(self.index, NODE_COLUMNS, "left_anti") \
             .withColumn("component", node_label())

@@ -1,8 +1,7 @@
 """Connected components of rows under join links.
 
 Edges are never built as all pairs of rows sharing a join value: every row is connected to the
-smallest row holding the same value on the other side of the link (a star per value), which is
-linear in the incidence. Components are then found with the alternating large-star / small-star
+value itself (a star per value), which is linear in the incidence. Rows and values go by short ids. Components are then found with the alternating large-star / small-star
 algorithm (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014), which needs
 O(log^2 n) rounds regardless of the graph's diameter. Each round is a grouped minimum and a
 join; the edge set of every round is written below the shared checkpoint folder and read back,
@@ -17,6 +16,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewdelta.functions.keys import encode_values
 from viewdelta.operators.graph import GROUP_SIDE
 from viewdelta.session import new_run_dir
 
@@ -31,18 +31,30 @@ def row_label(key_cols: Mapping[str, str]) -> Column:
     return F.coalesce(*[F.concat(F.lit(f"{table}:"), F.col(col).cast("string")) for table, col in key_cols.items()])
 
 
-def hub_edges(incidence: DataFrame) -> DataFrame:
-    """Edges ``(u, v)`` linking each row to the smallest row sharing its value across a link.
+def text_id(text: Column) -> Column:
+    """16 bytes that stand for a text: far fewer to move than labels, too many for two texts to share."""
+    return F.unhex(F.md5(text.cast("binary")))
+
+
+def incidence_ids() -> dict[str, Column]:
+    """An incidence row's ids: ``u`` for its node and ``v`` for the value it holds."""
+    return {"u": text_id(node_label()), "v": text_id(F.concat_ws(" ", F.lit("value"), "link_id", "value"))}
+
+
+def shared_values(ids: DataFrame) -> DataFrame:
+    """Edges ``(u, v)`` of rows ``u, v, side`` whose value connects anything.
 
     A value held on only one side of a link connects nothing, so two rows pointing at the same
     missing target stay apart; a group value (side 2) connects all of its members.
     """
-    inc = incidence.withColumn("label", node_label())
-    hubs = inc.groupBy("link_id", "value").agg(F.min("label").alias("hub_min"), F.min("side").alias("lo"),
-                                                F.max("side").alias("hi"))
-    hubs = hubs.where(((F.col("lo") == 0) & (F.col("hi") == 1)) | (F.col("lo") == GROUP_SIDE)).drop("lo", "hi")
-    return inc.join(hubs, ["link_id", "value"]).select(F.col("label").alias("u"), F.col("hub_min").alias("v")) \
-        .where(F.col("u") != F.col("v"))
+    held = ids.groupBy("v").agg(F.min("side").alias("lo"), F.max("side").alias("hi")) \
+        .where(((F.col("lo") == 0) & (F.col("hi") == 1)) | (F.col("lo") == GROUP_SIDE))
+    return ids.select("u", "v").join(held.select("v"), "v", "left_semi").select("u", "v")
+
+
+def hub_edges(incidence: DataFrame) -> DataFrame:
+    """Edges ``(u, v)`` from the id of each row to those of the values that connect it with others."""
+    return shared_values(incidence.select("side", *[c.alias(n) for n, c in incidence_ids().items()]))
 
 
 def connected_components(edges: DataFrame, max_rounds: int | None = None, state_dir: str | None = None) -> DataFrame:
@@ -81,7 +93,7 @@ def connected_components(edges: DataFrame, max_rounds: int | None = None, state_
 def hanging_components(edges: DataFrame) -> DataFrame:
     """As :func:`connected_components`, for graphs in which most nodes hang on a single other one.
 
-    Contracts hang on their project, and most projects on their supplier. Such nodes never join two
+    The contracts of a project hang together on it, and most projects on their supplier. Such nodes never join two
     groups, so they stay out of the rounds and get the component of their only neighbour at the end.
     """
     run = new_run_dir(edges.sparkSession, "components")
@@ -104,9 +116,45 @@ def hanging_components(edges: DataFrame) -> DataFrame:
     return grouped.join(names, "hub").select("node", "component")
 
 
-def label_components(nodes: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
-    """``table_name, key, component`` for every node; a node without edges is its own component."""
-    cc = hanging_components(edges) if max_rounds is None else connected_components(edges, max_rounds)
-    labelled = nodes.select("table_name", "key", node_label().alias("node")).distinct()
-    return labelled.join(cc, "node", "left").select(
-        "table_name", "key", F.coalesce(F.col("component"), F.col("node")).alias("component"))
+def group_ids(edges: DataFrame) -> DataFrame:
+    """``(u, group)`` for every node id ``u`` on an edge to the id of something that it shares.
+
+    Only nodes that share several things join groups, so the rounds see these alone.
+    """
+    run = new_run_dir(edges.sparkSession, "components")
+    read = edges.sparkSession.read.parquet
+    edges.write.parquet(f"{run}/edges")
+    edges = read(f"{run}/edges")
+    edges.groupBy("u").agg(F.min("v").alias("hub"), F.max("v").alias("last")) \
+        .select("u", "hub", (F.col("hub") < F.col("last")).alias("several")).write.parquet(f"{run}/hubs")
+    hubs = read(f"{run}/hubs")
+    joined = edges.join(hubs.where("several").select("u", "hub"), "u").select(F.col("v").alias("u"), F.col("hub").alias("v"))
+    found = hanging_components(joined).select(F.col("node").alias("hub"), F.col("component").alias("group"))
+    return hubs.join(found, "hub", "left").select("u", F.coalesce("group", "hub").alias("group"))
+
+
+def label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``table_name, key, component`` for every node; a node without edges is its own component.
+
+    ``edges`` are as for :func:`group_ids`. Labels come in at the end, as the smallest of each group.
+    """
+    named = nodes.select("table_name", "key").distinct().withColumn("u", text_id(node_label())) \
+        .join(group_ids(edges), "u", "left").select("table_name", "key", F.coalesce("group", "u").alias("group"))
+    names = named.groupBy("group").agg(F.min(node_label()).alias("component"))
+    return named.join(names, "group").select("table_name", "key", "component")
+
+
+def connected_nodes(incidence: DataFrame, seeds: DataFrame) -> DataFrame:
+    """``(table_name, key)`` of the seeds and of all nodes in their groups, however long the way between them.
+
+    With a ``scope`` in both, which the links must not share, each scope has groups of its own.
+    """
+    columns = [c for c in ("scope", "table_name", "key") if c in incidence.columns]
+    node = text_id(encode_values(columns)).alias("u")
+    path = f"{new_run_dir(incidence.sparkSession, 'components')}/groups"
+    group_ids(shared_values(incidence.select(node, incidence_ids()["v"].alias("v"), "side"))).write.parquet(path)
+    groups = incidence.sparkSession.read.parquet(path)
+    seeds = seeds.where(F.col("key").isNotNull()).select(*[F.col(c).cast("string").alias(c) for c in columns]).distinct()
+    hit = groups.join(seeds.select(node), "u", "left_semi").select("group").distinct()
+    reached = groups.join(hit, "group", "left_semi").select("u")
+    return incidence.select(*columns, node).join(reached, "u", "left_semi").select(*columns).unionByName(seeds).distinct()
