@@ -6,6 +6,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from viewdelta.operators import closure
 from viewdelta.operators.closure import ClosureTooDeep, harvest_keys, key_growth, propagate
 from viewdelta.operators.graph import Link
 
@@ -236,3 +237,16 @@ def test_repeated_end_key_joins_groups_that_are_apart_otherwise(spark):
     assert sorted((r["table_name"], r["key"]) for r in out.collect()) == [
         ("contract", "C1"), ("contract", "C3"), ("project", "P1"), ("project", "P2"), ("project", "P3"),
         ("supplier", "S1"), ("supplier", "S2")]
+
+
+def test_long_chains_are_not_walked_step_by_step(spark, monkeypatch):
+    """Lines join orders and parts in one long chain, which takes a fixed number of passes."""
+    monkeypatch.setattr(closure, "expand", None)
+    tables = {"orders": spark.range(30).toDF("o"), "part": spark.range(30).toDF("p"),
+              "line": spark.createDataFrame([(f"{i}-{j}", i, j) for i in range(20) for j in (i, i + 1)], "id string, o long, p long")}
+    links = [Link("orders", ["o"], "line", ["o"]), Link("part", ["p"], "line", ["p"])]
+    seeds = spark.createDataFrame([("orders", "0"), ("orders", "25"), ("part", None)], "table_name string, key string")
+    got = closure.propagate(tables, {"orders": ["o"], "part": ["p"], "line": ["id"]}, links, seeds)
+    assert sorted((r.table_name, r.key) for r in got.collect()) == sorted(
+        [("orders", str(i)) for i in [*range(20), 25]] + [("part", str(i)) for i in range(21)]
+        + [("line", f"{i}-{j}") for i in range(20) for j in (i, i + 1)])
