@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from oracle_compare import bag
 from viewdelta.operators.changes import readable_keys, recent_changes
-from viewdelta.operators.closure import propagate_once
-from viewdelta.operators.workflow import join_all
+from viewdelta.operators.closure import propagate_once, shared_rows
+from viewdelta.operators.workflow import WorkflowStep, join_all
 from viewdelta.plans import (all_workflows, catch_up, components, direct_refresh, join_candidates, joins, refresh,
                              supplier_report, view_history)
 from viewdelta.plans.procurement import BASE_KEYS, MODULES, STORED_VIEW, VIEW_COLUMNS, P, Procurement
@@ -106,6 +106,17 @@ def test_rounds_add_up_to_the_closure(spark):
             assert first(w.name) == {tuple(r) for r in once.collect()}
 
 
+def test_shared_rows_are_those_of_results_that_no_later_step_reads(spark):
+    steps = [WorkflowStep("ab", "a", ("b",), "b", ("id",), "inner"), WorkflowStep("abc", "ab", ("c",), "c", ("cid",), "left")]
+    tables = {"a": spark.createDataFrame([(1, 7, 5), (2, 7, 6), (3, 8, None)], "aid int, b int, c int"),
+              "b": spark.createDataFrame([(7,), (9,)], "id int"), "c": spark.createDataFrame([(5,), (4,)], "cid int")}
+    rows = {}
+    for r in shared_rows(tables, {"a": "aid", "b": "id", "c": "cid"}, steps).collect():
+        rows.setdefault((r.link_id, bytes(r.value)), set()).add(r.table_name + r.key)
+    assert {step for step, _ in rows} == {1}
+    assert sorted(map(sorted, rows.values())) == [["a1", "b7", "c5"], ["a2", "b7"], ["a3"], ["b9"], ["c4"]]
+
+
 def test_join_candidates_equal_sets_of_values(spark):
     src = Procurement(spark, DATA)
     columns = {(t, f.name): [r[0] for r in src.table(t).select(f.name).collect() if r[0] is not None]
