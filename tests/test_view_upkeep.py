@@ -4,6 +4,7 @@ import tempfile
 from collections import Counter, defaultdict
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -36,6 +37,26 @@ def test_daily_runs_end_at_the_same_rows_as_one_run(spark):
     assert without_time(again.run()) == rows and again.own_runs().count() == runs
 
 
+def test_days_share_one_search_and_go_on_after_a_stop(spark, monkeypatch):
+    src = Procurement(spark, DATA)
+    changes = recent_changes(src.logs(), src.cutoff)
+    searches, real = [], catch_up.ViewUpdate
+    monkeypatch.setattr(catch_up, "ViewUpdate", lambda *args: searches.append(1) or real(*args))
+    job = catch_up.CatchUpRefresh(spark, DATA, tempfile.mkdtemp(prefix="viewdelta-catch-up-"))
+    record = job._record
+
+    def stop_after(run_id, *rest):
+        record(run_id, *rest)
+        raise InterruptedError
+
+    monkeypatch.setattr(job, "_record", stop_after)
+    with pytest.raises(InterruptedError):
+        job.run()
+    rows = without_time(catch_up.CatchUpRefresh(spark, DATA, job.state_dir).run())
+    assert rows == without_time(real(src, src.table(STORED_VIEW), readable_keys(changes)).table("2030-01-01 00:00:00"))
+    assert len(searches) == 2 < job.own_runs().count()
+
+
 def test_component_index_equals_labels_of_current_rows(spark):
     """Keys that a change reached have the labels that the current rows give them."""
     index = {(r[0], r[1]): r[2] for r in components.component_index(spark, DATA).collect()}
