@@ -3,10 +3,11 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from viewdelta.operators import components
 from viewdelta.operators.component_index import IndexedTables, stored_components, table_keys
-from viewdelta.operators.components import hub_edges, label_components
+from viewdelta.operators.components import hub_edges, label_components, node_label, text_id
 from viewdelta.operators.graph import Link, link_incidence
 from viewdelta.operators.closure import closure_incidence, expand
 from viewdelta.operators.workflow import WorkflowStep, evaluate_steps
@@ -93,3 +94,13 @@ def test_no_changes_leave_the_index_alone(spark):
     indexed = IndexedTables(tables, KEYS, LINKS, fresh)
     closure = indexed.closure(spark.createDataFrame([], "table_name string, key string"))
     assert closure.count() == 0 and labels(indexed.updated(closure)) == labels(fresh)
+
+
+def test_labelling_moves_keys_by_their_id_only(spark, capsys):
+    nodes = spark.createDataFrame([("a", "1"), ("a", "1"), ("b", "1"), ("b", "2")], "table_name string, key string")
+    edges = nodes.where("key = '1'").select(text_id(node_label()).alias("u"), text_id(F.lit("x")).alias("v"))
+    found = label_components(nodes, edges)
+    assert sorted(map(tuple, found.collect())) == [("a", "1", "a:1"), ("b", "1", "a:1"), ("b", "2", "b:2")]
+    capsys.readouterr()
+    found.explain()
+    assert "hashpartitioning(table_name" not in capsys.readouterr().out

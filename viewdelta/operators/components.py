@@ -138,7 +138,8 @@ def label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``edges`` are as for :func:`group_ids`. Labels come in at the end, as the smallest of each group.
     """
-    named = nodes.select("table_name", "key").distinct().withColumn("u", text_id(node_label())) \
+    # Dealt by their id, nodes are made distinct and joined with their group in one place.
+    named = nodes.select("table_name", "key", text_id(node_label()).alias("u")).repartition("u").distinct() \
         .join(group_ids(edges), "u", "left").select("table_name", "key", F.coalesce("group", "u").alias("group"))
     names = named.groupBy("group").agg(F.min(node_label()).alias("component"))
     return named.join(names, "group").select("table_name", "key", "component")
