@@ -1,11 +1,14 @@
 """Change propagation on small hand-built tables and on random graphs against a plain BFS."""
 
+import random
 from collections import deque
 
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from viewdelta.functions.keys import packed, unpacked
 from viewdelta.operators import closure
 from viewdelta.operators.closure import ClosureTooDeep, harvest_keys, key_growth, propagate
 from viewdelta.operators.graph import Link
@@ -250,3 +253,38 @@ def test_long_chains_are_not_walked_step_by_step(spark, monkeypatch):
     assert sorted((r.table_name, r.key) for r in got.collect()) == sorted(
         [("orders", str(i)) for i in [*range(20), 25]] + [("part", str(i)) for i in range(21)]
         + [("line", f"{i}-{j}") for i in range(20) for j in (i, i + 1)])
+
+
+def test_closure_with_stored_rows_walks_only_rows_that_join_groups(spark, monkeypatch):
+    draw = random.Random(5)
+    projects = [(f"p{i}", draw.choice(["s1", "s2", "s3", "gone", None]) if i < 6 else f"s{i}") for i in range(20)] + [("p1", "s9")]
+    suppliers = [(f"s{i}",) for i in range(20)]
+    contracts = [(f"c{i}", f"p{i % 24}") for i in range(80)] + [("c1", "p17"), ("c2", None), (None, "p3")]
+    stored = [(f"p{i % 22}", f"s{i % 22}", f"c{i}") for i in range(78)] + [("p11", "s11", "c40"), (None, "s12", "c90"), ("p14", None, None)]
+    contracts += [(f"d{i}", f"p{i % 9}") for i in range(300)]
+    stored += [(f"p{i % 9}", f"s{i % 9}", f"d{i}") for i in range(300)]
+    tables = {"p": spark.createDataFrame(projects, "pid string, sup string"), "s": spark.createDataFrame(suppliers, "sid string"),
+              "c": spark.createDataFrame(contracts, "cid string, pro string")}
+    links = [Link("p", ["sup"], "s", ["sid"]), Link("p", ["pid"], "c", ["pro"])]
+    edges = [(("p", p), ("s", s)) for p, s in projects if (s,) in suppliers]
+    edges += [(("c", c), ("p", p)) for c, p in contracts if c and p in {p for p, _ in projects}]
+    edges += [(a, b) for row in stored for a in zip("psc", row) for b in zip("psc", row) if a[1] and b[1]]
+    rows = []
+    found = closure.stored_components
+    monkeypatch.setattr(closure, "stored_components", lambda df, cols: rows.append(df.count()) or found(df, cols))
+    for seeds in ([("c", "c5")], [("p", "p21"), ("c", "c90")], [("p", "p22")], [("s", "s7"), ("c", "new"), ("c", None)]):
+        want = {s for s in seeds if s[1]}
+        while more := {x for a, b in edges for x in (a, b) if {a, b} & want} - want:
+            want |= more
+        got = closure.propagate(tables, {"p": ["pid"], "s": ["sid"], "c": ["cid"]}, links, spark.createDataFrame(seeds, "table_name string, key string"),
+                                stored=spark.createDataFrame(stored, "pid string, sid string, cid string"),
+                                stored_keys={"p": "pid", "s": "sid", "c": "cid"}).collect()
+        assert sorted(map(tuple, got)) == sorted(want)
+    assert max(rows) < 100
+
+
+def test_packed_keys_give_their_text_back(spark):
+    texts = ["0a1b2c3d-0000-4000-8000-00ff00ff00ff", "0A1B2C3D-0000-4000-8000-00FF00FF00FF", "", "\x01x", "é 1", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", packed(F.col("t")).alias("p"))
+    assert [r.t for r in df.select(unpacked("p").alias("t")).collect()] == texts
+    assert len(df.first().p) == 17

@@ -41,6 +41,20 @@ def is_canonical_uuid(c: str | Column) -> Column:
     return _col(c).rlike(CANONICAL_UUID)
 
 
+def packed(text: Column) -> Column:
+    """A text as bytes that give it back (:func:`unpacked`): a canonical UUID takes 17 of them instead of 36."""
+    return F.when(is_canonical_uuid(text), F.concat(F.lit(b"\x01"), F.unhex(F.replace(text, F.lit("-"), F.lit(""))))) \
+        .when(text.isNotNull(), F.concat(F.lit(b"\x00"), text.cast("binary")))
+
+
+def unpacked(c: str | Column) -> Column:
+    """The text that :func:`packed` was given."""
+    digits = F.lower(F.hex(_col(c)))
+    groups = F.concat_ws("-", *[F.substring(digits, start, n) for start, n in ((3, 8), (11, 4), (15, 4), (19, 4), (23, 12))])
+    return F.when(F.substring(_col(c), 1, 1) == F.lit(b"\x01"), groups) \
+        .when(_col(c).isNotNull(), F.substring(_col(c), 2, 2**31 - 1).cast("string"))
+
+
 def ts_literal(value: str | _dt.datetime) -> Column:
     """A zone-less timestamp literal, independent of the session time zone.
 

@@ -27,11 +27,11 @@ import uuid
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from viewdelta.functions.keys import encode_values, value_token
-from viewdelta.operators.component_index import IndexedTables, stored_components
+from viewdelta.functions.keys import encode_values, packed, unpacked, value_token
+from viewdelta.operators.component_index import IndexedTables, stored_components, table_keys
 from viewdelta.operators.components import connected_nodes, text_id
 from viewdelta.operators.graph import (GROUP_SIDE, NODE_COLUMNS, Link, link_incidence, prepare_incidence,
                                        stored_incidence, toward)
@@ -232,30 +232,90 @@ def _across(nodes: DataFrame, incidence: DataFrame, beyond: DataFrame | None = N
     return values.join(beyond, ["link_id", "side", "value"]).select(*NODE_COLUMNS).distinct()
 
 
-def _propagate_inside(tables, keys, links, seeds: DataFrame, ends: Mapping[str, Link]) -> DataFrame:
+def _end_rows(tables, keys, ends: Mapping[str, Link], stored: DataFrame | None, stored_keys) -> DataFrame:
+    """Every row of an end table: its key, and the key that it points to ``now`` or shared a stored row with ``then``.
+
+    ``alone`` marks stored rows that lack the other key. Keys are packed.
+    """
+    parts, none = [], F.lit(None).cast("binary")
+    for end, link in ends.items():
+        other, at = _pointer(end, link)
+        columns = [at[c] for c in keys[other]]
+        parts.append(tables[end].dropna(subset=[*keys[end], *columns]).select(
+            F.lit(end).alias("table_name"), packed(encode_values(keys[end])).alias("key"),
+            packed(encode_values(columns)).alias("now"), none.alias("then"), F.lit(False).alias("alone")))
+        if stored is not None and end in stored_keys:
+            then = packed(F.col(stored_keys[other]).cast("string")) if other in stored_keys else none
+            parts.append(stored.dropna(subset=[stored_keys[end]]).select(
+                F.lit(end).alias("table_name"), packed(F.col(stored_keys[end]).cast("string")).alias("key"),
+                none.alias("now"), then.alias("then"), then.isNull().alias("alone")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _pointer(end: str, link: Link) -> tuple[str, dict[str, str]]:
+    """The table that an end table's link points to, and the end's column for each of that table's."""
+    if link.left == end:
+        return link.right, dict(zip(link.right_cols, link.left_cols))
+    return link.left, dict(zip(link.left_cols, link.right_cols))
+
+
+def _propagate_inside(tables, keys, links, seeds: DataFrame, ends: Mapping[str, Link], stored: DataFrame | None = None,
+                      stored_keys: Mapping[str, str] | None = None) -> DataFrame:
     """The closure, walked without the end tables, which are often the largest.
 
-    Their seeds are turned into the rows they point to before the walk, and the end rows of all
-    reached rows are attached after it, so each end table is read a fixed number of times.
+    Nearly all end rows point to one key, now and in the stored result, and so connect nothing. They are attached
+    once it is known which keys are reached. Only changed rows, and those that point to several keys, take
+    part in the walk. So the end tables are moved twice, whatever the way between the keys.
     """
     spark = seeds.sparkSession
-    is_end = F.col("table_name").isin(*ends)
-    outer = prepare_incidence(link_incidence(tables, keys, [link for link in links if link in ends.values()]))
-    inner = prepare_incidence(link_incidence(tables, keys, [link for link in links if link not in ends.values()]))
-    seeds = seeds.where(F.col("key").isNotNull()).select(*[F.col(c).cast("string") for c in NODE_COLUMNS])
-    at_end, inside = outer.where(is_end), outer.where(~is_end)
-    walked = expand(seeds.unionByName(_across(seeds.where(is_end), at_end, inside)), inner).select(*NODE_COLUMNS)
-    path = f"{new_run_dir(spark, 'closure')}/reached"
-    walked.unionByName(_across(walked.where(~is_end), inside, at_end)).distinct().write.parquet(path)
-    reached = spark.read.parquet(path)
-    # A repeated key of an end table can point to several rows and so join groups that are apart
-    # otherwise; then the walk goes on from there over all links.
-    several = at_end.join(reached.where(is_end), NODE_COLUMNS, "left_semi").groupBy(*NODE_COLUMNS) \
-        .agg(F.min("value").alias("_a"), F.max("value").alias("_b")).where("_a < _b").select(*NODE_COLUMNS)
-    more = _across(several, outer).join(reached, NODE_COLUMNS, "left_anti")
-    if more.isEmpty():
-        return reached
-    return expand(reached.unionByName(more), closure_incidence(tables, keys, links)).select(*NODE_COLUMNS)
+    run = new_run_dir(spark, "closure")
+    seeds = seeds.where(F.col("key").isNotNull()).select(*[F.col(c).cast("string") for c in NODE_COLUMNS]).distinct()
+    rows = _end_rows(tables, keys, ends, stored, stored_keys)
+    changed = seeds.where(F.col("table_name").isin(*ends)).select("table_name", packed(F.col("key")).alias("key"), F.lit(True).alias("seed"))
+    several = [F.coalesce(c, F.lit(False)) for c in (F.min("now") < F.max("now"), F.min("then") < F.max("then"), F.max("alone"))]
+    rows.withColumn("seed", F.lit(False)).unionByName(changed, allowMissingColumns=True).groupBy(*NODE_COLUMNS).agg(
+        F.min("now").alias("now"), F.min("then").alias("then"), F.max("seed").alias("seed"),
+        reduce(Column.__or__, several).alias("several")) \
+        .withColumn("walks", F.col("seed") | F.col("several") | F.coalesce(F.col("now") != F.col("then"), F.lit(False))) \
+        .write.parquet(f"{run}/ends")
+    held = spark.read.parquet(f"{run}/ends")
+
+    points = held.where("walks AND NOT several").select(*NODE_COLUMNS, "now", "then")
+    if not held.where("several").isEmpty():
+        points = points.unionByName(rows.join(held.where("several"), NODE_COLUMNS, "left_semi").select(*NODE_COLUMNS, "now", "then"))
+    met = None
+    if stored is not None:
+        inside = [c for t, c in stored_keys.items() if t not in ends]
+        met = stored.select(*[packed(F.col(c).cast("string")).alias(c) for c in inside]).distinct().select(*[unpacked(c).alias(c) for c in inside])
+    walking = dict(tables)
+    for end, link in ends.items():
+        other, at = _pointer(end, link)
+        own, (pointer,) = points.where(F.col("table_name") == end), at.values()
+        walking[end] = own.where("now IS NOT NULL").select(
+            *[unpacked(c).cast(tables[end].schema[name].dataType).alias(name) for c, name in (("key", keys[end][0]), ("now", pointer))])
+        if stored is not None and end in stored_keys:
+            shared = own.where("then IS NOT NULL").select(unpacked("key").alias(stored_keys[end]),
+                                                          *[unpacked("then").alias(stored_keys[o]) for o in [other] if o in stored_keys])
+            lonely = F.col(stored_keys[end]).isNotNull() & (F.col(stored_keys[other]).isNull() if other in stored_keys else F.lit(True))
+            alone = stored.where(lonely).select(*[F.col(c).cast("string").alias(c) for c in stored_keys.values()])
+            met = met.unionByName(shared, allowMissingColumns=True).unionByName(alone, allowMissingColumns=True)
+    if stored is None:
+        walked = expand(seeds, prepare_incidence(link_incidence(walking, keys, links))).select(*NODE_COLUMNS)
+    else:
+        walked = IndexedTables(walking, keys, links, stored_components(met, {t: c for t, c in stored_keys.items() if c in met.columns})).closure(seeds)
+
+    # A row that points to a missing key is not connected with it, unless they shared a stored row.
+    targets = sorted({_pointer(e, link)[0] for e, link in ends.items()})
+    present = table_keys({t: tables[t] for t in targets}, keys).select("table_name", packed(F.col("key")).alias("key"), F.lit(True).alias("present"))
+    reached = walked.where(F.col("table_name").isin(*targets)).select("table_name", packed(F.col("key")).alias("key"), F.lit(False).alias("present")) \
+        .withColumn("hit", F.lit(True)).unionByName(present.withColumn("hit", F.lit(False))) \
+        .groupBy(*NODE_COLUMNS).agg(F.max("present").alias("present"), F.max("hit").alias("hit")).where("hit") \
+        .select(F.col("table_name").alias("other"), F.col("key").alias("at"), "present")
+    other = F.coalesce(*[F.when(F.col("table_name") == e, F.lit(_pointer(e, link)[0])) for e, link in ends.items()])
+    hanging = held.where("NOT walks").select(*NODE_COLUMNS, other.alias("other"), F.coalesce("then", "now").alias("at"), F.col("then").isNotNull().alias("met"))
+    attached = hanging.join(reached, ["other", "at"]).where("met OR present").select("table_name", unpacked("key").alias("key"))
+    walked.unionByName(attached).write.parquet(f"{run}/reached")
+    return spark.read.parquet(f"{run}/reached")
 
 
 def propagate(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]],
@@ -269,12 +329,15 @@ def propagate(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]]
     result), keys that share a stored row are adjacent too, which reaches former partners of
     rows deleted or re-pointed since the stored result was built.
     """
-    ends = end_tables(keys, links)
+    # Keys are compared as text, which needs columns of one type.
+    ends = {end: link for end, link in end_tables(keys, links).items() if len(keys[end]) == len(link.pairs) == 1
+            and all(tables[link.left].schema[a].dataType == tables[link.right].schema[b].dataType for a, b in link.pairs)
+            and keys[end][0] not in _pointer(end, link)[1].values()}
     if max_rounds is None and not with_hops:
+        if ends:
+            return _propagate_inside(tables, keys, links, seeds, ends, stored, stored_keys)
         if stored is not None:
             return IndexedTables(tables, keys, links, stored_components(stored, stored_keys)).closure(seeds)
-        if ends:
-            return _propagate_inside(tables, keys, links, seeds, ends)
         return connected_nodes(prepare_incidence(link_incidence(tables, keys, links)), seeds)
     inc = closure_incidence(tables, keys, links, stored, stored_keys)
     out = expand(seeds.select(*NODE_COLUMNS), inc, max_rounds=max_rounds)
