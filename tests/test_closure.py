@@ -255,6 +255,21 @@ def test_long_chains_are_not_walked_step_by_step(spark, monkeypatch):
         + [("line", f"{i}-{j}") for i in range(20) for j in (i, i + 1)])
 
 
+def test_search_by_groups_writes_no_table_of_named_rows(spark, monkeypatch):
+    """Rows go by short ids until it is known which are reached; repeated keys still join groups."""
+    monkeypatch.setattr(closure, "prepare_incidence", None)
+    tables = {"orders": spark.createDataFrame([(1,), (1,), (2,), (3,), (4,)], "o long"), "part": spark.createDataFrame([(7,), (8,), (9,)], "p long"),
+              "line": spark.createDataFrame([("a", 1, 7), ("b", 2, 7), ("c", 3, 8), ("c", 4, 9), ("d", 5, 9), ("e", 5, None), (None, 1, 8)],
+                                            "id string, o long, p long")}
+    links = [Link("orders", ["o"], "line", ["o"]), Link("part", ["p"], "line", ["p"])]
+    keys = {"orders": ["o"], "part": ["p"], "line": ["id"]}
+    got = {s: sorted(map(tuple, closure.propagate(tables, keys, links, seeds(spark, [s])).collect()))
+           for s in [("orders", "1"), ("part", "8"), ("line", "e"), ("line", "gone")]}
+    assert got["orders", "1"] == [("line", "a"), ("line", "b"), ("orders", "1"), ("orders", "2"), ("part", "7")]
+    assert got["part", "8"] == [("line", "c"), ("line", "d"), ("orders", "3"), ("orders", "4"), ("part", "8"), ("part", "9")]
+    assert got["line", "e"] == [("line", "e")] and got["line", "gone"] == [("line", "gone")]
+
+
 def test_closure_with_stored_rows_walks_only_rows_that_join_groups(spark, monkeypatch):
     draw = random.Random(5)
     projects = [(f"p{i}", draw.choice(["s1", "s2", "s3", "gone", None]) if i < 6 else f"s{i}") for i in range(20)] + [("p1", "s9")]
