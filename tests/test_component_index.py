@@ -104,3 +104,25 @@ def test_labelling_moves_keys_by_their_id_only(spark, capsys):
     capsys.readouterr()
     found.explain()
     assert "hashpartitioning(table_name" not in capsys.readouterr().out
+
+
+def test_scopes_have_groups_of_their_own_and_share_names(spark):
+    tables = {"project": spark.createDataFrame([("p1", "s1"), ("p2", "s1")], "pid string, sup string"),
+              "supplier": spark.createDataFrame([("s1",)], "sid string"), "contract": spark.createDataFrame([("c1", "p1")], "cid string, pro string")}
+    keys = {"project": ["pid"], "supplier": ["sid"], "contract": ["cid"]}
+    incidence = link_incidence(tables, keys, [Link("project", ["sup"], "supplier", ["sid"])], scope="é by supplier").unionByName(
+        link_incidence(tables, keys, [Link("contract", ["pro"], "project", ["pid"])], scope="b", first_id=1))
+    seeds = spark.createDataFrame([("é by supplier", "project", "p1"), ("b", "project", "p1"), ("b", "project", "p2"), ("b", "project", None)],
+                                  "scope string, table_name string, key string")
+    found = components.connected_nodes(table_keys(tables, keys), incidence, seeds)
+    assert sorted(map(tuple, found.collect())) == [
+        ("b", "contract", "c1"), ("b", "project", "p1"), ("b", "project", "p2"),
+        ("é by supplier", "project", "p1"), ("é by supplier", "project", "p2"), ("é by supplier", "supplier", "s1")]
+
+
+def test_each_node_tells_what_it_shares(spark):
+    edges = spark.createDataFrame([("a", "1"), ("a", "2"), ("a", "2"), ("b", "2"), ("c", "3")], "u string, v string")
+    assert sorted(map(tuple, components._held_ids(edges, edges.where("u = 'b'")).select("u", "hub", "also", "marked").collect()), key=str) == [
+        ("a", "1", "2", False), ("a", "1", None, False), ("b", "2", None, True), ("c", "3", None, False)]
+    groups = dict(map(tuple, components.group_ids(edges).collect()))
+    assert groups["a"] == groups["b"] != groups["c"] and len(groups) == 3
