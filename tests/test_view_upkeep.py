@@ -113,6 +113,14 @@ def test_every_workflow_equals_its_full_result(spark):
     assert {len(k) for k in got["supplier_tree"]} == {2} and {len(k) for k in got["full_chain"]} == {4}
 
 
+def test_reached_keys_are_stored_before_tables_are_cut(spark, monkeypatch):
+    """Every table of every workflow is cut to these keys, so they are found once."""
+    cut, files = all_workflows.restrict_to, set()
+    monkeypatch.setattr(all_workflows, "restrict_to", lambda df, pk, t, own: files.update(own.inputFiles()) or cut(df, pk, t, own))
+    all_workflows.refresh_workflows(spark, DATA)
+    assert files and all("/refresh-workflows/" in f for f in files)
+
+
 def test_rounds_add_up_to_the_closure(spark):
     rounds = all_workflows.workflow_rounds(spark, DATA).collect()
     whole = all_workflows.multi_workflow_refresh(spark, DATA).collect()
