@@ -16,7 +16,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewdelta.functions.keys import encode_values
+from viewdelta.functions.keys import encode_values, packed, unpacked
 from viewdelta.operators.components import (connected_components, incidence_ids, label_components, node_label,
                                             row_label, shared_values, text_id)
 from viewdelta.operators.graph import NODE_COLUMNS, Link, link_incidence
@@ -59,7 +59,7 @@ class IndexedTables:
                  index: DataFrame):
         self.tables, self.keys, self.index = tables, keys, index.select(*INDEX_COLUMNS)
         sides = link_incidence(tables, keys, links)
-        sides = self._grouped(sides.withColumns(incidence_ids()).select(*NODE_COLUMNS, "u", "v", "side"))
+        sides = self._grouped(sides.withColumns(incidence_ids()).select("table_name", packed(F.col("key")).alias("key"), "u", "v", "side"))
         # Known keys are in the index already; what is left to remember of them are short ids.
         self.sides = _written(sides.withColumns({c: F.when(~F.col("known"), F.col(c)) for c in NODE_COLUMNS}), "sides")
 
@@ -96,7 +96,7 @@ class IndexedTables:
             reached = once(groups.join(hit, "group"), "component")
             hit = once(hit.unionByName(groups.join(reached, "component").select("group", *run)), "group")
         hit = _written(hit, "reached")
-        added = self.sides.where("NOT known").join(hit, "group").select(*NODE_COLUMNS, *run)
+        added = self.sides.where("NOT known").join(hit, "group").select("table_name", unpacked("key").alias("key"), *run)
         found = self.index.withColumn("group", text_id(F.col("component"))).join(hit, "group").select(*NODE_COLUMNS, *run)
         return _written(once(found.unionByName(added).unionByName(seeds), *NODE_COLUMNS), "closure")
 
