@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from viewdelta.operators.changes import readable_keys, recent_changes
 from viewdelta.operators.component_index import IndexedTables, stored_components, table_keys
-from viewdelta.operators.components import hub_edges, label_components
+from viewdelta.operators.components import grouped_nodes, hub_edges, label_components, node_label, text_id
 from viewdelta.operators.graph import link_incidence
 from viewdelta.plans.procurement import (CONTRACTS, MODULE_KEYS, MODULES, PROJECTS, STORED_VIEW, SUPPLIERS, VIEW_LINKS,
                                          VIEW_WORKFLOW, Procurement)
 from viewdelta.plans.refresh import KEYS, STORED_KEYS
-from viewdelta.session import new_output_dir
+from viewdelta.session import new_output_dir, new_run_dir
 from viewdelta.sources.changes import UPDATE_TS
 from viewdelta.sources.sinks import write_new
 
@@ -33,6 +33,11 @@ def row_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return _components(Procurement(spark, data_dir))
 
 
+def _by_id(labelled: DataFrame) -> DataFrame:
+    """Labels as short ids: ``table_name``, ``u`` for the key and ``component``."""
+    return labelled.select("table_name", text_id(node_label()).alias("u"), text_id(F.col("component")).alias("component"))
+
+
 def _sizes(labelled: DataFrame) -> DataFrame:
     counts = [F.count_if(F.col("table_name") == t).cast("bigint").alias(c) for t, c in COUNT_COLUMNS.items()]
     return labelled.groupBy("component").agg(*counts).withColumn(
@@ -124,13 +129,14 @@ def approx_closure_share(spark: SparkSession, data_dir: str, fraction: float = 0
     src = Procurement(spark, data_dir)
     buckets = 10_000
     keep = F.pmod(F.xxhash64("table_name", "key"), F.lit(buckets)) < F.lit(int(fraction * buckets))
-    labelled = write_new(_components(src), new_output_dir(spark, "component_labels"))
+    labelled = _by_id(write_new(_components(src), new_output_dir(spark, "component_labels"))).drop("table_name")
+    node = text_id(node_label()).alias("u")
     seeds = src.seeds().withColumn("sampled", keep)
     chance = (1 - F.pow(F.lit(1.0 - fraction), F.count(F.lit(1)))).alias("chance")
-    chances = seeds.join(labelled, ["table_name", "key"]).groupBy("component").agg(chance, F.max("sampled").alias("sampled")) \
+    chances = seeds.select(node, "sampled").join(labelled, "u").groupBy("component").agg(chance, F.max("sampled").alias("sampled")) \
         .where("sampled")
     rows = table_keys(src.modules(), KEYS)
-    reached = rows.join(labelled.join(chances, "component"), ["table_name", "key"]).groupBy("table_name").agg(
+    reached = rows.select("table_name", node).join(labelled.join(chances, "component"), "u").groupBy("table_name").agg(
         F.count(F.lit(1)).alias("sampled_rows"), F.sum(1 / F.col("chance")).alias("estimated"))
     total = rows.groupBy("table_name").agg(F.count(F.lit(1)).alias("total_rows"))
     seeded = seeds.where("sampled").groupBy("table_name").agg(F.count(F.lit(1)).alias("sampled_seeds"))
