@@ -104,9 +104,9 @@ def impact_per_run_window(spark: SparkSession, data_dir: str) -> DataFrame:
     seeds = (logs.withColumn("_day", F.to_date(UPDATE_TS)).join(days, "_day")
              .where((F.col(UPDATE_TS) >= F.col("since_ts")) & (F.col(UPDATE_TS) < F.col("until_ts")))
              .select("run_id", "table_name", "key").distinct())
-    labelled = write_new(_components(src), new_output_dir(spark, "component_labels"))
+    labelled = _by_id(write_new(_components(src), new_output_dir(spark, "component_labels")))
     sizes = labelled.groupBy("component", "table_name").agg(F.count(F.lit(1)).alias("n"))
-    found = seeds.join(labelled, ["table_name", "key"], "left")
+    found = seeds.withColumn("u", text_id(node_label())).join(labelled.drop("table_name"), "u", "left")
     counts = found.groupBy("run_id", "table_name").agg(
         F.count(F.lit(1)).alias("seed_keys"), F.count_if(F.col("component").isNull()).alias("absent"))
     reached = found.select("run_id", "component").distinct().join(sizes, "component") \
