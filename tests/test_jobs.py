@@ -79,6 +79,12 @@ def test_seed_blast_radius_uses_component_sizes(spark):
             counts["project_documents"], counts["supplier_profiles"], counts["contract_details"])
 
 
+def test_group_sizes_are_counted_without_labels(spark, monkeypatch):
+    monkeypatch.setattr(components, "label_components", None)
+    found = {(r["table_name"], r["key"]): r for r in components.seed_blast_radius(spark, data_dir("sf0.001")).collect()}
+    assert found and all(r[f"reach_{components.COUNT_COLUMNS[t]}"] >= 1 for (t, _), r in found.items())
+
+
 def rank_ok(values, estimate, q, tol=0.01):
     v = np.sort(np.asarray(values, dtype=float))
     lo, hi = np.searchsorted(v, estimate, "left"), np.searchsorted(v, estimate, "right")

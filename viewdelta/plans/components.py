@@ -60,9 +60,13 @@ def seed_blast_radius(spark: SparkSession, data_dir: str) -> DataFrame:
     instead of being propagated separately. A seed with no row reaches only itself.
     """
     src = Procurement(spark, data_dir)
-    labelled = _components(src)
-    sizes = _sizes(labelled)
-    seeds = src.seeds().join(labelled, ["table_name", "key"], "left")
+    tables, node = src.modules(), text_id(node_label()).alias("u")
+    path = f"{new_run_dir(spark, 'components')}/grouped"  # sizes need no labels, so keys stay out of it
+    grouped_nodes(table_keys(tables, KEYS).select("table_name", node), hub_edges(link_incidence(tables, KEYS, VIEW_LINKS))) \
+        .withColumnRenamed("group", "component").write.parquet(path)
+    grouped = spark.read.parquet(path)
+    sizes = _sizes(grouped)
+    seeds = src.seeds().withColumn("u", node).join(grouped.drop("table_name"), "u", "left")
     joined = seeds.join(sizes, "component", "left")
     own = {t: (F.col("table_name") == t).cast("bigint") for t in COUNT_COLUMNS}
     return joined.select("table_name", "key", *[
